@@ -1,0 +1,80 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A sort-merge join sends every row of a key to one task. When a single key
+(for example one wholesale order) holds a large share of one side, that
+task does a large share of the work. ``skew_safe_join`` finds the hottest
+keys with a combining aggregate, joins their rows against a broadcast (or
+salted) copy of the other side's matching rows, and joins the remaining
+keys normally.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, functions as F
+
+# A key with at least this many rows on the large side is treated as hot.
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+# At most this many hot keys are split out (the hottest first); the rest
+# still join exactly through the ordinary path.
+DEFAULT_MAX_HOT_KEYS = 1_000
+# The other side's rows for the hot keys are broadcast only up to this count.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+# Number of salt values used when the other side's hot rows are too many to broadcast.
+DEFAULT_SALTS = 64
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int,
+             max_keys: int = DEFAULT_MAX_HOT_KEYS) -> list[tuple]:
+    """The keys of ``df`` holding at least ``min_rows`` rows, hottest first, at most ``max_keys``.
+
+    The per-key count is a partial (map-side) aggregate, so only one row per
+    key and task is shuffled; the returned list is bounded by ``max_keys``.
+    """
+    counted = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+               .where(F.col("_rows") >= min_rows)
+               .orderBy(F.col("_rows").desc()).limit(max_keys))
+    return [tuple(r[k] for k in keys) for r in counted.collect()]
+
+
+def _key_filter(keys: Sequence[str], values: list[tuple]) -> F.Column:
+    if len(keys) == 1:
+        return F.col(keys[0]).isin([v[0] for v in values])
+    return F.struct(*[F.col(k) for k in keys]).isin(
+        [F.struct(*[F.lit(x) for x in v]) for v in values])
+
+
+def skew_safe_join(big: DataFrame, other: DataFrame, keys: Sequence[str] | str,
+                   how: str = "inner", hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                   salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Equi-join ``big`` with ``other`` on ``keys``, splitting out hot keys of ``big``.
+
+    ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept). The result
+    equals ``big.join(other, keys, how)`` as a bag of rows.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    hot = hot_keys(big, keys, hot_key_rows, max_hot_keys)
+    if not hot:
+        return big.join(other, keys, how)
+    is_hot = _key_filter(keys, hot)
+    not_hot = F.coalesce(~is_hot, F.lit(True))  # NULL keys are never hot
+    cold_joined = big.where(not_hot).join(other.where(not_hot), keys, how)
+    big_hot = big.where(is_hot)
+    other_hot = other.where(is_hot)
+    other_hot_rows = other_hot.count()
+    if other_hot_rows <= broadcast_rows:
+        hot_joined = big_hot.join(F.broadcast(other_hot), keys, how)
+    else:
+        # Too many matching rows to broadcast: spread each hot key over
+        # ``salts`` tasks. The salt is a hash of the row so a retried task
+        # assigns the same salt again.
+        salted_big = big_hot.withColumn(
+            "_salt", F.pmod(F.xxhash64(*big_hot.columns), F.lit(salts)))
+        salted_other = other_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        hot_joined = salted_big.join(salted_other, keys + ["_salt"], how).drop("_salt")
+    return cold_joined.unionByName(hot_joined)

@@ -1,0 +1,60 @@
+"""Comparing a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import collections
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duckdb_connection(table_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-memory DuckDB with one view per Parquet table in ``table_dir``."""
+    con = duckdb.connect()
+    for path in sorted(glob.glob(os.path.join(table_dir, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def normalise(value):
+    """A comparable, hashable form of one cell."""
+    if value is None:
+        return None
+    if isinstance(value, decimal.Decimal):
+        return ("dec", str(value.normalize()) if value != 0 else "0")
+    if isinstance(value, float):
+        return ("num", None if math.isnan(value) else round(value, 9))
+    if isinstance(value, bool):
+        return ("bool", value)
+    if isinstance(value, int):
+        return ("num", value)
+    if isinstance(value, dt.datetime):
+        return ("ts", value.replace(tzinfo=None).isoformat())
+    if isinstance(value, dt.date):
+        return ("date", value.isoformat())
+    if isinstance(value, (bytes, bytearray, memoryview)):
+        return ("bin", bytes(value).hex())
+    if isinstance(value, (list, tuple)):
+        return tuple(normalise(v) for v in value)
+    return ("str", str(value))
+
+
+def spark_rows(df) -> list[tuple]:
+    return [tuple(normalise(v) for v in row) for row in df.collect()]
+
+
+def duckdb_rows(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, [tuple(normalise(v) for v in row) for row in cur.fetchall()]
+
+
+def bag_difference(left: list[tuple], right: list[tuple]) -> tuple[list, list]:
+    """Rows only in ``left`` and rows only in ``right``, counting repeats."""
+    a, b = collections.Counter(left), collections.Counter(right)
+    return list((a - b).elements()), list((b - a).elements())
