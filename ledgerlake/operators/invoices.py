@@ -176,7 +176,8 @@ def _prepare_invoices(invoices: DataFrame, latest: bool | None) -> DataFrame:
 def invoice_tax_summary(invoices: DataFrame, orders: DataFrame, parts: DataFrame,
                         tax_prices: DataFrame, regions: DataFrame,
                         start: str | dt.date | None, end: str | dt.date | None,
-                        latest: bool | None = None, monthly: bool = False) -> DataFrame:
+                        latest: bool | None = None, monthly: bool = False,
+                        with_order_key: bool = False) -> DataFrame:
     """The per-invoice tax summary.
 
     One row per (tenant,) invoice serial, invoice creation time and order
@@ -186,7 +187,8 @@ def invoice_tax_summary(invoices: DataFrame, orders: DataFrame, parts: DataFrame
 
     With ``start``/``end`` the report covers invoices created in that half
     open day range; with both None it covers every month at once, and
-    ``monthly=True`` adds the invoice's month.
+    ``monthly=True`` adds the invoice's month. ``with_order_key=True`` adds
+    the order's numeric id as ``order_key`` (used to place rows by order).
     """
     inv = kept_invoices(_prepare_invoices(invoices, latest), start, end)
     inv = invoice_orders(inv, orders)
@@ -202,6 +204,7 @@ def invoice_tax_summary(invoices: DataFrame, orders: DataFrame, parts: DataFrame
         F.sum("order_gst").alias("total_gst"),
         F.sum("order_pst").alias("total_pst"),
         F.max("qb_amount").alias("_max_qb"),
+        F.max("order_id").alias("order_key"),
     )
     cols = (["tenant"] if _has(invoices, "tenant") else []) + [
         "invoice", "invoice_date", "order_id",
@@ -210,7 +213,7 @@ def invoice_tax_summary(invoices: DataFrame, orders: DataFrame, parts: DataFrame
         F.col("total_pst").cast(MONEY_TYPE).alias("total_pst"),
         scale_money("_max_qb", 100).alias("total_amount"),
     ]
-    out = grouped.select(*cols)
+    out = grouped.select(*cols, *(["order_key"] if with_order_key else []))
     if monthly:
         out = out.withColumn("month", month_start("invoice_date"))
     return out

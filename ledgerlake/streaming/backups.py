@@ -1,0 +1,76 @@
+"""Restoring backup scripts as their lines arrive.
+
+Lines of a file may arrive in any order and any batch. Each batch appends
+its lines to a log bucketed by file, then re-parses every file it touched
+from all of that file's lines received so far and replaces those files'
+restored rows and quarantined lines. Once every line has arrived the
+restored rows equal the batch restore; a stop and restart, or a replayed
+batch, changes nothing because each file's rows are replaced, never added.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from ledgerlake.operators import backup as bk
+from ledgerlake.streaming.invoices import file_stream
+from ledgerlake.streaming.state import BucketedTable, EpochLog, bucket_of, touched_buckets
+
+LINE_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+ROW_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("tenant", T.StringType()),
+    T.StructField("line_no", T.LongType()), T.StructField("tuple_no", T.IntegerType()),
+    *bk.VARIANT_SCHEMA.fields,
+])
+QUARANTINE_SCHEMA = LINE_SCHEMA
+
+
+class StreamingRestore:
+    """State and batch logic of the streaming backup restore."""
+
+    def __init__(self, spark: SparkSession, state_path: str, buckets: int = 64):
+        self.spark = spark
+        self.buckets = buckets
+        self.lines = EpochLog(spark, f"{state_path}/lines", LINE_SCHEMA)
+        self.rows = BucketedTable(spark, f"{state_path}/rows", ROW_SCHEMA, buckets)
+        self.quarantine = BucketedTable(spark, f"{state_path}/quarantine", QUARANTINE_SCHEMA, buckets)
+
+    def process(self, batch: DataFrame, epoch: int) -> None:
+        keyed = batch.withColumn("bucket", bucket_of(["file_name"], self.buckets))
+        self.lines.append(epoch, keyed)
+        touched = touched_buckets(keyed)
+        if not touched:
+            for table in (self.rows, self.quarantine):
+                table.commit(epoch, self.spark.createDataFrame([], table.schema), [])
+            return
+        # A line that arrived twice is the same line (same file and number).
+        lines = self.lines.read(epoch, touched).dropDuplicates(["file_name", "line_no"])
+        parsed = bk.parse_backup_lines(lines.drop("bucket"))
+        file_bucket = bucket_of(["file_name"], self.buckets).alias("bucket")
+        self.rows.commit(epoch, bk.restored_rows(parsed, bk.VARIANT_TABLE).select("*", file_bucket), touched)
+        self.quarantine.commit(epoch, bk.quarantined_lines(parsed).select("*", file_bucket), touched)
+
+    def restored(self) -> DataFrame:
+        return self.rows.read().drop("bucket")
+
+    def rejected(self) -> DataFrame:
+        return self.quarantine.read().drop("bucket")
+
+
+def start_streaming_restore(spark: SparkSession, folder: str, state_path: str, glob: str | None = None,
+                            max_files_per_trigger: int | None = None, buckets: int = 64,
+                            available_now: bool = True) -> tuple[StreamingQuery, StreamingRestore]:
+    """Start restoring the backup-line files arriving in ``folder``."""
+    restore = StreamingRestore(spark, state_path, buckets)
+    stream = file_stream(spark, folder, LINE_SCHEMA, glob, max_files_per_trigger)
+    writer = (stream.writeStream.foreachBatch(restore.process)
+              .option("checkpointLocation", f"{state_path}/_checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start(), restore
+
+
+__all__ = ["StreamingRestore", "start_streaming_restore"]

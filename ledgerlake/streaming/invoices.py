@@ -1,0 +1,188 @@
+"""Streaming invoice jobs: the current-state upsert and the live monthly report.
+
+Both run as Structured Streaming queries whose ``foreachBatch`` merges each
+micro-batch into :class:`~ledgerlake.streaming.state.BucketedTable` state.
+Source progress lives in the query's checkpoint folder and state commits
+are idempotent per epoch, so a query stopped at any point and started
+again with the same folders ends with the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from ledgerlake.operators.invoices import current_invoices, invoice_tax_summary
+from ledgerlake.operators.versions import latest_versions
+from ledgerlake.streaming.state import BucketedTable, EpochLog, bucket_of, touched_buckets
+
+INVOICE_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("order_id", T.LongType()),
+    T.StructField("tenant", T.StringType()), T.StructField("search_serial", T.StringType()),
+    T.StructField("amount", T.LongType()), T.StructField("qb_amount", T.LongType()),
+    T.StructField("created_date", T.TimestampNTZType()), T.StructField("status", T.StringType()),
+    T.StructField("updated_at", T.TimestampNTZType()),
+])
+PART_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("order_id", T.LongType()),
+    T.StructField("variant_id", T.LongType()), T.StructField("status", T.StringType()),
+    T.StructField("quantity", T.IntegerType()), T.StructField("unit_price", T.LongType()),
+    T.StructField("created_at", T.TimestampNTZType()),
+])
+TAX_LINE_SCHEMA = T.StructType([
+    T.StructField("part_id", T.LongType()), T.StructField("tax_region_id", T.LongType()),
+    T.StructField("rate", T.LongType()), T.StructField("taxable_amount", T.LongType()),
+    T.StructField("price", T.LongType()),
+])
+REPORT_SCHEMA = T.StructType([
+    T.StructField("tenant", T.StringType()), T.StructField("invoice", T.StringType()),
+    T.StructField("invoice_date", T.TimestampNTZType()), T.StructField("order_id", T.StringType()),
+    T.StructField("subtotal", T.DecimalType(38, 2)), T.StructField("total_gst", T.DecimalType(38, 2)),
+    T.StructField("total_pst", T.DecimalType(38, 2)), T.StructField("total_amount", T.DecimalType(38, 2)),
+    T.StructField("month", T.DateType()), T.StructField("order_key", T.LongType()),
+])
+
+
+def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files arriving in ``folder`` (optionally matching ``glob``)."""
+    reader = spark.readStream.schema(schema)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
+# --------------------------------------------------------------------------- upsert
+
+def upsert_invoice_batch(table: BucketedTable, batch: DataFrame, epoch: int) -> None:
+    """Merge one batch of exported invoice versions into the current-state table:
+    per id the latest ``updated_at`` wins; only the touched buckets are rewritten."""
+    keyed = batch.withColumn("bucket", bucket_of(["id"], table.buckets))
+    touched = touched_buckets(keyed)
+    previous = table.read(before_epoch=epoch, only=touched)
+    merged = latest_versions(previous.unionByName(keyed), "id", "updated_at")
+    table.commit(epoch, merged, touched)
+
+
+def start_invoice_upsert(spark: SparkSession, folder: str, state_path: str, glob: str | None = None,
+                         max_files_per_trigger: int | None = None, buckets: int = 64,
+                         available_now: bool = True) -> StreamingQuery:
+    """Start the upsert stream; its checkpoint is ``<state_path>/_checkpoint``."""
+    table = BucketedTable(spark, f"{state_path}/current", INVOICE_SCHEMA, buckets)
+    stream = file_stream(spark, folder, INVOICE_SCHEMA, glob, max_files_per_trigger)
+    writer = (stream.writeStream.foreachBatch(lambda df, epoch: upsert_invoice_batch(table, df, epoch))
+              .option("checkpointLocation", f"{state_path}/_checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def current_invoice_state(spark: SparkSession, state_path: str, buckets: int = 64) -> DataFrame:
+    """The current-state invoice table kept by the upsert stream."""
+    return BucketedTable(spark, f"{state_path}/current", INVOICE_SCHEMA, buckets).read().drop("bucket")
+
+
+# --------------------------------------------------------------------------- live report
+
+def _tagged(stream: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
+    """A stream reshaped to the common (kind, invoice, part, line) layout."""
+    empty = {"invoice": INVOICE_SCHEMA, "part": PART_SCHEMA, "line": TAX_LINE_SCHEMA}
+    cols = [F.lit(kind).alias("kind")]
+    for name, sch in empty.items():
+        if name == kind:
+            cols.append(F.struct(*[F.col(f.name) for f in schema.fields]).alias(name))
+        else:
+            cols.append(F.lit(None).cast(sch).alias(name))
+    return stream.select(*cols)
+
+
+class LiveInvoiceReport:
+    """State and batch logic of the streaming monthly invoice summary.
+
+    Raw arrivals are kept in per-epoch logs (invoices and parts bucketed by
+    order, tax lines by part). A batch finds the orders it can affect (its
+    invoices' and parts' orders, and the orders of the parts its tax lines
+    belong to), recomputes the report rows of those orders' buckets from
+    everything received so far, and replaces those buckets of the report.
+    Late rows, new invoice versions and lines that arrive before their part
+    all end up counted; nothing is dropped for lateness.
+    """
+
+    def __init__(self, spark: SparkSession, state_path: str, orders: DataFrame, regions: DataFrame,
+                 buckets: int = 64):
+        self.spark = spark
+        self.buckets = buckets
+        self.orders = orders
+        self.regions = regions
+        self.invoices = EpochLog(spark, f"{state_path}/invoices", INVOICE_SCHEMA)
+        self.parts = EpochLog(spark, f"{state_path}/parts", PART_SCHEMA)
+        self.lines = EpochLog(spark, f"{state_path}/lines", TAX_LINE_SCHEMA)
+        self.report = BucketedTable(spark, f"{state_path}/report", REPORT_SCHEMA, buckets)
+
+    def _order_bucket(self, column: str) -> F.Column:
+        return bucket_of([column], self.buckets)
+
+    def process(self, batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        try:
+            inv = batch.where("kind = 'invoice'").select("invoice.*")
+            parts = batch.where("kind = 'part'").select("part.*")
+            lines = batch.where("kind = 'line'").select("line.*")
+            self.invoices.append(epoch, inv.withColumn("bucket", self._order_bucket("order_id")))
+            self.parts.append(epoch, parts.withColumn("bucket", self._order_bucket("order_id")))
+            self.lines.append(epoch, lines.withColumn("bucket", bucket_of(["part_id"], self.buckets)))
+            all_parts = self.parts.read(epoch)
+            line_orders = lines.select("part_id").distinct().join(
+                all_parts.select(F.col("id").alias("part_id"), "order_id"), "part_id")
+            affected = (inv.select("order_id").unionByName(parts.select("order_id"))
+                        .unionByName(line_orders.select("order_id"))
+                        .select(self._order_bucket("order_id").alias("bucket")))
+            touched = touched_buckets(affected)
+            if not touched:
+                self.report.commit(epoch, self.spark.createDataFrame([], self.report.schema), [])
+                return
+            rows = self._recompute(epoch, touched)
+            self.report.commit(epoch, rows, touched)
+        finally:
+            batch.unpersist()
+
+    def _in_buckets(self, column: str, touched: list[int]) -> F.Column:
+        return self._order_bucket(column).isin(touched)
+
+    def _recompute(self, epoch: int, touched: list[int]) -> DataFrame:
+        # Latest versions are chosen over all invoices received so far, then
+        # limited to the touched orders, so a version that moved an invoice
+        # to another order is still superseded.
+        invoices = current_invoices(self.invoices.read(epoch).drop("bucket")).where(
+            self._in_buckets("order_id", touched))
+        parts = self.parts.read(epoch, touched).drop("bucket")
+        lines = self.lines.read(epoch).drop("bucket").join(
+            parts.select(F.col("id").alias("part_id")), "part_id", "left_semi")
+        orders = self.orders.where(self._in_buckets("id", touched))
+        summary = invoice_tax_summary(invoices, orders, parts, lines, self.regions, None, None,
+                                      latest=False, monthly=True, with_order_key=True)
+        return summary.withColumn("bucket", self._order_bucket("order_key"))
+
+    def read(self) -> DataFrame:
+        return self.report.read().drop("bucket", "order_key")
+
+
+def start_live_invoice_report(spark: SparkSession, folder: str, state_path: str,
+                              orders: DataFrame, regions: DataFrame,
+                              globs: dict[str, str] | None = None, max_files_per_trigger: int | None = None,
+                              buckets: int = 64, available_now: bool = True) -> tuple[StreamingQuery, LiveInvoiceReport]:
+    """Start the live report over three streams (invoices, parts, tax lines)
+    arriving in ``folder``; sale orders and tax regions are read whole."""
+    globs = globs or {"invoice": "customer_invoices*", "part": "order_parts*", "line": "part_tax_prices*"}
+    live = LiveInvoiceReport(spark, state_path, orders, regions, buckets)
+    stream = (_tagged(file_stream(spark, folder, INVOICE_SCHEMA, globs["invoice"], max_files_per_trigger),
+                      "invoice", INVOICE_SCHEMA)
+              .unionByName(_tagged(file_stream(spark, folder, PART_SCHEMA, globs["part"], max_files_per_trigger),
+                                   "part", PART_SCHEMA))
+              .unionByName(_tagged(file_stream(spark, folder, TAX_LINE_SCHEMA, globs["line"], max_files_per_trigger),
+                                   "line", TAX_LINE_SCHEMA)))
+    writer = (stream.writeStream.foreachBatch(live.process)
+              .option("checkpointLocation", f"{state_path}/_checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start(), live

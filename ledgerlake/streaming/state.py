@@ -1,0 +1,145 @@
+"""State tables for streaming jobs: hash buckets kept as immutable versions.
+
+A ``BucketedTable`` stores rows split into ``buckets`` hash buckets of a key.
+Each micro-batch (epoch) writes new versions of only the buckets it
+touches, under ``data/epoch=<e>/bucket=<b>``, then writes a manifest
+``_manifests/<e>.json`` naming, for every bucket, the epoch holding its
+current version. The manifest is written last and is the commit: a batch
+that stops half-way leaves no manifest and is redone. A batch reads only
+state committed *before* its own epoch, so replaying an epoch after a stop
+rewrites exactly the same files. Nothing is updated in place and no
+in-place overwrite of a table that is being read ever happens.
+
+The work of a batch grows with the buckets it touches, not with the size of
+the whole table, so choose ``buckets`` so that one bucket is a comfortable
+task (for example total size / 128 MB).
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+
+DEFAULT_BUCKETS = 64
+
+
+def _filesystem(path: str):
+    from pyarrow import fs as pafs
+
+    if "://" not in path:
+        return pafs.LocalFileSystem(), path
+    return pafs.FileSystem.from_uri(path)
+
+
+def bucket_of(columns: Sequence[str | Column], buckets: int) -> Column:
+    """The bucket of a key: a stable hash modulo the bucket count."""
+    cols = [F.col(c) if isinstance(c, str) else c for c in columns]
+    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+
+
+class BucketedTable:
+    """A bucketed, versioned table at ``path`` (see the module docstring)."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.buckets = buckets
+
+    # manifests ---------------------------------------------------------------
+    def _manifest_dir(self) -> str:
+        return f"{self.path}/_manifests"
+
+    def committed_epochs(self) -> list[int]:
+        fs, base = _filesystem(self._manifest_dir())
+        from pyarrow import fs as pafs
+
+        infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+        return sorted(int(i.base_name[:-5]) for i in infos
+                      if i.base_name.endswith(".json") and i.base_name[:-5].isdigit())
+
+    def manifest(self, before_epoch: int | None = None) -> dict[int, int]:
+        """bucket -> epoch of its current version, as committed before ``before_epoch``."""
+        epochs = [e for e in self.committed_epochs() if before_epoch is None or e < before_epoch]
+        if not epochs:
+            return {}
+        fs, base = _filesystem(self._manifest_dir())
+        with fs.open_input_stream(f"{base}/{epochs[-1]:012d}.json") as f:
+            data = json.loads(f.read().decode("utf-8"))
+        return {int(b): int(e) for b, e in data["buckets"].items()}
+
+    # reading -----------------------------------------------------------------
+    def read(self, before_epoch: int | None = None, only: Sequence[int] | None = None) -> DataFrame:
+        """Current rows (optionally of some buckets only), with their ``bucket``."""
+        current = self.manifest(before_epoch)
+        wanted = current if only is None else {b: e for b, e in current.items() if b in set(only)}
+        if not wanted:
+            empty = T.StructType(self.schema.fields + [T.StructField("bucket", T.IntegerType())])
+            return self.spark.createDataFrame([], empty)
+        paths = [f"{self.path}/data/epoch={e}/bucket={b}" for b, e in sorted(wanted.items())]
+        df = (self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
+              .parquet(*paths))
+        # Partition values come back from the folder names.
+        return df.select(*[F.col(f.name) for f in self.schema.fields], F.col("bucket").cast("int"))
+
+    # writing -----------------------------------------------------------------
+    def commit(self, epoch: int, rows: DataFrame, touched: Sequence[int]) -> None:
+        """Replace the ``touched`` buckets with ``rows`` (which carry ``bucket``)
+        as epoch ``epoch``, then write the manifest."""
+        touched = sorted(set(int(b) for b in touched))
+        previous = self.manifest(before_epoch=epoch)
+        if touched:
+            out = rows.select(*[F.col(f.name) for f in self.schema.fields], "bucket")
+            out.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/data/epoch={epoch}")
+            fs, base = _filesystem(f"{self.path}/data/epoch={epoch}")
+            for b in touched:
+                # A bucket left empty by the batch still gets a (empty) version.
+                folder = f"{base}/bucket={b}"
+                if fs.get_file_info(folder).type.name == "NotFound":
+                    fs.create_dir(folder, recursive=True)
+        current = dict(previous)
+        current.update({b: epoch for b in touched})
+        fs, base = _filesystem(self._manifest_dir())
+        fs.create_dir(base, recursive=True)
+        payload = json.dumps({"epoch": epoch, "schema": json.loads(self.schema.json()),
+                              "buckets": {str(b): e for b, e in sorted(current.items())}})
+        with fs.open_output_stream(f"{base}/{epoch:012d}.json") as f:
+            f.write(payload.encode("utf-8"))
+
+
+def touched_buckets(df: DataFrame, column: str = "bucket") -> list[int]:
+    """The distinct buckets present in a batch (at most the bucket count)."""
+    return [int(r[0]) for r in df.select(column).distinct().collect() if r[0] is not None]
+
+
+class EpochLog:
+    """Append-only raw rows at ``path/epoch=<e>/bucket=<b>``.
+
+    Rewriting an epoch is idempotent; reads prune by epoch and bucket.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def append(self, epoch: int, rows: DataFrame) -> None:
+        """Write a batch's rows (which carry ``bucket``) as epoch ``epoch``."""
+        rows.select(*[f.name for f in self.schema.fields], "bucket").write.mode("overwrite") \
+            .partitionBy("bucket").parquet(f"{self.path}/epoch={epoch}")
+
+    def read(self, upto_epoch: int, buckets: Sequence[int] | None = None) -> DataFrame:
+        """Rows appended by epochs up to and including ``upto_epoch``, optionally
+        of some buckets only (with their ``bucket``)."""
+        fs, base = _filesystem(self.path)
+        full = T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType()),
+                                                  T.StructField("bucket", T.IntegerType())])
+        if fs.get_file_info(base).type.name == "NotFound":
+            return self.spark.createDataFrame([], full).drop("epoch")
+        df = self.spark.read.schema(full).parquet(self.path).where(F.col("epoch") <= upto_epoch)
+        if buckets is not None:
+            df = df.where(F.col("bucket").isin(list(buckets)))
+        return df.drop("epoch")
