@@ -14,7 +14,9 @@ it is rejected whole, so a caller can quarantine it instead of losing it.
 
 from __future__ import annotations
 
+import hashlib
 import math
+import re
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
@@ -28,14 +30,17 @@ VALUE_RE = r"'(?:[^'\\]++|''|\\.)*+'|[xXbB]'[0-9A-Fa-f]*+'|[^\s,()']++"
 TUPLE_RE = rf"\(\s*(?:{VALUE_RE})(?:\s*,\s*(?:{VALUE_RE}))*+\s*\)"
 TUPLE_BODY_RE = rf"\((\s*(?:{VALUE_RE})(?:\s*,\s*(?:{VALUE_RE}))*+\s*)\)"
 VALUES_BODY_RE = rf"^\s*{TUPLE_RE}(?:\s*,\s*{TUPLE_RE})*+\s*$"
-IDENT_RE = r"`[^`]+`|[A-Za-z_][A-Za-z0-9_$]*"
+IDENT_RE = r"`(?:[^`]|``)++`|[A-Za-z_][A-Za-z0-9_$]*"
 INSERT_RE = (rf"(?i)^\s*insert\s+into\s+({IDENT_RE})\s*(?:\(([^)]*)\)\s*)?"
              rf"values\s*(.*?)\s*;\s*$")
 INSERT_START_RE = r"(?i)^\s*insert\s+into\b"
 
 
 def _unquote_ident(c: Column) -> Column:
-    return F.lower(F.trim(F.replace(c, F.lit("`"), F.lit(""))))
+    """An identifier without its backticks (doubled backticks inside become one), lower case."""
+    c = F.trim(c)
+    inner = F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit("``"), F.lit("`"))
+    return F.lower(F.when(c.startswith("`") & c.endswith("`"), inner).otherwise(c))
 
 
 def parse_insert(text: Column) -> Column:
@@ -114,7 +119,10 @@ def token_ok(tok: Column, field: T.StructField) -> Column:
 def typed_column(table: str) -> str:
     """Name of the column holding, per statement, the value position of each
     schema field of ``table`` (NULL when the statement is not for ``table``)."""
-    return f"_positions_{table.lower()}"
+    safe = re.sub(r"[^a-z0-9_]", "_", table.lower())
+    if safe != table.lower():
+        safe += "_" + hashlib.sha1(table.lower().encode()).hexdigest()[:8]
+    return f"_positions_{safe}"
 
 
 def _token(values: Column, positions: Column, index: int) -> Column:

@@ -169,6 +169,8 @@ _STYLES = (
     '<xf numFmtId="14" fontId="0" fillId="0" borderId="0" xfId="0" applyNumberFormat="1"/>'
     '</cellXfs></styleSheet>')
 _EPOCH = dt.datetime(1899, 12, 30)
+_MICROS_PER_DAY = decimal.Decimal(86_400_000_000)
+_SERIAL_STEP = decimal.Decimal("1e-15")
 _ILLEGAL_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
 
 
@@ -199,8 +201,11 @@ def _cell(ref: str, value) -> str:
     if isinstance(value, (int, float)):
         return f'<c r="{ref}"><v>{value!r}</v></c>'
     if isinstance(value, dt.datetime):
-        serial = (value.replace(tzinfo=None) - _EPOCH) / dt.timedelta(days=1)
-        return f'<c r="{ref}" s="1"><v>{serial!r}</v></c>'
+        # Exact decimal text of the day serial: 15 fractional digits (86 ns)
+        # keep every microsecond when the file is read back.
+        micros = (value.replace(tzinfo=None) - _EPOCH) // dt.timedelta(microseconds=1)
+        serial = (decimal.Decimal(micros) / _MICROS_PER_DAY).quantize(_SERIAL_STEP)
+        return f'<c r="{ref}" s="1"><v>{serial}</v></c>'
     if isinstance(value, dt.date):
         serial = (value - _EPOCH.date()).days
         return f'<c r="{ref}" s="3"><v>{serial}</v></c>'
@@ -272,7 +277,7 @@ def read_workbook(data: bytes) -> tuple[list[str], list[list]]:
                 if kind == "b":
                     values[col] = raw == "1"
                 elif style == "1":
-                    micros = round(decimal.Decimal(raw) * 86_400_000_000)
+                    micros = round(decimal.Decimal(raw) * _MICROS_PER_DAY)
                     values[col] = _EPOCH + dt.timedelta(microseconds=int(micros))
                 elif style == "3":
                     values[col] = (_EPOCH + dt.timedelta(days=int(raw))).date()

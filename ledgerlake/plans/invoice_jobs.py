@@ -292,8 +292,11 @@ SELECT c.id AS invoice_id, c.tenant, c.search_serial AS invoice,
   CASE WHEN so.id IS NULL THEN 'no_order' ELSE 'no_taxed_active_part' END AS reason
 FROM current_inv c LEFT JOIN sale_orders so ON c.order_id = so.id
 WHERE c.created_date IS NOT NULL AND c.status COLLATE NOCASE.NOACCENT <> 'ABORTED'
-  AND NOT EXISTS (SELECT 1 FROM monthly m WHERE m.tenant = c.tenant AND m.invoice = c.search_serial
-                  AND m.invoice_date = c.created_date AND m.order_id = so.search_serial)"""
+  AND NOT EXISTS (SELECT 1 FROM monthly m WHERE so.id IS NOT NULL
+                  AND m.tenant IS NOT DISTINCT FROM c.tenant
+                  AND m.invoice IS NOT DISTINCT FROM c.search_serial
+                  AND m.invoice_date = c.created_date
+                  AND m.order_id IS NOT DISTINCT FROM so.search_serial)"""
 
 INVOICE_TOTAL_MISMATCH_SQL = f"""SELECT tenant, invoice, invoice_date, order_id,
   CAST(total_amount - (subtotal + coalesce(total_gst, 0) + coalesce(total_pst, 0)) AS DECIMAL(38,2)) AS difference

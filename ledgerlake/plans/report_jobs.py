@@ -158,9 +158,11 @@ REPORT_COLUMN_WIDTHS_SQL = f"WITH m AS ({_MONTHLY_NO_MONTH})\n" + "\nUNION ALL\n
 
 WORKBOOK_SHARD_RANGES_SQL = f"""WITH m AS ({_MONTHLY_NO_MONTH}),
 numbered AS (
-  SELECT tenant, invoice, row_number() OVER (ORDER BY tenant, invoice, order_id, invoice_date) - 1 AS idx,
+  SELECT tenant, invoice,
+         row_number() OVER (ORDER BY tenant NULLS FIRST, invoice NULLS FIRST, order_id NULLS FIRST,
+                            invoice_date NULLS FIRST) - 1 AS idx,
          count(*) OVER () AS total FROM m),
 placed AS (SELECT *, CAST(floor(idx * ceil(total / {SHARD_ROWS}) / total) AS INTEGER) AS shard FROM numbered)
-SELECT shard, arg_min(tenant, idx) AS first_tenant, arg_min(invoice, idx) AS first_invoice,
-       arg_max(tenant, idx) AS last_tenant, arg_max(invoice, idx) AS last_invoice, count(*) AS rows
+SELECT shard, arg_min_null(tenant, idx) AS first_tenant, arg_min_null(invoice, idx) AS first_invoice,
+       arg_max_null(tenant, idx) AS last_tenant, arg_max_null(invoice, idx) AS last_invoice, count(*) AS rows
 FROM placed GROUP BY shard"""
