@@ -36,6 +36,17 @@ INSERT_RE = (rf"(?i)^\s*insert\s+into\s+({IDENT_RE})\s*(?:\(([^)]*)\)\s*)?"
 INSERT_START_RE = r"(?i)^\s*insert\s+into\b"
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy parsing at least one partition per core.
+
+    Large inputs already arrive in many more splits than there are cores
+    and are left as they are; a small input read as one or two splits is
+    spread round-robin so the regular expressions run on every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _unquote_ident(c: Column) -> Column:
     """An identifier without its backticks (doubled backticks inside become one), lower case."""
     c = F.trim(c)

@@ -49,10 +49,13 @@ class StreamingRestore:
             return
         # A line that arrived twice is the same line (same file and number).
         lines = self.lines.read(epoch, touched).dropDuplicates(["file_name", "line_no"])
-        parsed = bk.parse_backup_lines(lines.drop("bucket"))
-        file_bucket = bucket_of(["file_name"], self.buckets).alias("bucket")
-        self.rows.commit(epoch, bk.restored_rows(parsed, bk.VARIANT_TABLE).select("*", file_bucket), touched)
-        self.quarantine.commit(epoch, bk.quarantined_lines(parsed).select("*", file_bucket), touched)
+        parsed = bk.parse_backup_lines(lines.drop("bucket")).persist()
+        try:
+            file_bucket = bucket_of(["file_name"], self.buckets).alias("bucket")
+            self.rows.commit(epoch, bk.restored_rows(parsed, bk.VARIANT_TABLE).select("*", file_bucket), touched)
+            self.quarantine.commit(epoch, bk.quarantined_lines(parsed).select("*", file_bucket), touched)
+        finally:
+            parsed.unpersist()
 
     def restored(self) -> DataFrame:
         return self.rows.read().drop("bucket")

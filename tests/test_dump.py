@@ -109,3 +109,15 @@ def test_dump_writes_only_inside_its_folder(spark, data_dir, scratch):
     path = f"{scratch}/dump"
     dj.dump_shared_tables_job(spark, f"{data_dir}/sf0.001", path=path).collect()
     assert sorted(os.listdir(scratch)) == ["dump"]
+
+
+def test_post_restore_patch_rewrites_tables_in_order(spark, scratch):
+    from ledgerlake.operators.dump import ensure_namespace, post_restore_patch
+
+    ensure_namespace(spark, "patch_test", f"{scratch}/wh")
+    spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, role string").write.saveAsTable("patch_test.users")
+    post_restore_patch(spark, "patch_test", [
+        ("users", "SELECT id, upper(role) AS role FROM users"),
+        ("users", "SELECT id, CASE WHEN id = 2 THEN 'admin' ELSE role END AS role FROM users"),
+    ], staging=f"{scratch}/staging")
+    assert sorted(map(tuple, spark.table("patch_test.users").collect())) == [(1, "A"), (2, "admin")]

@@ -78,13 +78,19 @@ def test_tenant_tables_come_from_latest_file(spark, case):
 
 
 def test_every_line_is_accounted_for(spark, case):
-    """Each line is blank, a comment, SET/TRUNCATE, in a CREATE block, restored or quarantined."""
+    """Each line is restored, quarantined, or blank, a comment, SET/TRUNCATE or DDL."""
     _, source, _ = case
-    parsed = bk.parse_backup_lines(spark.read.parquet(f"{source}/backup_lines.parquet"))
-    unaccounted = parsed.where(
-        ~F.col("restored") & ~F.col("rejected") & ~F.col("is_blank") & ~F.col("is_comment")
-        & ~F.col("is_set_or_truncate") & ~F.coalesce(F.col("block_kind") == "create", F.lit(False)))
-    assert unaccounted.count() == 0
+    lines = spark.read.parquet(f"{source}/backup_lines.parquet")
+    parsed = bk.parse_backup_lines(lines)
+    restored = parsed.statements.where("restored").count()
+    quarantined = bk.quarantined_lines(parsed).count()
+    spans = parsed.spans
+    harmless = spans.where(
+        ~(F.col("is_insert_start") & F.col("is_terminator"))
+        & (F.col("is_blank") | F.col("is_comment") | F.col("is_set_or_truncate")
+           | F.coalesce(F.col("block_kind") == "create", F.lit(False)))
+        & ~F.col("block_kind").eqNullSafe(F.lit("insert"))).count()
+    assert restored + quarantined + harmless == lines.count()
 
 
 def test_boundaries_do_not_depend_on_chunk_size(spark, data_dir):
