@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.functions.dates import calendar_day
 from ledgerlake.functions.money import scale_money
 from ledgerlake.operators import invoices as inv
-from ledgerlake.operators.versions import upsert_latest
+from ledgerlake.session import new_work_path
 from ledgerlake.plans.sales import SalesTables
 from ledgerlake.sources.tables import read_table
 
@@ -26,12 +26,23 @@ def _current(spark: SparkSession, source: str) -> DataFrame:
     return inv.current_invoices(read_table(spark, source, "customer_invoices"))
 
 
-def current_invoices_table(spark: SparkSession, source: str) -> DataFrame:
+def current_invoices_table(spark: SparkSession, source: str, state_path: str | None = None) -> DataFrame:
     """The current-state invoice table: every exported version upserted by id
-    into an empty table, the latest updated_at winning."""
-    exported = read_table(spark, source, "customer_invoices")
-    empty = spark.createDataFrame([], exported.schema)
-    return upsert_latest(empty, exported, "id", "updated_at")
+    (the latest updated_at wins) into the table at ``state_path`` (a new
+    table under the shared folder by default), which is then returned.
+
+    The same upsert serves later exports: call it again with the same
+    ``state_path`` and only the hash buckets holding their ids are rewritten.
+    """
+    from ledgerlake.streaming.invoices import INVOICE_SCHEMA, upsert_invoice_batch
+    from ledgerlake.streaming.state import BucketedTable
+
+    table = BucketedTable(spark, f"{state_path or new_work_path(spark, 'current_invoices')}/current",
+                          INVOICE_SCHEMA)
+    committed = table.committed_epochs()
+    upsert_invoice_batch(table, read_table(spark, source, "customer_invoices"),
+                         committed[-1] + 1 if committed else 0)
+    return table.read().drop("bucket")
 
 
 def invoice_tax_summary_report(spark: SparkSession, source: str, start: str = REPORT_START,

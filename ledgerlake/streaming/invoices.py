@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.operators.invoices import current_invoices, invoice_tax_summary
-from ledgerlake.operators.versions import latest_versions
+from ledgerlake.operators.invoices import invoice_tax_summary
+from ledgerlake.operators.versions import latest_versions, upsert_latest
 from ledgerlake.streaming.state import BucketedTable, EpochLog, bucket_of, touched_buckets
 
 INVOICE_SCHEMA = T.StructType([
@@ -62,8 +62,7 @@ def upsert_invoice_batch(table: BucketedTable, batch: DataFrame, epoch: int) ->
     keyed = batch.withColumn("bucket", bucket_of(["id"], table.buckets))
     touched = touched_buckets(keyed)
     previous = table.read(before_epoch=epoch, only=touched)
-    merged = latest_versions(previous.unionByName(keyed), "id", "updated_at")
-    table.commit(epoch, merged, touched)
+    table.commit(epoch, upsert_latest(previous, keyed, "id", "updated_at"), touched)
 
 
 def start_invoice_upsert(spark: SparkSession, folder: str, state_path: str, glob: str | None = None,
@@ -97,16 +96,36 @@ def _tagged(stream: DataFrame, kind: str, schema: T.StructType) -> DataFrame:
     return stream.select(*cols)
 
 
+INVOICE_INDEX_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("order_id", T.LongType()),
+    T.StructField("updated_at", T.TimestampNTZType()),
+])
+PART_INDEX_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("order_id", T.LongType())])
+INVOICE_LOG_SCHEMA = T.StructType(INVOICE_SCHEMA.fields + [T.StructField("_tombstone", T.BooleanType())])
+RESOLVED_LINE_SCHEMA = T.StructType(TAX_LINE_SCHEMA.fields + [T.StructField("order_id", T.LongType())])
+
+
 class LiveInvoiceReport:
     """State and batch logic of the streaming monthly invoice summary.
 
-    Raw arrivals are kept in per-epoch logs (invoices and parts bucketed by
-    order, tax lines by part). A batch finds the orders it can affect (its
-    invoices' and parts' orders, and the orders of the parts its tax lines
-    belong to), recomputes the report rows of those orders' buckets from
-    everything received so far, and replaces those buckets of the report.
-    Late rows, new invoice versions and lines that arrive before their part
-    all end up counted; nothing is dropped for lateness.
+    Everything an order's report rows depend on is kept under that order's
+    hash bucket, so a batch reads and rewrites only the buckets it touches:
+
+    * invoice versions, by their order's bucket (``invoices``);
+    * parts, by their order's bucket (``parts``), and a part index by the
+      part's own bucket (``part_index``) to place tax lines;
+    * tax lines, by their order's bucket once their part is known
+      (``lines``); lines that arrive before their part wait in
+      ``pending_lines`` (by the part's bucket) until it arrives;
+    * the current version of each invoice, by the invoice's bucket
+      (``invoice_index``). When a newer version of an invoice names an
+      order in another bucket, a tombstone carrying the newer time is
+      written into the old bucket so the stale version loses there too.
+
+    A batch then recomputes the report rows of the touched order buckets
+    and replaces them. Late rows, new invoice versions and lines that
+    arrive before their part all end up counted; nothing is dropped for
+    lateness.
     """
 
     def __init__(self, spark: SparkSession, state_path: str, orders: DataFrame, regions: DataFrame,
@@ -115,12 +134,15 @@ class LiveInvoiceReport:
         self.buckets = buckets
         self.orders = orders
         self.regions = regions
-        self.invoices = EpochLog(spark, f"{state_path}/invoices", INVOICE_SCHEMA)
+        self.invoices = EpochLog(spark, f"{state_path}/invoices", INVOICE_LOG_SCHEMA)
+        self.invoice_index = BucketedTable(spark, f"{state_path}/invoice_index", INVOICE_INDEX_SCHEMA, buckets)
         self.parts = EpochLog(spark, f"{state_path}/parts", PART_SCHEMA)
-        self.lines = EpochLog(spark, f"{state_path}/lines", TAX_LINE_SCHEMA)
+        self.part_index = EpochLog(spark, f"{state_path}/part_index", PART_INDEX_SCHEMA)
+        self.lines = EpochLog(spark, f"{state_path}/lines", RESOLVED_LINE_SCHEMA)
+        self.pending = BucketedTable(spark, f"{state_path}/pending_lines", TAX_LINE_SCHEMA, buckets)
         self.report = BucketedTable(spark, f"{state_path}/report", REPORT_SCHEMA, buckets)
 
-    def _order_bucket(self, column: str) -> F.Column:
+    def _bucket(self, column: str) -> F.Column:
         return bucket_of([column], self.buckets)
 
     def process(self, batch: DataFrame, epoch: int) -> None:
@@ -128,41 +150,90 @@ class LiveInvoiceReport:
         try:
             inv = batch.where("kind = 'invoice'").select("invoice.*")
             parts = batch.where("kind = 'part'").select("part.*")
-            lines = batch.where("kind = 'line'").select("line.*")
-            self.invoices.append(epoch, inv.withColumn("bucket", self._order_bucket("order_id")))
-            self.parts.append(epoch, parts.withColumn("bucket", self._order_bucket("order_id")))
-            self.lines.append(epoch, lines.withColumn("bucket", bucket_of(["part_id"], self.buckets)))
-            all_parts = self.parts.read(epoch)
-            line_orders = lines.select("part_id").distinct().join(
-                all_parts.select(F.col("id").alias("part_id"), "order_id"), "part_id")
-            affected = (inv.select("order_id").unionByName(parts.select("order_id"))
-                        .unionByName(line_orders.select("order_id"))
-                        .select(self._order_bucket("order_id").alias("bucket")))
-            touched = touched_buckets(affected)
-            if not touched:
-                self.report.commit(epoch, self.spark.createDataFrame([], self.report.schema), [])
-                return
-            rows = self._recompute(epoch, touched)
+            # A line without a part never reaches the report.
+            lines = batch.where("kind = 'line'").select("line.*").where(F.col("part_id").isNotNull())
+            touched = set()
+            touched |= self._add_parts(parts, epoch)
+            touched |= self._add_lines(lines, parts, epoch)
+            touched |= self._add_invoices(inv, epoch)
+            touched = sorted(touched)
+            rows = (self._recompute(epoch, touched) if touched
+                    else self.spark.createDataFrame([], self.report.schema).withColumn("bucket", F.lit(0)))
             self.report.commit(epoch, rows, touched)
         finally:
             batch.unpersist()
 
-    def _in_buckets(self, column: str, touched: list[int]) -> F.Column:
-        return self._order_bucket(column).isin(touched)
+    def _add_parts(self, parts: DataFrame, epoch: int) -> set[int]:
+        self.parts.append(epoch, parts.withColumn("bucket", self._bucket("order_id")))
+        self.part_index.append(epoch, parts.select("id", "order_id").withColumn("bucket", self._bucket("id")))
+        return set(touched_buckets(parts.select(self._bucket("order_id").alias("bucket"))))
+
+    def _add_lines(self, lines: DataFrame, parts: DataFrame, epoch: int) -> set[int]:
+        """Place new lines, and pending lines whose part has now arrived, under their order."""
+        new = lines.withColumn("bucket", self._bucket("part_id"))
+        part_buckets = sorted(set(touched_buckets(new))
+                              | set(touched_buckets(parts.select(self._bucket("id").alias("bucket")))))
+        if not part_buckets:
+            self.pending.commit(epoch, self.spark.createDataFrame([], self.pending.schema), [])
+            return set()
+        waiting = self.pending.read(before_epoch=epoch, only=part_buckets).unionByName(new)
+        known = self.part_index.read(epoch, part_buckets).select(F.col("id").alias("part_id"), "order_id")
+        placed = waiting.drop("bucket").join(known, "part_id")
+        self.pending.commit(epoch, waiting.join(known, "part_id", "left_anti"), part_buckets)
+        placed = placed.withColumn("bucket", self._bucket("order_id")).persist()
+        try:
+            self.lines.append(epoch, placed)
+            return set(touched_buckets(placed))
+        finally:
+            placed.unpersist()
+
+    def _add_invoices(self, inv: DataFrame, epoch: int) -> set[int]:
+        """Log invoice versions under their order, with tombstones where a newer
+        version moved an invoice to an order in another bucket."""
+        keyed = inv.select("id", "order_id", "updated_at").withColumn("bucket", self._bucket("id"))
+        id_buckets = touched_buckets(keyed)
+        if not id_buckets:
+            self.invoice_index.commit(epoch, self.spark.createDataFrame([], self.invoice_index.schema), [])
+            self.invoices.append(epoch, self.spark.createDataFrame([], INVOICE_LOG_SCHEMA).withColumn(
+                "bucket", F.lit(0)))
+            return set()
+        previous = self.invoice_index.read(before_epoch=epoch, only=id_buckets)
+        candidates = previous.unionByName(keyed)
+        current = latest_versions(candidates, "id", "updated_at").persist()
+        try:
+            self.invoice_index.commit(epoch, current, id_buckets)
+            now = current.select("id", F.col("order_id").alias("_now_order"),
+                                 F.col("updated_at").alias("_now_at"))
+            stale = (candidates.join(now, "id")
+                     .where(self._bucket("order_id") != bucket_of(["_now_order"], self.buckets))
+                     .select("id", "order_id", "_now_at").dropDuplicates(["id", "order_id"]))
+            tombstones = stale.select(
+                "id", "order_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in INVOICE_SCHEMA.fields
+                                    if f.name not in ("id", "order_id", "updated_at")],
+                F.col("_now_at").alias("updated_at"), F.lit(True).alias("_tombstone"))
+            versions = inv.withColumn("_tombstone", F.lit(False))
+            logged = versions.unionByName(tombstones).withColumn("bucket", self._bucket("order_id")).persist()
+            try:
+                self.invoices.append(epoch, logged)
+                return set(touched_buckets(logged))
+            finally:
+                logged.unpersist()
+        finally:
+            current.unpersist()
 
     def _recompute(self, epoch: int, touched: list[int]) -> DataFrame:
-        # Latest versions are chosen over all invoices received so far, then
-        # limited to the touched orders, so a version that moved an invoice
-        # to another order is still superseded.
-        invoices = current_invoices(self.invoices.read(epoch).drop("bucket")).where(
-            self._in_buckets("order_id", touched))
+        # Within each order bucket the latest version of each invoice wins; a
+        # tombstone (same time as the version that replaced it in another
+        # bucket) hides the stale versions of its bucket.
+        versions = self.invoices.read(epoch, touched)
+        latest = latest_versions(versions, ["id", "bucket"], "updated_at", tie_breakers=["_tombstone"])
+        invoices = latest.where(~F.col("_tombstone")).drop("_tombstone", "bucket")
         parts = self.parts.read(epoch, touched).drop("bucket")
-        lines = self.lines.read(epoch).drop("bucket").join(
-            parts.select(F.col("id").alias("part_id")), "part_id", "left_semi")
-        orders = self.orders.where(self._in_buckets("id", touched))
+        lines = self.lines.read(epoch, touched).drop("bucket", "order_id")
+        orders = self.orders.where(self._bucket("id").isin(touched))
         summary = invoice_tax_summary(invoices, orders, parts, lines, self.regions, None, None,
                                       latest=False, monthly=True, with_order_key=True)
-        return summary.withColumn("bucket", self._order_bucket("order_key"))
+        return summary.withColumn("bucket", self._bucket("order_key"))
 
     def read(self) -> DataFrame:
         return self.report.read().drop("bucket", "order_key")

@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 DEFAULT_BUCKETS = 64
+_BUCKET_COPY = "_bucket"
 
 
 def _filesystem(path: str):
@@ -80,10 +81,9 @@ class BucketedTable:
             empty = T.StructType(self.schema.fields + [T.StructField("bucket", T.IntegerType())])
             return self.spark.createDataFrame([], empty)
         paths = [f"{self.path}/data/epoch={e}/bucket={b}" for b, e in sorted(wanted.items())]
-        df = (self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
-              .parquet(*paths))
-        # Partition values come back from the folder names.
-        return df.select(*[F.col(f.name) for f in self.schema.fields], F.col("bucket").cast("int"))
+        stored = T.StructType(self.schema.fields + [T.StructField(_BUCKET_COPY, T.IntegerType())])
+        df = self.spark.read.schema(stored).parquet(*paths)
+        return df.select(*[F.col(f.name) for f in self.schema.fields], F.col(_BUCKET_COPY).alias("bucket"))
 
     # writing -----------------------------------------------------------------
     def commit(self, epoch: int, rows: DataFrame, touched: Sequence[int]) -> None:
@@ -92,7 +92,10 @@ class BucketedTable:
         touched = sorted(set(int(b) for b in touched))
         previous = self.manifest(before_epoch=epoch)
         if touched:
-            out = rows.select(*[F.col(f.name) for f in self.schema.fields], "bucket")
+            # The bucket is kept in the files as well as in the folder name, so a
+            # read of folders that happen to be empty still has the column.
+            out = rows.select(*[F.col(f.name) for f in self.schema.fields], "bucket",
+                              F.col("bucket").alias(_BUCKET_COPY))
             out.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/data/epoch={epoch}")
             fs, base = _filesystem(f"{self.path}/data/epoch={epoch}")
             for b in touched:

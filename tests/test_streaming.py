@@ -91,3 +91,51 @@ def test_backup_stream_equals_batch_restore(spark, data_dir, tmp_path, pieces):
     parsed = bk.parse_backup_lines(spark.read.parquet(f"{source}/backup_lines.parquet"))
     assert _same(restore.restored(), bk.restored_rows(parsed, bk.VARIANT_TABLE))
     assert _same(restore.rejected(), bk.quarantined_lines(parsed))
+
+
+def test_live_report_follows_invoices_that_move_between_orders(spark, tmp_path):
+    """Made-up rows: one invoice's versions name three different orders, arriving out of order."""
+    import datetime as dt
+
+    from ledgerlake.streaming.invoices import PART_SCHEMA, TAX_LINE_SCHEMA, LiveInvoiceReport, _tagged
+    from ledgerlake.streaming.state import bucket_of
+
+    buckets = 8
+    ids = spark.range(1, 200).select("id", bucket_of(["id"], buckets).alias("b")).collect()
+    by_bucket = {}
+    for r in ids:
+        by_bucket.setdefault(r["b"], r["id"])
+    order_a, order_b, order_c = list(by_bucket.values())[:3]
+    orders = spark.createDataFrame([(o, "t1", f"SO-{o}") for o in (order_a, order_b, order_c)],
+                                   "id bigint, tenant string, search_serial string")
+    regions = spark.createDataFrame([(1, "CAGST")], "id bigint, tax_type string")
+    t = dt.datetime(2024, 3, 5, 10, 0, 0)
+
+    def inv(order, minutes, status="PAID"):
+        return (77, order, "t1", "INV-77", 10000, 100, t, status, t + dt.timedelta(minutes=minutes))
+
+    def part(pid, order):
+        return (pid, order, None, "ACTIVE", 1, 10000, t)
+
+    batches = [
+        ([inv(order_a, 1)], [part(500 + order_a, order_a)], [(500 + order_b, 1, None, 1, 10050)]),
+        ([inv(order_b, 5)], [part(500 + order_b, order_b)], [(500 + order_a, 1, None, 1, 20000)]),
+        ([inv(order_c, 3)], [part(500 + order_c, order_c)], [(500 + order_c, 1, None, 1, 30000)]),
+    ]
+    live = LiveInvoiceReport(spark, str(tmp_path / "state"), orders, regions, buckets)
+    all_inv, all_parts, all_lines = [], [], []
+    for epoch, (i, p, l) in enumerate(batches):
+        all_inv += i
+        all_parts += p
+        all_lines += l
+        batch = (_tagged(spark.createDataFrame(i, INVOICE_SCHEMA), "invoice", INVOICE_SCHEMA)
+                 .unionByName(_tagged(spark.createDataFrame(p, PART_SCHEMA), "part", PART_SCHEMA))
+                 .unionByName(_tagged(spark.createDataFrame(l, TAX_LINE_SCHEMA), "line", TAX_LINE_SCHEMA)))
+        live.process(batch, epoch)
+    want = invoice_tax_summary_monthly(spark.createDataFrame(all_inv, INVOICE_SCHEMA), orders,
+                                       spark.createDataFrame(all_parts, PART_SCHEMA),
+                                       spark.createDataFrame(all_lines, TAX_LINE_SCHEMA), regions)
+    got = live.read()
+    assert want.count() == 1
+    assert _same(got, want)
+    assert got.select("order_id").collect()[0][0] == f"SO-{order_b}"
