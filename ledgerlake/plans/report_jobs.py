@@ -27,8 +27,7 @@ REPORT_TENANT = "brn_north"
 TENANT_PERIOD = ["2024-06-01", "2024-07-01"]
 SHARD_KEYS = ["tenant", "invoice", "order_id", "invoice_date"]
 SHARD_ROWS = 100_000
-SUMMARY_COLUMNS = ["tenant", "invoice", "invoice_date", "order_id", "subtotal", "total_gst",
-                   "total_pst", "total_amount"]
+SUMMARY_COLUMNS = ["tenant", *inv.SUMMARY_COLUMNS]
 
 
 def sales_database(spark: SparkSession, source: str) -> str:
@@ -90,7 +89,7 @@ def tenant_report_run_job(spark: SparkSession, source: str, tenant: str = REPORT
     """The template run with one tenant's data as the report's database."""
     report = invoice_report(spark, source, values or TENANT_PERIOD,
                             database=tenant_database(spark, source, tenant))
-    return report.select(*[c for c in SUMMARY_COLUMNS if c != "tenant"])
+    return report.select(*inv.SUMMARY_COLUMNS)
 
 
 def report_column_widths_job(spark: SparkSession, source: str) -> DataFrame:
