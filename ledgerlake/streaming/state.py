@@ -22,6 +22,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+from ledgerlake.operators.layout import cluster_for_write
+
 DEFAULT_BUCKETS = 64
 _BUCKET_COPY = "_bucket"
 
@@ -96,7 +98,8 @@ class BucketedTable:
             # read of folders that happen to be empty still has the column.
             out = rows.select(*[F.col(f.name) for f in self.schema.fields], "bucket",
                               F.col("bucket").alias(_BUCKET_COPY))
-            out.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/data/epoch={epoch}")
+            cluster_for_write(out, "bucket").write.mode("overwrite").partitionBy("bucket") \
+                .parquet(f"{self.path}/data/epoch={epoch}")
             fs, base = _filesystem(f"{self.path}/data/epoch={epoch}")
             for b in touched:
                 # A bucket left empty by the batch still gets a (empty) version.
@@ -131,8 +134,9 @@ class EpochLog:
 
     def append(self, epoch: int, rows: DataFrame) -> None:
         """Write a batch's rows (which carry ``bucket``) as epoch ``epoch``."""
-        rows.select(*[f.name for f in self.schema.fields], "bucket").write.mode("overwrite") \
-            .partitionBy("bucket").parquet(f"{self.path}/epoch={epoch}")
+        out = rows.select(*[f.name for f in self.schema.fields], "bucket")
+        cluster_for_write(out, "bucket").write.mode("overwrite").partitionBy("bucket") \
+            .parquet(f"{self.path}/epoch={epoch}")
 
     def read(self, upto_epoch: int, buckets: Sequence[int] | None = None) -> DataFrame:
         """Rows appended by epochs up to and including ``upto_epoch``, optionally
