@@ -78,3 +78,12 @@ def skew_safe_join(big: DataFrame, other: DataFrame, keys: Sequence[str] | str,
         salted_other = other_hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         hot_joined = salted_big.join(salted_other, keys + ["_salt"], how).drop("_salt")
     return cold_joined.unionByName(hot_joined)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The rows are counted first (one small job); above the limit the plain
+    DataFrame is returned and Spark joins it with a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
