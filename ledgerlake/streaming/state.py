@@ -122,9 +122,12 @@ def touched_buckets(df: DataFrame, column: str = "bucket") -> list[int]:
 
 
 class EpochLog:
-    """Append-only raw rows at ``path/epoch=<e>/bucket=<b>``.
+    """Append-only raw rows at ``path/bucket=<b>/epoch=<e>``.
 
-    Rewriting an epoch is idempotent; reads prune by epoch and bucket.
+    Bucket first, so reading a few buckets lists only their folders, not
+    every epoch ever written. An epoch is written with dynamic partition
+    overwrite: writing the same epoch again replaces exactly its own
+    folders, so a replayed batch leaves the log unchanged.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
@@ -134,19 +137,26 @@ class EpochLog:
 
     def append(self, epoch: int, rows: DataFrame) -> None:
         """Write a batch's rows (which carry ``bucket``) as epoch ``epoch``."""
-        out = rows.select(*[f.name for f in self.schema.fields], "bucket")
-        cluster_for_write(out, "bucket").write.mode("overwrite").partitionBy("bucket") \
-            .parquet(f"{self.path}/epoch={epoch}")
+        out = rows.select(*[f.name for f in self.schema.fields], "bucket").withColumn("epoch", F.lit(epoch))
+        (cluster_for_write(out, "bucket").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "epoch").parquet(self.path))
 
     def read(self, upto_epoch: int, buckets: Sequence[int] | None = None) -> DataFrame:
         """Rows appended by epochs up to and including ``upto_epoch``, optionally
         of some buckets only (with their ``bucket``)."""
+        full = T.StructType(self.schema.fields + [T.StructField("bucket", T.IntegerType()),
+                                                  T.StructField("epoch", T.LongType())])
+        empty = self.spark.createDataFrame([], full).drop("epoch")
         fs, base = _filesystem(self.path)
-        full = T.StructType(self.schema.fields + [T.StructField("epoch", T.LongType()),
-                                                  T.StructField("bucket", T.IntegerType())])
-        if fs.get_file_info(base).type.name == "NotFound":
-            return self.spark.createDataFrame([], full).drop("epoch")
-        df = self.spark.read.schema(full).parquet(self.path).where(F.col("epoch") <= upto_epoch)
-        if buckets is not None:
-            df = df.where(F.col("bucket").isin(list(buckets)))
-        return df.drop("epoch")
+        if buckets is None:
+            if fs.get_file_info(base).type.name == "NotFound":
+                return empty
+            paths = [self.path]
+        else:
+            paths = [f"{self.path}/bucket={b}" for b in sorted(set(buckets))
+                     if fs.get_file_info(f"{base}/bucket={b}").type.name != "NotFound"]
+            if not paths:
+                return empty
+        df = self.spark.read.schema(full).option("basePath", self.path).parquet(*paths)
+        return df.where(F.col("epoch") <= upto_epoch).drop("epoch")
