@@ -2,13 +2,14 @@
 
 A ``BucketedTable`` stores rows split into ``buckets`` hash buckets of a key.
 Each micro-batch (epoch) writes new versions of only the buckets it
-touches, under ``data/epoch=<e>/bucket=<b>``, then writes a manifest
-``_manifests/<e>.json`` naming, for every bucket, the epoch holding its
-current version. The manifest is written last and is the commit: a batch
-that stops half-way leaves no manifest and is redone. A batch reads only
-state committed *before* its own epoch, so replaying an epoch after a stop
-rewrites exactly the same files. Nothing is updated in place and no
-in-place overwrite of a table that is being read ever happens.
+touches, into a folder of its own attempt
+(``data/epoch=<e>/attempt=<a>/bucket=<b>``), then writes a manifest
+``_manifests/<e>-<a>.json`` naming, for every bucket, the folder holding
+its current version. The manifest is written last and is the commit: a
+batch that stops half-way leaves no manifest and is redone by a new
+attempt. A batch reads only state committed *before* its own epoch, so a
+replayed epoch computes the same rows again. Nothing is overwritten or
+deleted; folders of abandoned attempts are simply never read.
 
 The work of a batch grows with the buckets it touches, not with the size of
 the whole table, so choose ``buckets`` so that one bucket is a comfortable
@@ -18,6 +19,7 @@ task (for example total size / 128 MB).
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
@@ -42,6 +44,33 @@ def bucket_of(columns: Sequence[str | Column], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
+def _attempt_id() -> str:
+    return uuid.uuid4().hex[:16]
+
+
+def _committed(fs, base: str, upto: int | None, strict: bool) -> dict[int, str]:
+    """epoch -> attempt of the commit files ``<epoch>-<attempt>.json`` in ``base``.
+
+    Epochs are kept up to ``upto`` (below it when ``strict``); when an epoch
+    was committed by more than one attempt (a replay after a late stop),
+    every such attempt holds the same rows and the last name is taken.
+    """
+    from pyarrow import fs as pafs
+
+    found: dict[int, str] = {}
+    for info in fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+        stem = info.base_name[:-5] if info.base_name.endswith(".json") else ""
+        epoch_text, _, attempt = stem.partition("-")
+        if not epoch_text.isdigit() or not attempt:
+            continue
+        epoch = int(epoch_text)
+        if upto is not None and (epoch >= upto if strict else epoch > upto):
+            continue
+        if epoch not in found or attempt > found[epoch]:
+            found[epoch] = attempt
+    return found
+
+
 class BucketedTable:
     """A bucketed, versioned table at ``path`` (see the module docstring)."""
 
@@ -52,67 +81,67 @@ class BucketedTable:
         self.schema = schema
         self.buckets = buckets
 
-    # manifests ---------------------------------------------------------------
     def _manifest_dir(self) -> str:
         return f"{self.path}/_manifests"
 
     def committed_epochs(self) -> list[int]:
         fs, base = _filesystem(self._manifest_dir())
-        from pyarrow import fs as pafs
-
-        infos = fs.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-        return sorted(int(i.base_name[:-5]) for i in infos
-                      if i.base_name.endswith(".json") and i.base_name[:-5].isdigit())
+        return sorted(_committed(fs, base, None, False))
 
-    def manifest(self, before_epoch: int | None = None) -> dict[int, int]:
-        """bucket -> epoch of its current version, as committed before ``before_epoch``."""
-        epochs = [e for e in self.committed_epochs() if before_epoch is None or e < before_epoch]
-        if not epochs:
-            return {}
+    def _folders(self, before_epoch: int | None = None) -> dict[int, str]:
+        """bucket -> folder of its current version, as committed before ``before_epoch``."""
         fs, base = _filesystem(self._manifest_dir())
-        with fs.open_input_stream(f"{base}/{epochs[-1]:012d}.json") as f:
+        committed = _committed(fs, base, before_epoch, True)
+        if not committed:
+            return {}
+        epoch = max(committed)
+        with fs.open_input_stream(f"{base}/{epoch:012d}-{committed[epoch]}.json") as f:
             data = json.loads(f.read().decode("utf-8"))
-        return {int(b): int(e) for b, e in data["buckets"].items()}
+        return {int(b): folder for b, folder in data["buckets"].items()}
+
+    def manifest(self, before_epoch: int | None = None) -> dict[int, str]:
+        """bucket -> folder (relative to ``data``) of its current version."""
+        return self._folders(before_epoch)
 
-    # reading -----------------------------------------------------------------
     def read(self, before_epoch: int | None = None, only: Sequence[int] | None = None) -> DataFrame:
         """Current rows (optionally of some buckets only), with their ``bucket``."""
-        current = self.manifest(before_epoch)
-        wanted = current if only is None else {b: e for b, e in current.items() if b in set(only)}
+        current = self._folders(before_epoch)
+        wanted = current if only is None else {b: p for b, p in current.items() if b in set(only)}
         if not wanted:
             empty = T.StructType(self.schema.fields + [T.StructField("bucket", T.IntegerType())])
             return self.spark.createDataFrame([], empty)
-        paths = [f"{self.path}/data/epoch={e}/bucket={b}" for b, e in sorted(wanted.items())]
+        paths = [f"{self.path}/data/{folder}" for _, folder in sorted(wanted.items())]
         stored = T.StructType(self.schema.fields + [T.StructField(_BUCKET_COPY, T.IntegerType())])
         df = self.spark.read.schema(stored).parquet(*paths)
         return df.select(*[F.col(f.name) for f in self.schema.fields], F.col(_BUCKET_COPY).alias("bucket"))
 
-    # writing -----------------------------------------------------------------
     def commit(self, epoch: int, rows: DataFrame, touched: Sequence[int]) -> None:
         """Replace the ``touched`` buckets with ``rows`` (which carry ``bucket``)
         as epoch ``epoch``, then write the manifest."""
         touched = sorted(set(int(b) for b in touched))
-        previous = self.manifest(before_epoch=epoch)
+        previous = self._folders(before_epoch=epoch)
+        attempt = _attempt_id()
+        relative = f"epoch={epoch}/attempt={attempt}"
         if touched:
             # The bucket is kept in the files as well as in the folder name, so a
             # read of folders that happen to be empty still has the column.
             out = rows.select(*[F.col(f.name) for f in self.schema.fields], "bucket",
                               F.col("bucket").alias(_BUCKET_COPY))
-            cluster_for_write(out, "bucket").write.mode("overwrite").partitionBy("bucket") \
-                .parquet(f"{self.path}/data/epoch={epoch}")
-            fs, base = _filesystem(f"{self.path}/data/epoch={epoch}")
+            cluster_for_write(out, "bucket").write.mode("errorifexists").partitionBy("bucket") \
+                .parquet(f"{self.path}/data/{relative}")
+            fs, base = _filesystem(f"{self.path}/data/{relative}")
             for b in touched:
-                # A bucket left empty by the batch still gets a (empty) version.
+                # A bucket left empty by the batch still gets an (empty) version.
                 folder = f"{base}/bucket={b}"
                 if fs.get_file_info(folder).type.name == "NotFound":
                     fs.create_dir(folder, recursive=True)
         current = dict(previous)
-        current.update({b: epoch for b in touched})
+        current.update({b: f"{relative}/bucket={b}" for b in touched})
         fs, base = _filesystem(self._manifest_dir())
         fs.create_dir(base, recursive=True)
-        payload = json.dumps({"epoch": epoch, "schema": json.loads(self.schema.json()),
-                              "buckets": {str(b): e for b, e in sorted(current.items())}})
-        with fs.open_output_stream(f"{base}/{epoch:012d}.json") as f:
+        payload = json.dumps({"epoch": epoch, "attempt": attempt, "schema": json.loads(self.schema.json()),
+                              "buckets": {str(b): folder for b, folder in sorted(current.items())}})
+        with fs.open_output_stream(f"{base}/{epoch:012d}-{attempt}.json") as f:
             f.write(payload.encode("utf-8"))
 
 
@@ -122,12 +151,12 @@ def touched_buckets(df: DataFrame, column: str = "bucket") -> list[int]:
 
 
 class EpochLog:
-    """Append-only raw rows at ``path/bucket=<b>/epoch=<e>``.
+    """Append-only raw rows at ``path/bucket=<b>/epoch=<e>/attempt=<a>``.
 
-    Bucket first, so reading a few buckets lists only their folders, not
-    every epoch ever written. An epoch is written with dynamic partition
-    overwrite: writing the same epoch again replaces exactly its own
-    folders, so a replayed batch leaves the log unchanged.
+    Bucket first, so reading a few buckets lists only their folders. Each
+    write is a new attempt folder followed by a commit file
+    ``_commits/<e>-<a>.json``; readers take one committed attempt per
+    epoch, so a replayed batch adds nothing and nothing is overwritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
@@ -137,21 +166,28 @@ class EpochLog:
 
     def append(self, epoch: int, rows: DataFrame) -> None:
         """Write a batch's rows (which carry ``bucket``) as epoch ``epoch``."""
-        out = rows.select(*[f.name for f in self.schema.fields], "bucket").withColumn("epoch", F.lit(epoch))
-        (cluster_for_write(out, "bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "epoch").parquet(self.path))
+        attempt = _attempt_id()
+        out = (rows.select(*[f.name for f in self.schema.fields], "bucket")
+               .withColumn("epoch", F.lit(epoch).cast("long")).withColumn("attempt", F.lit(attempt)))
+        cluster_for_write(out, "bucket").write.mode("append").partitionBy("bucket", "epoch", "attempt") \
+            .parquet(self.path)
+        fs, base = _filesystem(f"{self.path}/_commits")
+        fs.create_dir(base, recursive=True)
+        with fs.open_output_stream(f"{base}/{epoch:012d}-{attempt}.json") as f:
+            f.write(json.dumps({"epoch": epoch, "attempt": attempt}).encode("utf-8"))
 
     def read(self, upto_epoch: int, buckets: Sequence[int] | None = None) -> DataFrame:
         """Rows appended by epochs up to and including ``upto_epoch``, optionally
         of some buckets only (with their ``bucket``)."""
         full = T.StructType(self.schema.fields + [T.StructField("bucket", T.IntegerType()),
-                                                  T.StructField("epoch", T.LongType())])
-        empty = self.spark.createDataFrame([], full).drop("epoch")
+                                                  T.StructField("epoch", T.LongType()),
+                                                  T.StructField("attempt", T.StringType())])
+        empty = self.spark.createDataFrame([], full).drop("epoch", "attempt")
         fs, base = _filesystem(self.path)
+        attempts = sorted(_committed(fs, f"{base}/_commits", upto_epoch, False).values())
+        if not attempts:
+            return empty
         if buckets is None:
-            if fs.get_file_info(base).type.name == "NotFound":
-                return empty
             paths = [self.path]
         else:
             paths = [f"{self.path}/bucket={b}" for b in sorted(set(buckets))
@@ -159,4 +195,4 @@ class EpochLog:
             if not paths:
                 return empty
         df = self.spark.read.schema(full).option("basePath", self.path).parquet(*paths)
-        return df.where(F.col("epoch") <= upto_epoch).drop("epoch")
+        return df.where(F.col("attempt").isin(attempts)).drop("epoch", "attempt")
