@@ -52,6 +52,23 @@ def current_invoices(invoices: DataFrame) -> DataFrame:
     return latest_versions(invoices, "id", "updated_at")
 
 
+def current_invoices_in_period(invoices: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
+    """Current invoice versions created on days in ``[start, end)``.
+
+    Equal to filtering :func:`current_invoices` by the period, without
+    ranking every version of every invoice: the latest time per id is a
+    two-column aggregate (combined map-side), and only the period's rows,
+    filtered in the Parquet scan, carry their full columns into the join.
+    A row is current when its time is its id's latest; exact copies of the
+    current row collapse to one.
+    """
+    latest = invoices.groupBy("id").agg(F.max("updated_at").alias("_latest"))
+    period = filter_date_range(invoices, "created_date", start, end)
+    current = period.join(latest, (period["id"] == latest["id"]) & (period["updated_at"] == latest["_latest"]),
+                          "left_semi")
+    return latest_versions(current, "id", "updated_at")
+
+
 def filter_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is not NULL."""
     return df.where(F.col(column).isNotNull())
@@ -165,10 +182,13 @@ def invoice_orders(invoices: DataFrame, orders: DataFrame) -> DataFrame:
     return invoices.join(o, "order_id")
 
 
-def _prepare_invoices(invoices: DataFrame, latest: bool | None) -> DataFrame:
+def _kept(invoices: DataFrame, latest: bool | None, start, end) -> DataFrame:
+    """Kept invoices for a period (or all periods), after the version step."""
     if latest is None:
         latest = _has(invoices, "id") and _has(invoices, "updated_at")
-    return current_invoices(invoices) if latest else invoices
+    if latest and start is not None and end is not None:
+        return kept_invoices(current_invoices_in_period(invoices, start, end))
+    return kept_invoices(current_invoices(invoices) if latest else invoices, start, end)
 
 
 # --------------------------------------------------------------------------- report
@@ -190,8 +210,7 @@ def invoice_tax_summary(invoices: DataFrame, orders: DataFrame, parts: DataFrame
     ``monthly=True`` adds the invoice's month. ``with_order_key=True`` adds
     the order's numeric id as ``order_key`` (used to place rows by order).
     """
-    inv = kept_invoices(_prepare_invoices(invoices, latest), start, end)
-    inv = invoice_orders(inv, orders)
+    inv = invoice_orders(_kept(invoices, latest, start, end), orders)
     per_order = order_tax_totals(taxed_part_lines(tax_prices, parts, regions))
     joined = inv.join(per_order.drop("order_lines"), "order_id")
     keys = ([F.col("tenant")] if _has(invoices, "tenant") else []) + [
@@ -247,7 +266,7 @@ def invoice_tax_lines(invoices: DataFrame, orders: DataFrame, parts: DataFrame,
     This is the only place the many-to-many pairs are materialised; the
     join on order_id splits out hot orders so none lands in a single task.
     """
-    inv = invoice_orders(kept_invoices(_prepare_invoices(invoices, latest), start, end), orders)
+    inv = invoice_orders(_kept(invoices, latest, start, end), orders)
     inv_cols = ([F.col("tenant")] if _has(invoices, "tenant") else []) + [
         "order_id",
         F.col("search_serial").alias("invoice"),

@@ -3,15 +3,21 @@
 -- current database. {{condition}} narrows the kept invoices (a trusted SQL fragment; TRUE when
 -- the caller gives none). Line taxes are summed per order before the join with the order's
 -- invoices, since every invoice of an order shows the order's whole tax.
-WITH ranked_invoices AS (
-  SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS version_rank
-  FROM customer_invoices
+WITH latest_versions AS (
+  -- The latest version time of every invoice: two columns, combined before the shuffle.
+  SELECT id, MAX(updated_at) AS latest_at FROM customer_invoices GROUP BY id
+),
+current_in_period AS (
+  -- Versions created in the period that are their invoice's latest; exact copies ranked.
+  SELECT p.*, row_number() OVER (PARTITION BY p.id ORDER BY p.updated_at DESC) AS copy_rank
+  FROM customer_invoices p
+  LEFT SEMI JOIN latest_versions l ON p.id = l.id AND p.updated_at = l.latest_at
+  WHERE p.created_date >= CAST(CAST('{{replace1}}' AS DATE) AS TIMESTAMP_NTZ)
+    AND p.created_date < CAST(CAST('{{replace2}}' AS DATE) AS TIMESTAMP_NTZ)
 ),
 kept_invoices AS (
-  SELECT * FROM ranked_invoices
-  WHERE version_rank = 1
-    AND created_date >= CAST(CAST('{{replace1}}' AS DATE) AS TIMESTAMP_NTZ)
-    AND created_date < CAST(CAST('{{replace2}}' AS DATE) AS TIMESTAMP_NTZ)
+  SELECT * FROM current_in_period
+  WHERE copy_rank = 1
     AND collate(status, 'UNICODE_CI_AI') <> 'ABORTED'
     AND ({{condition}})
 ),
