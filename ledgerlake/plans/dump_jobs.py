@@ -137,7 +137,7 @@ def oversized_cell_check_report(spark: SparkSession, source: str) -> DataFrame:
                            ["sku", "name", "category_path", "description"])
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB check SQL
 # DuckDB statements over views named like the tables; tests compare each job
 # with its statement.
 

@@ -125,7 +125,7 @@ def invoice_tax_workbook_report_job(spark: SparkSession, source: str, values: li
     return invoice_report(spark, source, values or PERIOD)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB check SQL
 
 REPORT_WITH_BOUND_VALUES_SQL = summary_sql(BOUND_VALUES[0], BOUND_VALUES[1])
 REPORT_WITH_CONDITION_SQL = summary_sql(PERIOD[0], PERIOD[1], "tenant = 'brn_lake'")

@@ -98,7 +98,7 @@ def test_any_values_round_trip_through_a_dump(spark, tmp_path_factory, rows):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
-def test_catalog_matches_reference(spark, data_dir):
+def test_catalog_matches_duckdb(spark, data_dir):
     source = f"{data_dir}/odd"
     df = dj.table_scan_catalog_report(spark, source)
     _, expected = duckdb_rows(duckdb_connection(source), dj.TABLE_SCAN_CATALOG_SQL)

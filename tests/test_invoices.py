@@ -1,4 +1,4 @@
-"""The invoice report: a hand-worked case, reference SQL at two scales, plan shape."""
+"""The invoice report: a hand-worked case, DuckDB check SQL at two scales, plan shape."""
 
 from __future__ import annotations
 
@@ -91,7 +91,7 @@ JOBS = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_dir, scale, name):
+def test_job_matches_duckdb_sql(spark, data_dir, scale, name):
     job, sql = JOBS[name]
     source = f"{data_dir}/{scale}"
     df = job(spark, source)
