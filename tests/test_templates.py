@@ -42,7 +42,7 @@ def test_stored_template_loads():
     (rp.tenant_report_run_job, rp.TENANT_REPORT_RUN_SQL),
 ])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_report_jobs_match_reference(spark, data_dir, scale, job, sql):
+def test_report_jobs_match_duckdb(spark, data_dir, scale, job, sql):
     source = f"{data_dir}/{scale}"
     df = job(spark, source)
     names, expected = duckdb_rows(duckdb_connection(source), sql)

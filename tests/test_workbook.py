@@ -86,7 +86,7 @@ def test_shards_are_contiguous_and_balanced(spark, data_dir):
 
 @pytest.mark.parametrize("job,sql", [(rp.report_column_widths_job, rp.REPORT_COLUMN_WIDTHS_SQL),
                                      (rp.workbook_shard_ranges_job, rp.WORKBOOK_SHARD_RANGES_SQL)])
-def test_planning_jobs_match_reference(spark, data_dir, job, sql):
+def test_planning_jobs_match_duckdb(spark, data_dir, job, sql):
     source = f"{data_dir}/odd"
     _, expected = duckdb_rows(duckdb_connection(source), sql)
     assert bag_difference(spark_rows(job(spark, source)), expected) == ([], [])
