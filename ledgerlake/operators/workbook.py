@@ -104,7 +104,10 @@ def shard_ranges(spark: SparkSession, df: DataFrame, keys: Sequence[str],
     counts = sorted_df.groupBy(pid.alias("pid")).count().collect()
     total = sum(r["count"] for r in counts)
     if total == 0:
-        return spark.createDataFrame([], "shard int, rows bigint")
+        key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        fields = (["shard int"] + [f"first_{k} {key_types[k]}" for k in keys]
+                  + [f"last_{k} {key_types[k]}" for k in keys] + ["rows bigint"])
+        return spark.createDataFrame([], ", ".join(fields))
     shards = math.ceil(total / target_rows)
     offsets, running = {}, 0
     for r in sorted(counts, key=lambda r: r["pid"]):
