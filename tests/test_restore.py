@@ -132,3 +132,14 @@ def test_namespaces_job_reports_and_publishes(spark, data_dir):
         assert row["patched"] == (row["rejected_lines"] == 0)
         published = spark.table(f"tenant_{tenant}.tbl_inventory_variant").count()
         assert published == row["variant_rows"]
+
+
+def test_running_number_matches_row_number(spark):
+    from pyspark.sql import Window
+
+    rows = [("f", 1 if i < 40 else 2, i * 3) for i in range(60)]
+    df = spark.createDataFrame(rows, "file_name string, block_start long, line_no long")
+    got = bk.running_number(df, ["file_name", "block_start"], "line_no", chunk_rows=5)
+    want = df.withColumn("_number", F.row_number().over(
+        Window.partitionBy("file_name", "block_start").orderBy("line_no")))
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
