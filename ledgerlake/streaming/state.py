@@ -24,7 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from ledgerlake.operators.layout import cluster_for_write
+from ledgerlake.operators.layout import cluster_for_write, clustered_for_write
 
 DEFAULT_BUCKETS = 64
 _BUCKET_COPY = "_bucket"
@@ -127,8 +127,8 @@ class BucketedTable:
             # read of folders that happen to be empty still has the column.
             out = rows.select(*[F.col(f.name) for f in self.schema.fields], "bucket",
                               F.col("bucket").alias(_BUCKET_COPY))
-            cluster_for_write(out, "bucket").write.mode("errorifexists").partitionBy("bucket") \
-                .parquet(f"{self.path}/data/{relative}")
+            with clustered_for_write(out, "bucket") as clustered:
+                clustered.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.path}/data/{relative}")
             fs, base = _filesystem(f"{self.path}/data/{relative}")
             for b in touched:
                 # A bucket left empty by the batch still gets an (empty) version.
