@@ -64,3 +64,22 @@ def test_literal_unescape_round_trip(spark, texts):
     body = F.substring(lit, F.lit(2), F.length(lit) - 2)
     back = [r[0] for r in df.select(unescape_sql_string(body)).collect()]
     assert back == texts
+
+
+def test_double_and_fraction_literals_reload_to_the_same_value(spark):
+    import datetime as dt
+
+    from ledgerlake.operators.sql_parse import restore_statements, rows_of_table
+    from ledgerlake.operators.dump import insert_statements
+
+    schema = T.StructType([T.StructField("d", T.DoubleType()), T.StructField("t", T.TimestampNTZType()),
+                           T.StructField("day", T.DateType())])
+    rows = [(1e7, dt.datetime(2025, 1, 1, 0, 0, 0, 120000), dt.date(2024, 2, 29)),
+            (-0.000123, dt.datetime(1999, 12, 31, 23, 59, 59, 999999), None)]
+    df = spark.createDataFrame(rows, schema)
+    statements = insert_statements(df, "t")
+    text = [r[0] for r in statements.collect()]
+    assert "'1.0E7'" in text[0] and "'2025-01-01 00:00:00.12'" in text[0]
+    parsed = restore_statements(statements, "statement", {"t": schema})
+    back = rows_of_table(parsed, "t", schema, keep=[]).drop("tuple_no")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
