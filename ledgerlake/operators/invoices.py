@@ -421,3 +421,18 @@ def invoice_tax_by_region_month(invoices: DataFrame, orders: DataFrame, parts: D
     return joined.groupBy("tenant", "month", "tax_region_id", "tax_type").agg(
         F.sum("_lines").cast("bigint").alias("lines"),
         F.sum("_tax").cast(MONEY_TYPE).alias("tax"))
+
+
+def monthly_tax_overview(monthly_summary: DataFrame) -> DataFrame:
+    """Month-end overview: per tenant and month, the report's row count and
+    the sums of subtotal, GST, PST and booked total (NULLs add nothing).
+
+    Orders with several invoices show their tax on each invoice's row, and
+    so count once per invoice here too, exactly as in the report.
+    """
+    return monthly_summary.groupBy("tenant", "month").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("subtotal").cast(MONEY_TYPE).alias("subtotal"),
+        F.sum("total_gst").cast(MONEY_TYPE).alias("total_gst"),
+        F.sum("total_pst").cast(MONEY_TYPE).alias("total_pst"),
+        F.sum("total_amount").cast(MONEY_TYPE).alias("total_amount"))

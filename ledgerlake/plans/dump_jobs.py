@@ -116,6 +116,12 @@ def dump_restore_roundtrip_job(spark: SparkSession, source: str, table: str = "s
     return spark.table(loaded[table])
 
 
+def dump_catalogue_roundtrip_job(spark: SparkSession, source: str) -> DataFrame:
+    """Dump the product catalogue and restore it into an empty namespace; the
+    restored rows must equal the source, text, BIT flags and times included."""
+    return dump_restore_roundtrip_job(spark, source, table="inventory_variants")
+
+
 def table_scan_catalog_report(spark: SparkSession, source: str) -> DataFrame:
     """Column names, types and row counts of the nine sales tables."""
     return table_catalog(spark, {t: read_table(spark, source, t) for t in SALES_TABLES})
@@ -183,6 +189,7 @@ DUMP_SHARED_TABLES_SQL = _count_rows_sql(SHARED_TABLES, 1)
 RELOAD_TABLE_TRUNCATE_SQL = "SELECT * FROM inventory_variants"
 RELOAD_TABLE_APPEND_SQL = "SELECT * FROM stock_levels UNION ALL SELECT * FROM stock_levels"
 DUMP_RESTORE_ROUNDTRIP_SQL = "SELECT * FROM stock_levels"
+DUMP_CATALOGUE_ROUNDTRIP_SQL = "SELECT * FROM inventory_variants"
 
 TABLE_SCAN_CATALOG_SQL = "WITH counts AS (" + "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in SALES_TABLES) + """)

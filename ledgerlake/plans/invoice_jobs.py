@@ -168,6 +168,11 @@ def orders_with_repeated_tax_report(spark: SparkSession, source: str) -> DataFra
     return inv.orders_with_repeated_tax(invoice_tax_summary_monthly_report(spark, source))
 
 
+def monthly_tax_overview_report(spark: SparkSession, source: str) -> DataFrame:
+    """Per tenant and month: report rows and summed money columns."""
+    return inv.monthly_tax_overview(invoice_tax_summary_monthly_report(spark, source))
+
+
 def invoice_tax_by_region_month_report(spark: SparkSession, source: str) -> DataFrame:
     """Tax per tenant, month and region over the report's line set."""
     return inv.invoice_tax_by_region_month(*SalesTables.read(spark, source).args())
@@ -325,3 +330,8 @@ SELECT tenant, CAST(date_trunc('month', invoice_date) AS DATE) AS month, tax_reg
   count(*) AS lines,
   CAST(SUM(ROUND(CAST(price AS DECIMAL(19,0)) * 0.0001, 2)) AS DECIMAL(38,2)) AS tax
 FROM pairs GROUP BY ALL"""
+
+MONTHLY_TAX_OVERVIEW_SQL = f"""SELECT tenant, month, count(*) AS invoices,
+  CAST(SUM(subtotal) AS DECIMAL(38,2)) AS subtotal, CAST(SUM(total_gst) AS DECIMAL(38,2)) AS total_gst,
+  CAST(SUM(total_pst) AS DECIMAL(38,2)) AS total_pst, CAST(SUM(total_amount) AS DECIMAL(38,2)) AS total_amount
+FROM ({INVOICE_TAX_SUMMARY_MONTHLY_SQL}) GROUP BY tenant, month"""

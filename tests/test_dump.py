@@ -121,3 +121,10 @@ def test_post_restore_patch_rewrites_tables_in_order(spark, scratch):
         ("users", "SELECT id, CASE WHEN id = 2 THEN 'admin' ELSE role END AS role FROM users"),
     ], staging=f"{scratch}/staging")
     assert sorted(map(tuple, spark.table("patch_test.users").collect())) == [(1, "A"), (2, "admin")]
+
+
+def test_catalogue_round_trip_restores_the_source(spark, data_dir):
+    source = f"{data_dir}/odd"
+    rows = dj.dump_catalogue_roundtrip_job(spark, source)
+    want = spark.read.parquet(f"{source}/inventory_variants.parquet")
+    assert rows.exceptAll(want).count() == 0 and want.exceptAll(rows).count() == 0

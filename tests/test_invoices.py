@@ -86,6 +86,7 @@ JOBS = {
     "invoice_total_mismatch": (ij.invoice_total_mismatch_report, ij.INVOICE_TOTAL_MISMATCH_SQL),
     "orders_with_repeated_tax": (ij.orders_with_repeated_tax_report, ij.ORDERS_WITH_REPEATED_TAX_SQL),
     "invoice_tax_by_region_month": (ij.invoice_tax_by_region_month_report, ij.INVOICE_TAX_BY_REGION_MONTH_SQL),
+    "monthly_tax_overview": (ij.monthly_tax_overview_report, ij.MONTHLY_TAX_OVERVIEW_SQL),
 }
 
 
