@@ -277,7 +277,9 @@ def invoice_tax_lines(invoices: DataFrame, orders: DataFrame, parts: DataFrame,
     ]
     lines = taxed_part_lines(tax_prices, parts, regions).select(
         "order_id", "part_id", "tax_region_id", "tax_type", "rate", "taxable_amount", "price")
-    pairs = skew_safe_join(lines, inv.select(*inv_cols), "order_id", hot_key_rows=hot_key_rows)
+    # Hot orders are found from the parts table's order ids, not by counting the joined lines.
+    pairs = skew_safe_join(lines, inv.select(*inv_cols), "order_id", hot_key_rows=hot_key_rows,
+                           hot_source=parts)
     out = ([F.col("tenant")] if _has(invoices, "tenant") else []) + [
         "invoice", F.col("order_serial").alias("order_id"), "invoice_amount", "qb_amount",
         "part_id", "tax_region_id", "tax_type", "rate", "taxable_amount", "price", "invoice_date"]
@@ -309,7 +311,7 @@ def tax_lines_to_orders(tax_prices: DataFrame, parts: DataFrame, orders: DataFra
     p = parts.select(F.col("id").alias("part_id"), "order_id", F.col("status").alias("part_status"))
     lines = tax_prices.join(p, "part_id")
     o = orders.select(F.col("id").alias("order_id"), F.col("search_serial").alias("order_serial"), "tenant")
-    joined = skew_safe_join(lines, o, "order_id", hot_key_rows=hot_key_rows)
+    joined = skew_safe_join(lines, o, "order_id", hot_key_rows=hot_key_rows, hot_source=parts)
     return joined.select("part_id", "tax_region_id", "price", "part_status",
                          F.col("order_id").alias("order_key"), "order_serial", "tenant")
 

@@ -49,16 +49,19 @@ def skew_safe_join(big: DataFrame, other: DataFrame, keys: Sequence[str] | str,
                    how: str = "inner", hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
                    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
                    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                   salts: int = DEFAULT_SALTS) -> DataFrame:
+                   salts: int = DEFAULT_SALTS, hot_source: DataFrame | None = None) -> DataFrame:
     """Equi-join ``big`` with ``other`` on ``keys``, splitting out hot keys of ``big``.
 
     ``how`` is ``inner`` or ``left`` (rows of ``big`` are kept). The result
-    equals ``big.join(other, keys, how)`` as a bag of rows.
+    equals ``big.join(other, keys, how)`` as a bag of rows. ``hot_source``
+    (a cheaper DataFrame whose key counts track ``big``'s, such as a base
+    table ``big`` was joined from) is where hot keys are counted; by
+    default ``big`` itself is counted.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    hot = hot_keys(big, keys, hot_key_rows, max_hot_keys)
+    hot = hot_keys(big if hot_source is None else hot_source.select(*keys), keys, hot_key_rows, max_hot_keys)
     if not hot:
         return big.join(other, keys, how)
     is_hot = _key_filter(keys, hot)
