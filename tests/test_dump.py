@@ -128,3 +128,9 @@ def test_catalogue_round_trip_restores_the_source(spark, data_dir):
     rows = dj.dump_catalogue_roundtrip_job(spark, source)
     want = spark.read.parquet(f"{source}/inventory_variants.parquet")
     assert rows.exceptAll(want).count() == 0 and want.exceptAll(rows).count() == 0
+
+
+def test_statement_rendering_has_no_shuffle_or_python(spark, data_dir):
+    df = dj.dump_variant_statements_report(spark, f"{data_dir}/sf0.01")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Python" not in plan

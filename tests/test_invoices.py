@@ -139,3 +139,12 @@ def test_skew_split_join_equals_plain_join(spark):
         assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
     left = skew_safe_join(big, other, "k", how="left", hot_key_rows=50)
     assert left.count() == big.join(other, "k", "left").count()
+
+
+def test_line_pairs_with_hot_orders_split_out_equal_the_plain_join(spark, data_dir):
+    from ledgerlake.plans.sales import SalesTables
+
+    tables = SalesTables.read(spark, f"{data_dir}/sf0.01").args()
+    plain = inv.invoice_tax_lines(*tables, ij.REPORT_START, ij.REPORT_END)
+    split = inv.invoice_tax_lines(*tables, ij.REPORT_START, ij.REPORT_END, hot_key_rows=20)
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
