@@ -143,3 +143,27 @@ def test_running_number_matches_row_number(spark):
     want = df.withColumn("_number", F.row_number().over(
         Window.partitionBy("file_name", "block_start").orderBy("line_no")))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_insert_forms_from_other_tools(spark):
+    from ledgerlake.operators.sql_parse import restore_statements, rows_of_table
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("n", T.IntegerType())])
+    # Made-up statements in the styles other dump tools write.
+    lines = [
+        "INSERT INTO t VALUES (1, 'a', 2), (2, 'b', NULL);",           # no column list, two tuples
+        "insert into `t` (`n`, `id`) values ('7', '3');",              # reordered, quoted numbers
+        "INSERT INTO T (id, name, n) VALUES (4,'x''y\\\\z',5);",         # case, escapes, no spaces
+        "INSERT INTO t (id, nope) VALUES (5, 1);",                     # unknown column: rejected
+        "INSERT INTO t (id, name) VALUES (6);",                        # arity: rejected
+        "INSERT INTO t (id) VALUES ('x');",                            # not a number: rejected
+        "INSERT INTO other (id) VALUES (1);",                          # other table: rejected
+        "INSERT INTO t (id) VALUES (1)",                               # no semicolon: rejected
+    ]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "k int, s string")
+    parsed = restore_statements(df, "s", {"t": schema})
+    assert [r["_restored"] for r in parsed.orderBy("k").collect()] == [True, True, True] + [False] * 5
+    rows = sorted(tuple(r)[2:] for r in rows_of_table(parsed, "t", schema, keep=["k"]).collect())
+    assert rows == [(1, "a", 2), (2, "b", None), (3, None, 7), (4, "x'y\\z", 5)]
