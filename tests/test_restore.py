@@ -167,3 +167,18 @@ def test_insert_forms_from_other_tools(spark):
     assert [r["_restored"] for r in parsed.orderBy("k").collect()] == [True, True, True] + [False] * 5
     rows = sorted(tuple(r)[2:] for r in rows_of_table(parsed, "t", schema, keep=["k"]).collect())
     assert rows == [(1, "a", 2), (2, "b", None), (3, None, 7), (4, "x'y\\z", 5)]
+
+
+def test_schemas_from_ddl_match_the_declared_tables(spark, data_dir):
+    lines = spark.read.parquet(f"{data_dir}/sf0.01/backup_lines.parquet")
+    schemas = bk.schemas_from_ddl(bk.ddl_columns(bk.statement_spans(lines)))
+    assert set(schemas) == {"tbl_user", "tbl_inventory_variant"}
+    for table, schema in schemas.items():
+        want = bk.BACKUP_SCHEMAS[table]
+        assert [(f.name, f.dataType) for f in schema.fields] == [(f.name, f.dataType) for f in want.fields]
+    # Restoring with the derived schemas gives the same rows.
+    derived = bk.parse_backup_lines(lines, schemas=schemas)
+    default = bk.parse_backup_lines(lines)
+    a = bk.restored_rows(derived, bk.VARIANT_TABLE)
+    b = bk.restored_rows(default, bk.VARIANT_TABLE)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
