@@ -15,6 +15,7 @@ D = decimal.Decimal
 
 
 def _golden_tables(spark):
+    # Made-up orders, parts, tax lines and invoices for a hand-worked case.
     orders = spark.createDataFrame([(i, f"SO-{i}") for i in range(1, 6)], "id bigint, search_serial string")
     regions = spark.createDataFrame([(1, "CAGST"), (2, "CAPST"), (3, "OTHER")], "id bigint, tax_type string")
     parts = spark.createDataFrame(

@@ -28,6 +28,7 @@ def test_unfilled_marker_raises():
 
 
 def test_value_with_a_quote_stays_one_value(spark):
+    # A made-up value with a quote, a comma and parentheses.
     df = spark.sql(*fill_template("SELECT '{{replace1}}' AS v", ["O'Neil, (x);"]))
     assert df.collect()[0]["v"] == "O'Neil, (x);"
 
