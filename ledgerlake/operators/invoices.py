@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, functions as F
 from ledgerlake.functions.dates import day_range, month_start
 from ledgerlake.functions.money import MONEY_TYPE, scale_money, tax_bucket
 from ledgerlake.functions.text import text_differs, text_equals
-from ledgerlake.operators.joins import DEFAULT_HOT_KEY_ROWS, skew_safe_join
+from ledgerlake.operators.joins import DEFAULT_HOT_KEY_ROWS, broadcast_if_small, skew_safe_join
 from ledgerlake.operators.versions import latest_versions
 
 GST = "CAGST"
@@ -37,6 +37,24 @@ PST = "CAPST"
 ACTIVE = "ACTIVE"
 ABORTED = "ABORTED"
 
+# Largest id set a period report broadcasts to drop other orders' lines early.
+SCOPE_ROWS = 2_000_000
+# Period reports scope their lines to the period's orders once the tax-line
+# table is at least this large (as estimated from its files); below it the
+# counts that guard the broadcasts cost more than the shuffle they save.
+SCOPE_MIN_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of a DataFrame's plan (from file sizes; runs no job)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _period_scope(inv: DataFrame, tax_prices: DataFrame, start, end, min_bytes: int) -> DataFrame | None:
+    if start is None or end is None or estimated_bytes(tax_prices) < min_bytes:
+        return None
+    return inv
+
 SUMMARY_COLUMNS = ["invoice", "invoice_date", "order_id", "subtotal", "total_gst",
                    "total_pst", "total_amount"]
 
@@ -155,11 +173,22 @@ def gst_pst_line_buckets(tax_prices: DataFrame, regions: DataFrame) -> DataFrame
                         tax_bucket(F.col("is_pst"), tax).alias("pst_amount"))
 
 
-def taxed_part_lines(tax_prices: DataFrame, parts: DataFrame, regions: DataFrame) -> DataFrame:
+def taxed_part_lines(tax_prices: DataFrame, parts: DataFrame, regions: DataFrame,
+                     scope: DataFrame | None = None, scope_rows: int = SCOPE_ROWS) -> DataFrame:
     """Report lines before the invoice join: tax lines with a part, of an
     ACTIVE part, in a known region; carries the part's order_id and the
-    line's GST and PST amounts."""
+    line's GST and PST amounts.
+
+    ``scope`` (a DataFrame with ``order_id``) limits the lines to those
+    orders. A period report passes the orders of its kept invoices: the
+    order ids, then those orders' parts, are broadcast when their counted
+    size allows, so the other lines are dropped before any shuffle; when a
+    set is too large the ordinary shuffle join is used instead.
+    """
     part_orders = active_parts(parts).select(F.col("id").alias("part_id"), "order_id")
+    if scope is not None:
+        orders_in = broadcast_if_small(scope.select("order_id").distinct(), scope_rows)
+        part_orders = broadcast_if_small(part_orders.join(orders_in, "order_id", "left_semi"), scope_rows)
     lines = tax_lines_with_part(tax_prices).join(part_orders, "part_id")
     lines = lines.join(F.broadcast(region_types(regions)), "tax_region_id")
     tax = line_tax()
@@ -197,7 +226,7 @@ def invoice_tax_summary(invoices: DataFrame, orders: DataFrame, parts: DataFrame
                         tax_prices: DataFrame, regions: DataFrame,
                         start: str | dt.date | None, end: str | dt.date | None,
                         latest: bool | None = None, monthly: bool = False,
-                        with_order_key: bool = False) -> DataFrame:
+                        with_order_key: bool = False, scope_min_bytes: int = SCOPE_MIN_BYTES) -> DataFrame:
     """The per-invoice tax summary.
 
     One row per (tenant,) invoice serial, invoice creation time and order
@@ -211,7 +240,8 @@ def invoice_tax_summary(invoices: DataFrame, orders: DataFrame, parts: DataFrame
     the order's numeric id as ``order_key`` (used to place rows by order).
     """
     inv = invoice_orders(_kept(invoices, latest, start, end), orders)
-    per_order = order_tax_totals(taxed_part_lines(tax_prices, parts, regions))
+    scope = _period_scope(inv, tax_prices, start, end, scope_min_bytes)
+    per_order = order_tax_totals(taxed_part_lines(tax_prices, parts, regions, scope))
     joined = inv.join(per_order.drop("order_lines"), "order_id")
     keys = ([F.col("tenant")] if _has(invoices, "tenant") else []) + [
         F.col("search_serial").alias("invoice"),
@@ -259,7 +289,8 @@ def sort_by_invoice(summary: DataFrame) -> DataFrame:
 def invoice_tax_lines(invoices: DataFrame, orders: DataFrame, parts: DataFrame,
                       tax_prices: DataFrame, regions: DataFrame,
                       start: str | dt.date | None, end: str | dt.date | None,
-                      latest: bool | None = None, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+                      latest: bool | None = None, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+                      scope_min_bytes: int = SCOPE_MIN_BYTES) -> DataFrame:
     """The report's line set before grouping: one row per pair of a tax line
     and a kept invoice of its part's order.
 
@@ -275,7 +306,8 @@ def invoice_tax_lines(invoices: DataFrame, orders: DataFrame, parts: DataFrame,
         "qb_amount",
         F.col("created_date").alias("invoice_date"),
     ]
-    lines = taxed_part_lines(tax_prices, parts, regions).select(
+    scope = _period_scope(inv, tax_prices, start, end, scope_min_bytes)
+    lines = taxed_part_lines(tax_prices, parts, regions, scope).select(
         "order_id", "part_id", "tax_region_id", "tax_type", "rate", "taxable_amount", "price")
     # Hot orders are found from the parts table's order ids, not by counting the joined lines.
     pairs = skew_safe_join(lines, inv.select(*inv_cols), "order_id", hot_key_rows=hot_key_rows,

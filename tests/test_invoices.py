@@ -149,3 +149,18 @@ def test_line_pairs_with_hot_orders_split_out_equal_the_plain_join(spark, data_d
     plain = inv.invoice_tax_lines(*tables, ij.REPORT_START, ij.REPORT_END)
     split = inv.invoice_tax_lines(*tables, ij.REPORT_START, ij.REPORT_END, hot_key_rows=20)
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_scoping_lines_to_the_period_changes_nothing(spark, data_dir):
+    from ledgerlake.plans.sales import SalesTables
+
+    for scale in ("sf0.01", "odd"):
+        tables = SalesTables.read(spark, f"{data_dir}/{scale}").args()
+        for fn in (inv.invoice_tax_summary, inv.invoice_tax_lines):
+            plain = fn(*tables, ij.REPORT_START, ij.REPORT_END)
+            scoped = fn(*tables, ij.REPORT_START, ij.REPORT_END, scope_min_bytes=0)
+            assert scoped.exceptAll(plain).count() == 0 and plain.exceptAll(scoped).count() == 0
+        # With tiny broadcast limits the scoped plan falls back to shuffle joins.
+        lines = inv.taxed_part_lines(tables[3], tables[2], tables[4], scope=tables[0], scope_rows=1)
+        assert lines.count() == inv.taxed_part_lines(tables[3], tables[2], tables[4]).join(
+            tables[0].select("order_id").distinct(), "order_id", "left_semi").count()
