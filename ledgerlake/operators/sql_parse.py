@@ -5,7 +5,9 @@ string column is split into its table, column list and tuples with Java
 regular expressions; each value is decoded (bare NULL, bare numbers, hex
 literals, quoted text with doubled quotes and backslash escapes) and cast to
 the target table's Spark type. Everything runs as Column expressions inside
-the scan stage: no Python per row, no shuffle.
+the scan stage: no Python per row and no shuffle (a small input read as
+fewer splits than cores is first spread round-robin, see
+:func:`spread_for_parsing`).
 
 A statement is *restored* only when it parses completely, names a known
 table and columns, and every value converts to its column's type; otherwise
