@@ -34,6 +34,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def spark_sql_string(text: str) -> str:
+    """A Spark SQL string literal (for paths in DDL): backslashes and quotes escaped."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def sql_identifier(name: str) -> str:
     """Backtick-quote an identifier, doubling any backtick inside it."""
     return "`" + name.replace("`", "``") + "`"

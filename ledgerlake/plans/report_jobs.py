@@ -9,7 +9,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.functions.literals import sql_identifier
+from ledgerlake.functions.literals import spark_sql_string, sql_identifier
 from ledgerlake.operators import invoices as inv
 from ledgerlake.operators import workbook as wb
 from ledgerlake.plans.catalog import warehouse_location
@@ -34,10 +34,11 @@ def sales_database(spark: SparkSession, source: str) -> str:
     """A namespace whose five sales tables read the Parquet files in ``source``."""
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     namespace = f"ll_sales_{digest}"
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{warehouse_location(spark, namespace)}'")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} "
+              f"LOCATION {spark_sql_string(warehouse_location(spark, namespace))}")
     for table in SALES_TABLES:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{table} USING parquet "
-                  f"LOCATION '{source.rstrip('/')}/{table}.parquet'")
+                  f"LOCATION {spark_sql_string(source.rstrip('/') + '/' + table + '.parquet')}")
     return namespace
 
 
@@ -51,7 +52,8 @@ def tenant_database(spark: SparkSession, source: str, tenant: str) -> str:
         raise ValueError(f"not a tenant name: {tenant!r}")
     sales = sales_database(spark, source)
     namespace = f"{sales}_{tenant.lower().replace('-', '_')}"
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION '{warehouse_location(spark, namespace)}'")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} "
+              f"LOCATION {spark_sql_string(warehouse_location(spark, namespace))}")
     views = {
         INVOICES: f"SELECT * FROM {sales}.{INVOICES} WHERE tenant = '{tenant}'",
         ORDERS: f"SELECT * FROM {sales}.{ORDERS} WHERE tenant = '{tenant}'",
