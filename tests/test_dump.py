@@ -134,3 +134,22 @@ def test_statement_rendering_has_no_shuffle_or_python(spark, data_dir):
     df = dj.dump_variant_statements_report(spark, f"{data_dir}/sf0.01")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_shared_dump_replays_to_the_same_rows_and_twice_doubles(spark, data_dir, scratch):
+    from ledgerlake.operators.dump import replay_dump
+
+    source = f"{data_dir}/sf0.001"
+    path = f"{scratch}/dump"
+    dj.dump_shared_tables_job(spark, source, path=path).collect()
+    loaded = replay_dump(spark, path, "shared_replay", f"{scratch}/wh")
+    for table in dj.SHARED_TABLES:
+        original = spark.read.parquet(f"{source}/{table}.parquet")
+        restored = spark.table(loaded[table])
+        assert restored.exceptAll(original).count() == 0 and original.exceptAll(restored).count() == 0
+    replay_dump(spark, path, "shared_replay", f"{scratch}/wh")
+    for table in dj.SHARED_TABLES:
+        original = spark.read.parquet(f"{source}/{table}.parquet")
+        twice = original.unionByName(original)
+        restored = spark.table(loaded[table])
+        assert restored.exceptAll(twice).count() == 0 and twice.exceptAll(restored).count() == 0
