@@ -68,6 +68,25 @@ def bit_to_int(c: Column | str) -> Column:
     return F.conv(F.hex(_col(c)), 16, 10)
 
 
+def interval_text(c: Column | str) -> Column:
+    """A day-time interval as a signed ``H:MM:SS[.ffffff]`` duration (hours may exceed 24)."""
+    col = _col(c)
+    seconds = F.extract(F.lit("SECOND"), col)
+    micros = (((F.extract(F.lit("DAY"), col).cast("long") * 24 + F.extract(F.lit("HOUR"), col)) * 60
+               + F.extract(F.lit("MINUTE"), col)) * 60_000_000
+              + (seconds * 1_000_000).cast("long"))
+    total = F.abs(micros)
+    hours = F.floor(total / 3_600_000_000)
+    minutes = F.floor(total / 60_000_000) % 60
+    secs = F.floor(total / 1_000_000) % 60
+    fraction = total % 1_000_000
+    text = F.concat(
+        F.when(micros < 0, F.lit("-")).otherwise(F.lit("")), hours.cast("string"), F.lit(":"),
+        F.lpad(minutes.cast("string"), 2, "0"), F.lit(":"), F.lpad(secs.cast("string"), 2, "0"),
+        F.when(fraction > 0, F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))).otherwise(F.lit("")))
+    return F.when(col.isNotNull(), text)
+
+
 def sql_literal(c: Column | str, field: T.StructField) -> Column:
     """The SQL literal of column ``c`` whose schema entry is ``field``.
 
@@ -88,6 +107,8 @@ def sql_literal(c: Column | str, field: T.StructField) -> Column:
         return F.coalesce(F.concat(F.lit("X'"), F.hex(col), F.lit("'")), F.lit("NULL"))
     if isinstance(dtype, T.StringType):
         return sql_string_literal(col)
+    if isinstance(dtype, T.DayTimeIntervalType):
+        return sql_string_literal(interval_text(col))
     return sql_string_literal(col.cast("string"))
 
 

@@ -116,6 +116,15 @@ def convert_token(tok: Column, field: T.StructField) -> Column:
         else:
             value = F.when(is_hex, F.try_to_binary(hexed, F.lit("hex"))).otherwise(
                 F.encode(_token_text(tok, unescape=True), "UTF-8"))
+    elif isinstance(dtype, T.DayTimeIntervalType):
+        # A signed H:MM:SS[.ffffff] duration; hours may exceed 24.
+        text = _token_text(tok, unescape=False)
+        pattern = r"^(-?)(\d+):(\d{2}):(\d{2}(?:\.\d{1,6})?)$"
+        parts = [F.regexp_extract(text, pattern, i) for i in (1, 2, 3, 4)]
+        magnitude = F.make_dt_interval(F.lit(0), parts[1].try_cast("int"), parts[2].try_cast("int"),
+                                       parts[3].try_cast("decimal(18,6)"))
+        value = F.when(text.rlike(pattern),
+                       F.when(parts[0] == "-", -magnitude).otherwise(magnitude))
     else:
         # Numbers, dates and times never hold escapes; quotes are just dropped.
         value = _token_text(tok, unescape=False).try_cast(dtype)

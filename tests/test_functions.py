@@ -83,3 +83,21 @@ def test_double_and_fraction_literals_reload_to_the_same_value(spark):
     parsed = restore_statements(statements, "statement", {"t": schema})
     back = rows_of_table(parsed, "t", schema, keep=[]).drop("tuple_no")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_time_values_round_trip_as_signed_durations(spark):
+    import datetime as dt
+
+    from ledgerlake.operators.dump import insert_statements
+    from ledgerlake.operators.sql_parse import restore_statements, rows_of_table
+
+    schema = T.StructType([T.StructField("d", T.DayTimeIntervalType())])
+    values = [dt.timedelta(hours=2), dt.timedelta(days=1, hours=2), -dt.timedelta(minutes=5, seconds=1),
+              dt.timedelta(seconds=3, microseconds=120), None]
+    df = spark.createDataFrame([(v,) for v in values], schema)
+    statements = insert_statements(df, "t")
+    text = [r[0].split("VALUES (")[1] for r in statements.collect()]
+    assert text == ["'2:00:00');", "'26:00:00');", "'-0:05:01');", "'0:00:03.000120');", "NULL);"]
+    parsed = restore_statements(statements, "statement", {"t": schema})
+    back = [r[0] for r in rows_of_table(parsed, "t", schema, keep=[]).drop("tuple_no").collect()]
+    assert sorted(back, key=repr) == sorted(values, key=repr)
