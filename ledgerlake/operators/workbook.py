@@ -34,6 +34,7 @@ from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMes
 # Spreadsheet limits.
 MAX_SHEET_DATA_ROWS = 1_048_575   # 1,048,576 rows per sheet, one used by the header
 MAX_CELL_CHARS = 32_767
+MAX_COLUMN_WIDTH = 255  # a sheet column is at most this wide; fitted widths are clamped
 WIDTH_PADDING = 2
 FORMAT_NAME = "ledgerlake_workbook"
 
@@ -232,8 +233,8 @@ class WorkbookFile:
                           '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">')
         if widths:
             self._sheet.write("<cols>" + "".join(
-                f'<col min="{i + 1}" max="{i + 1}" width="{w}" customWidth="1"/>'
-                for i, w in enumerate(widths)) + "</cols>")
+                f'<col min="{i + 1}" max="{i + 1}" width="{min(w, MAX_COLUMN_WIDTH)}" customWidth="1"/>'
+                for i, w in enumerate(widths) if w) + "</cols>")
         self._sheet.write("<sheetData>")
         self.rows = 0
         self._write_row(list(header))

@@ -97,3 +97,15 @@ def test_report_job_writes_and_returns_rows(spark, data_dir, scratch):
     got = rp.invoice_tax_workbook_report_job(spark, f"{data_dir}/sf0.01", path=path).collect()
     _, rows = _read_all(path)
     assert [tuple(r) for r in rows] == [tuple(r) for r in got]
+
+
+def test_wide_columns_are_clamped_in_the_sheet(spark, scratch):
+    import re
+    import zipfile
+
+    df = spark.createDataFrame([("x" * 300, "y")], "a string, b string")
+    wb.write_workbooks(spark, df, f"{scratch}/wide")
+    f = glob.glob(f"{scratch}/wide/*.xlsx")[0]
+    sheet = zipfile.ZipFile(f).read("xl/worksheets/sheet1.xml").decode()
+    widths = [int(w) for w in re.findall(r'width="(\d+)"', sheet)]
+    assert widths == [wb.MAX_COLUMN_WIDTH, 3]
