@@ -153,3 +153,19 @@ def test_shared_dump_replays_to_the_same_rows_and_twice_doubles(spark, data_dir,
         twice = original.unionByName(original)
         restored = spark.table(loaded[table])
         assert restored.exceptAll(twice).count() == 0 and twice.exceptAll(restored).count() == 0
+
+
+def test_malformed_or_incomplete_dumps_are_refused(spark, data_dir, scratch):
+    import pytest
+
+    from ledgerlake.operators.dump import parse_dump, read_manifest
+
+    path = f"{scratch}/dump"
+    dj.dump_shared_tables_job(spark, f"{data_dir}/sf0.001", path=path).collect()
+    # A made-up broken statement appended to one table's statements.
+    with open(f"{path}/000001_region/part-99999-broken.txt", "w", encoding="utf-8") as f:
+        f.write("INSERT INTO `region` (`r_regionkey`, `r_name`) VALUES ('1', 'cut off\n")
+    with pytest.raises(ValueError, match="cannot be restored"):
+        parse_dump(spark, path)
+    with pytest.raises(Exception):
+        read_manifest(spark, f"{scratch}/no_such_dump")
