@@ -24,7 +24,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from ledgerlake.operators.layout import cluster_for_write, clustered_for_write
 
 DEFAULT_BUCKETS = 64
 _BUCKET_COPY = "_bucket"
@@ -127,8 +126,10 @@ class BucketedTable:
             # read of folders that happen to be empty still has the column.
             out = rows.select(*[F.col(f.name) for f in self.schema.fields], "bucket",
                               F.col("bucket").alias(_BUCKET_COPY))
-            with clustered_for_write(out, "bucket") as clustered:
-                clustered.write.mode("errorifexists").partitionBy("bucket").parquet(f"{self.path}/data/{relative}")
+            # Buckets hash a key that is unique within the table, so they are
+            # even; one write task per bucket gives one file per bucket.
+            out.repartition("bucket").write.mode("errorifexists").partitionBy("bucket") \
+                .parquet(f"{self.path}/data/{relative}")
             fs, base = _filesystem(f"{self.path}/data/{relative}")
             for b in touched:
                 # A bucket left empty by the batch still gets an (empty) version.
@@ -169,7 +170,9 @@ class EpochLog:
         attempt = _attempt_id()
         out = (rows.select(*[f.name for f in self.schema.fields], "bucket")
                .withColumn("epoch", F.lit(epoch).cast("long")).withColumn("attempt", F.lit(attempt)))
-        cluster_for_write(out, "bucket").write.mode("append").partitionBy("bucket", "epoch", "attempt") \
+        # One task per bucket: a micro-batch is bounded by its trigger, so even
+        # a bucket holding a hot key's rows stays a bounded write.
+        out.repartition("bucket").write.mode("append").partitionBy("bucket", "epoch", "attempt") \
             .parquet(self.path)
         fs, base = _filesystem(f"{self.path}/_commits")
         fs.create_dir(base, recursive=True)
