@@ -169,3 +169,13 @@ def test_malformed_or_incomplete_dumps_are_refused(spark, data_dir, scratch):
         parse_dump(spark, path)
     with pytest.raises(Exception):
         read_manifest(spark, f"{scratch}/no_such_dump")
+
+
+def test_tables_read_from_a_catalog_namespace(spark, scratch):
+    from ledgerlake.operators.dump import ensure_namespace
+    from ledgerlake.sources.tables import read_table, read_tables
+
+    ensure_namespace(spark, "source_test", f"{scratch}/wh")
+    spark.createDataFrame([(1, "a")], "id bigint, v string").write.saveAsTable("source_test.items")
+    assert read_table(spark, "catalog:source_test", "items").collect()[0]["v"] == "a"
+    assert list(read_tables(spark, "catalog:source_test", ["items"])) == ["items"]
