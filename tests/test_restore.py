@@ -182,3 +182,16 @@ def test_schemas_from_ddl_match_the_declared_tables(spark, data_dir):
     a = bk.restored_rows(derived, bk.VARIANT_TABLE)
     b = bk.restored_rows(default, bk.VARIANT_TABLE)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_partition_folder_names_match_spark(spark, tmp_path):
+    import os
+
+    from ledgerlake.plans.catalog import partition_folder
+
+    # Made-up file names with characters Spark escapes in folder names.
+    values = ["plain_name.sql", "a:b=c%d", "x y/z#1", "q'uote"]
+    spark.createDataFrame([(v, 1) for v in values], "f string, n int").write.partitionBy("f") \
+        .parquet(str(tmp_path / "t"))
+    made = sorted(d for d in os.listdir(tmp_path / "t") if d.startswith("f="))
+    assert made == sorted(partition_folder("f", v) for v in values)
