@@ -32,9 +32,10 @@ QUARANTINE_SCHEMA = LINE_SCHEMA
 class StreamingRestore:
     """State and batch logic of the streaming backup restore."""
 
-    def __init__(self, spark: SparkSession, state_path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, state_path: str, buckets: int = 64, compact_every: int = 100):
         self.spark = spark
         self.buckets = buckets
+        self.compact_every = compact_every
         self.lines = EpochLog(spark, f"{state_path}/lines", LINE_SCHEMA)
         self.rows = BucketedTable(spark, f"{state_path}/rows", ROW_SCHEMA, buckets)
         self.quarantine = BucketedTable(spark, f"{state_path}/quarantine", QUARANTINE_SCHEMA, buckets)
@@ -56,6 +57,8 @@ class StreamingRestore:
             self.quarantine.commit(epoch, bk.quarantined_lines(parsed).select("*", file_bucket), touched)
         finally:
             parsed.unpersist()
+        if self.compact_every and epoch > 0 and epoch % self.compact_every == 0:
+            self.lines.compact(epoch)
 
     def restored(self) -> DataFrame:
         return self.rows.read().drop("bucket")

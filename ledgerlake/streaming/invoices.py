@@ -129,9 +129,10 @@ class LiveInvoiceReport:
     """
 
     def __init__(self, spark: SparkSession, state_path: str, orders: DataFrame, regions: DataFrame,
-                 buckets: int = 64):
+                 buckets: int = 64, compact_every: int = 100):
         self.spark = spark
         self.buckets = buckets
+        self.compact_every = compact_every
         self.orders = orders
         self.regions = regions
         self.invoices = EpochLog(spark, f"{state_path}/invoices", INVOICE_LOG_SCHEMA)
@@ -160,6 +161,9 @@ class LiveInvoiceReport:
             rows = (self._recompute(epoch, touched) if touched
                     else self.spark.createDataFrame([], self.report.schema).withColumn("bucket", F.lit(0)))
             self.report.commit(epoch, rows, touched)
+            if self.compact_every and epoch > 0 and epoch % self.compact_every == 0:
+                for log in (self.invoices, self.parts, self.part_index, self.lines):
+                    log.compact(epoch)
         finally:
             batch.unpersist()
 

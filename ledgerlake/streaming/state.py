@@ -152,12 +152,21 @@ def touched_buckets(df: DataFrame, column: str = "bucket") -> list[int]:
 
 
 class EpochLog:
-    """Append-only raw rows at ``path/bucket=<b>/epoch=<e>/attempt=<a>``.
+    """Append-only raw rows, bucketed, with occasional compaction.
 
-    Bucket first, so reading a few buckets lists only their folders. Each
-    write is a new attempt folder followed by a commit file
-    ``_commits/<e>-<a>.json``; readers take one committed attempt per
-    epoch, so a replayed batch adds nothing and nothing is overwritten.
+    Layout under ``path``:
+
+    * ``gen=<g>/bucket=<b>/epoch=<e>/attempt=<a>/``: rows appended since the
+      compaction ``g`` (``base`` before the first), one folder per attempt;
+    * ``gen=<g>/_commits/<e>-<a>.json``: written after an append succeeds;
+    * ``compacted/c=<c>-<a>/bucket=<b>/``: every row of epochs up to ``c``,
+      and ``_compactions/<c>-<a>.json`` written after it.
+
+    Readers take the latest compaction up to the epoch they read, plus one
+    committed attempt per later epoch of its generation, so both what is
+    listed and what is read stay bounded by the compaction interval.
+    Nothing is overwritten or deleted: a replayed append adds a new attempt
+    (or lands behind a compaction that already holds its rows).
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
@@ -165,16 +174,33 @@ class EpochLog:
         self.path = path.rstrip("/")
         self.schema = schema
 
+    def _full_schema(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField("bucket", T.IntegerType()),
+                                                  T.StructField("epoch", T.LongType()),
+                                                  T.StructField("attempt", T.StringType())])
+
+    def _compaction(self, upto: int) -> tuple[int, str] | None:
+        """The latest committed compaction covering epochs up to ``upto`` or fewer."""
+        fs, base = _filesystem(f"{self.path}/_compactions")
+        found = _committed(fs, base, upto, False)
+        if not found:
+            return None
+        c = max(found)
+        return c, found[c]
+
+    def _generation(self, compaction: tuple[int, str] | None) -> str:
+        return "base" if compaction is None else str(compaction[0])
+
     def append(self, epoch: int, rows: DataFrame) -> None:
         """Write a batch's rows (which carry ``bucket``) as epoch ``epoch``."""
+        gen = f"{self.path}/gen={self._generation(self._compaction(epoch))}"
         attempt = _attempt_id()
         out = (rows.select(*[f.name for f in self.schema.fields], "bucket")
                .withColumn("epoch", F.lit(epoch).cast("long")).withColumn("attempt", F.lit(attempt)))
         # One task per bucket: a micro-batch is bounded by its trigger, so even
         # a bucket holding a hot key's rows stays a bounded write.
-        out.repartition("bucket").write.mode("append").partitionBy("bucket", "epoch", "attempt") \
-            .parquet(self.path)
-        fs, base = _filesystem(f"{self.path}/_commits")
+        out.repartition("bucket").write.mode("append").partitionBy("bucket", "epoch", "attempt").parquet(gen)
+        fs, base = _filesystem(f"{gen}/_commits")
         fs.create_dir(base, recursive=True)
         with fs.open_output_stream(f"{base}/{epoch:012d}-{attempt}.json") as f:
             f.write(json.dumps({"epoch": epoch, "attempt": attempt}).encode("utf-8"))
@@ -182,20 +208,49 @@ class EpochLog:
     def read(self, upto_epoch: int, buckets: Sequence[int] | None = None) -> DataFrame:
         """Rows appended by epochs up to and including ``upto_epoch``, optionally
         of some buckets only (with their ``bucket``)."""
-        full = T.StructType(self.schema.fields + [T.StructField("bucket", T.IntegerType()),
-                                                  T.StructField("epoch", T.LongType()),
-                                                  T.StructField("attempt", T.StringType())])
-        empty = self.spark.createDataFrame([], full).drop("epoch", "attempt")
-        fs, base = _filesystem(self.path)
-        attempts = sorted(_committed(fs, f"{base}/_commits", upto_epoch, False).values())
-        if not attempts:
-            return empty
+        out_schema = T.StructType(self.schema.fields + [T.StructField("bucket", T.IntegerType())])
+        parts = []
+        compaction = self._compaction(upto_epoch)
+        if compaction is not None:
+            root = f"{self.path}/compacted/c={compaction[0]}-{compaction[1]}"
+            paths = self._bucket_paths(root, buckets)
+            if paths:
+                parts.append(self.spark.read.schema(out_schema).option("basePath", root).parquet(*paths))
+        gen = f"{self.path}/gen={self._generation(compaction)}"
+        fs, gen_base = _filesystem(gen)
+        after = compaction[0] if compaction is not None else -1
+        attempts = sorted(a for e, a in _committed(fs, f"{gen_base}/_commits", upto_epoch, False).items()
+                          if e > after)
+        paths = self._bucket_paths(gen, buckets) if attempts else []
+        if paths:
+            log = (self.spark.read.schema(self._full_schema()).option("basePath", gen).parquet(*paths)
+                   .where(F.col("attempt").isin(attempts) & (F.col("epoch") > after)
+                          & (F.col("epoch") <= upto_epoch)))
+            parts.append(log.drop("epoch", "attempt"))
+        if not parts:
+            return self.spark.createDataFrame([], out_schema)
+        result = parts[0]
+        for other in parts[1:]:
+            result = result.unionByName(other)
+        return result
+
+    def _bucket_paths(self, root: str, buckets: Sequence[int] | None) -> list[str]:
+        fs, base = _filesystem(root)
+        if fs.get_file_info(base).type.name == "NotFound":
+            return []
         if buckets is None:
-            paths = [self.path]
-        else:
-            paths = [f"{self.path}/bucket={b}" for b in sorted(set(buckets))
-                     if fs.get_file_info(f"{base}/bucket={b}").type.name != "NotFound"]
-            if not paths:
-                return empty
-        df = self.spark.read.schema(full).option("basePath", self.path).parquet(*paths)
-        return df.where(F.col("attempt").isin(attempts)).drop("epoch", "attempt")
+            return [root]
+        return [f"{root}/bucket={b}" for b in sorted(set(buckets))
+                if fs.get_file_info(f"{base}/bucket={b}").type.name != "NotFound"]
+
+    def compact(self, upto_epoch: int) -> None:
+        """Copy every row of epochs up to ``upto_epoch`` into one snapshot;
+        later appends start a new generation beside it."""
+        rows = self.read(upto_epoch)
+        attempt = _attempt_id()
+        rows.repartition("bucket").write.mode("errorifexists").partitionBy("bucket") \
+            .parquet(f"{self.path}/compacted/c={upto_epoch}-{attempt}")
+        fs, base = _filesystem(f"{self.path}/_compactions")
+        fs.create_dir(base, recursive=True)
+        with fs.open_output_stream(f"{base}/{upto_epoch:012d}-{attempt}.json") as f:
+            f.write(json.dumps({"epoch": upto_epoch, "attempt": attempt}).encode("utf-8"))

@@ -93,7 +93,8 @@ def test_backup_stream_equals_batch_restore(spark, data_dir, tmp_path, pieces):
     assert _same(restore.rejected(), bk.quarantined_lines(parsed))
 
 
-def test_live_report_follows_invoices_that_move_between_orders(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [0, 1])
+def test_live_report_follows_invoices_that_move_between_orders(spark, tmp_path, compact_every):
     """Made-up rows: one invoice's versions name three different orders, arriving out of order."""
     import datetime as dt
 
@@ -122,7 +123,7 @@ def test_live_report_follows_invoices_that_move_between_orders(spark, tmp_path):
         ([inv(order_b, 5)], [part(500 + order_b, order_b)], [(500 + order_a, 1, None, 1, 20000)]),
         ([inv(order_c, 3)], [part(500 + order_c, order_c)], [(500 + order_c, 1, None, 1, 30000)]),
     ]
-    live = LiveInvoiceReport(spark, str(tmp_path / "state"), orders, regions, buckets)
+    live = LiveInvoiceReport(spark, str(tmp_path / "state"), orders, regions, buckets, compact_every)
     all_inv, all_parts, all_lines = [], [], []
     for epoch, (i, p, l) in enumerate(batches):
         all_inv += i
@@ -139,3 +140,44 @@ def test_live_report_follows_invoices_that_move_between_orders(spark, tmp_path):
     assert want.count() == 1
     assert _same(got, want)
     assert got.select("order_id").collect()[0][0] == f"SO-{order_b}"
+
+
+def test_epoch_log_compaction_keeps_every_row_once(spark, tmp_path):
+    from pyspark.sql import functions as F, types as T
+
+    from ledgerlake.streaming.state import EpochLog
+
+    schema = T.StructType([T.StructField("k", T.LongType())])
+    log = EpochLog(spark, str(tmp_path / "log"), schema)
+
+    def batch(epoch):
+        return spark.range(epoch * 10, epoch * 10 + 10).select(
+            F.col("id").alias("k"), (F.col("id") % 4).cast("int").alias("bucket"))
+
+    for epoch in range(3):
+        log.append(epoch, batch(epoch))
+    log.compact(2)
+    log.append(2, batch(2))          # a replayed epoch after its compaction adds nothing
+    for epoch in range(3, 5):
+        log.append(epoch, batch(epoch))
+    log.compact(4)
+    log.append(5, batch(5))
+    got = sorted(r["k"] for r in log.read(5).collect())
+    assert got == list(range(60))
+    assert sorted(r["k"] for r in log.read(3).collect()) == list(range(40))
+    assert sorted(r["k"] for r in log.read(5, buckets=[1]).collect()) == [k for k in range(60) if k % 4 == 1]
+
+
+def test_backup_stream_with_frequent_compaction_equals_batch(spark, data_dir, tmp_path):
+    from ledgerlake.streaming.backups import StreamingRestore
+
+    source = f"{data_dir}/odd"
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _split(f"{source}/backup_lines.parquet", str(landing), "backup_lines", 4)
+    restore = StreamingRestore(spark, str(tmp_path / "state"), buckets=4, compact_every=2)
+    files = sorted(landing.iterdir())
+    for epoch, f in enumerate(files):
+        restore.process(spark.read.parquet(str(f)), epoch)
+    parsed = bk.parse_backup_lines(spark.read.parquet(f"{source}/backup_lines.parquet"))
+    assert _same(restore.restored(), bk.restored_rows(parsed, bk.VARIANT_TABLE))
