@@ -30,7 +30,12 @@ QUARANTINE_SCHEMA = LINE_SCHEMA
 
 
 class StreamingRestore:
-    """State and batch logic of the streaming backup restore."""
+    """State and batch logic of the streaming backup restore.
+
+    Lines are logged by file bucket; restored rows and quarantined lines are
+    bucketed tables replaced per touched bucket. The line log is compacted
+    every ``compact_every`` epochs.
+    """
 
     def __init__(self, spark: SparkSession, state_path: str, buckets: int = 64, compact_every: int = 100):
         self.spark = spark

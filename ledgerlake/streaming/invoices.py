@@ -125,7 +125,8 @@ class LiveInvoiceReport:
     A batch then recomputes the report rows of the touched order buckets
     and replaces them. Late rows, new invoice versions and lines that
     arrive before their part all end up counted; nothing is dropped for
-    lateness.
+    lateness. Every ``compact_every`` epochs the raw-row logs are compacted
+    so later batches read a snapshot plus recent epochs.
     """
 
     def __init__(self, spark: SparkSession, state_path: str, orders: DataFrame, regions: DataFrame,
