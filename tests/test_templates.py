@@ -56,3 +56,15 @@ def test_tenant_database_holds_only_that_tenant(spark, data_dir):
     assert {r[0] for r in spark.table(f"{ns}.sale_orders").select("tenant").distinct().collect()} == {"brn_north"}
     with pytest.raises(ValueError):
         rp.tenant_database(spark, f"{data_dir}/sf0.01", "x'; DROP")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_template_and_dataframe_reports_agree(spark, data_dir, scale):
+    from ledgerlake.operators.invoices import invoice_tax_summary
+    from ledgerlake.plans.sales import SalesTables
+
+    source = f"{data_dir}/{scale}"
+    for start, end in (("2023-01-01", "2023-02-01"), ("2024-02-01", "2024-03-01"), ("2023-01-01", "2026-01-01")):
+        from_sql = rp.invoice_report(spark, source, [start, end])
+        from_df = invoice_tax_summary(*SalesTables.read(spark, source).args(), start, end)
+        assert from_sql.exceptAll(from_df).count() == 0 and from_df.exceptAll(from_sql).count() == 0
