@@ -179,3 +179,18 @@ def test_tables_read_from_a_catalog_namespace(spark, scratch):
     spark.createDataFrame([(1, "a")], "id bigint, v string").write.saveAsTable("source_test.items")
     assert read_table(spark, "catalog:source_test", "items").collect()[0]["v"] == "a"
     assert list(read_tables(spark, "catalog:source_test", ["items"])) == ["items"]
+
+
+def test_empty_table_still_gets_ddl_and_truncate(spark, scratch):
+    from ledgerlake.operators.dump import dump_tables
+
+    empty = spark.createDataFrame([], "id bigint, note string")
+    full = spark.createDataFrame([(1, "x")], "id bigint, note string")
+    path = f"{scratch}/dump"
+    summary = dump_tables(spark, [("empty_t", empty), ("full_t", full)], path, truncate=True, disable_fk=True)
+    assert [(r["table_name"], r["rows_written"], r["statements"]) for r in summary.collect()] == [
+        ("empty_t", 0, 2), ("full_t", 1, 3)]
+    script = _script(path)
+    assert "CREATE TABLE IF NOT EXISTS `empty_t` (`id` bigint, `note` longtext);" in script
+    assert "TRUNCATE TABLE `empty_t`;" in script
+    assert not any(s.startswith("INSERT INTO `empty_t`") for s in script)
