@@ -164,10 +164,26 @@ def _duck_insert(table: str, columns: list[str]) -> str:
 
 
 TAX_REGION_COLUMNS = ["id", "tax_type", "province", "name", "rate_bp", "effective_from"]
+VARIANT_COLUMNS = ["id", "inventory_id", "sku", "name", "category_path", "price", "is_active", "flags",
+                   "description", "updated_at"]
+
+
+def _duck_variant_value(column: str) -> str:
+    if column == "is_active":   # BIT(1): bare 1 or 0
+        return "coalesce(CAST(CAST(is_active AS INTEGER) AS VARCHAR), 'NULL')"
+    if column == "flags":       # BIT(16): bare unsigned big-endian integer
+        return "coalesce(CAST(CAST(('0x' || hex(flags)) AS UBIGINT) AS VARCHAR), 'NULL')"
+    return _duck_literal(column)
 
 RENDER_INSERT_STATEMENTS_SQL = (
     f"SELECT id, {_duck_insert('tax_regions', TAX_REGION_COLUMNS)} AS statement FROM tax_regions")
 
+DUMP_VARIANT_STATEMENTS_SQL = (
+    "SELECT id, 'INSERT INTO `inventory_variants` ("
+    + ", ".join(f"`{c}`" for c in VARIANT_COLUMNS) + ") VALUES (' || concat_ws(', ', "
+    + ", ".join(_duck_variant_value(c) for c in VARIANT_COLUMNS) + ") || ');' AS statement "
+    "FROM inventory_variants")
+
 SQL_LITERAL_TEXT_SQL = (f"SELECT id, {_duck_literal('note')} AS note_literal, "
                         f"{_duck_literal('customer_code')} AS customer_literal FROM sale_orders")
 

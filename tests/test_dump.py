@@ -8,6 +8,7 @@ import glob
 import json
 import os
 
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F, types as T
 
@@ -194,3 +195,12 @@ def test_empty_table_still_gets_ddl_and_truncate(spark, scratch):
     assert "CREATE TABLE IF NOT EXISTS `empty_t` (`id` bigint, `note` longtext);" in script
     assert "TRUNCATE TABLE `empty_t`;" in script
     assert not any(s.startswith("INSERT INTO `empty_t`") for s in script)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_variant_statements_match_duckdb(spark, data_dir, scale):
+    source = f"{data_dir}/{scale}"
+    names, expected = duckdb_rows(duckdb_connection(source), dj.DUMP_VARIANT_STATEMENTS_SQL)
+    df = dj.dump_variant_statements_report(spark, source)
+    assert df.columns == names
+    assert bag_difference(spark_rows(df), expected) == ([], [])
