@@ -84,7 +84,7 @@ def test_reload_with_truncation_replaces(spark, data_dir):
 text = st.text(alphabet=st.sampled_from(list("aZ 'x\\\n\r\t\x00\x1a\",;()é😀")), max_size=20)
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.one_of(st.none(), text), st.one_of(st.none(), st.integers(-2**63, 2**63 - 1)),
                           st.one_of(st.none(), st.binary(max_size=6))), min_size=1, max_size=6))
 def test_any_values_round_trip_through_a_dump(spark, tmp_path_factory, rows):

@@ -55,7 +55,7 @@ def test_bit_to_int(spark):
     assert [r[0] for r in df.select(bit_to_int("b")).collect()] == ["258", "65535", None]
 
 
-@settings(max_examples=25, deadline=None)
+@settings(max_examples=25, deadline=None, derandomize=True)
 @given(st.lists(st.text(alphabet=st.sampled_from(list("ab'\\\n\r\t\x00\x1a\"%_ é😀")), max_size=12),
                 min_size=1, max_size=8))
 def test_literal_unescape_round_trip(spark, texts):
