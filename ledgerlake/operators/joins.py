@@ -38,11 +38,14 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int,
     return [tuple(r[k] for k in keys) for r in counted.collect()]
 
 
-def _key_filter(keys: Sequence[str], values: list[tuple]) -> F.Column:
+def _key_filter(df: DataFrame, keys: Sequence[str], values: list[tuple]) -> F.Column:
+    """True for rows whose key is one of ``values``."""
     if len(keys) == 1:
         return F.col(keys[0]).isin([v[0] for v in values])
+    # Literal structs must carry the key columns' names and types to compare.
+    types = {f.name: f.dataType for f in df.schema.fields}
     return F.struct(*[F.col(k) for k in keys]).isin(
-        [F.struct(*[F.lit(x) for x in v]) for v in values])
+        [F.struct(*[F.lit(x).cast(types[k]).alias(k) for k, x in zip(keys, v)]) for v in values])
 
 
 def skew_safe_join(big: DataFrame, other: DataFrame, keys: Sequence[str] | str,
@@ -64,11 +67,13 @@ def skew_safe_join(big: DataFrame, other: DataFrame, keys: Sequence[str] | str,
     hot = hot_keys(big if hot_source is None else hot_source.select(*keys), keys, hot_key_rows, max_hot_keys)
     if not hot:
         return big.join(other, keys, how)
-    is_hot = _key_filter(keys, hot)
-    not_hot = F.coalesce(~is_hot, F.lit(True))  # NULL keys are never hot
-    cold_joined = big.where(not_hot).join(other.where(not_hot), keys, how)
-    big_hot = big.where(is_hot)
-    other_hot = other.where(is_hot)
+    # Each side gets its own test, built from its own key types.
+    big_is_hot = _key_filter(big, keys, hot)
+    other_is_hot = _key_filter(other, keys, hot)
+    cold_joined = big.where(F.coalesce(~big_is_hot, F.lit(True))).join(  # NULL keys are never hot
+        other.where(F.coalesce(~other_is_hot, F.lit(True))), keys, how)
+    big_hot = big.where(big_is_hot)
+    other_hot = other.where(other_is_hot)
     other_hot_rows = other_hot.count()
     if other_hot_rows <= broadcast_rows:
         hot_joined = big_hot.join(F.broadcast(other_hot), keys, how)

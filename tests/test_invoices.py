@@ -164,3 +164,16 @@ def test_scoping_lines_to_the_period_changes_nothing(spark, data_dir):
         lines = inv.taxed_part_lines(tables[3], tables[2], tables[4], scope=tables[0], scope_rows=1)
         assert lines.count() == inv.taxed_part_lines(tables[3], tables[2], tables[4]).join(
             tables[0].select("order_id").distinct(), "order_id", "left_semi").count()
+
+
+def test_skew_split_join_on_two_columns(spark):
+    from ledgerlake.operators.joins import skew_safe_join
+
+    big = spark.createDataFrame([("t1" if i % 4 else "t2", 7 if i % 3 else i, i) for i in range(240)],
+                                "tenant string, k bigint, v bigint")
+    other = spark.createDataFrame([("t1", 7, "a"), ("t1", 7, "b"), ("t2", 7, "c"), ("t2", 3, "d")],
+                                  "tenant string, k bigint, w string")
+    plain = big.join(other, ["tenant", "k"])
+    for kwargs in ({"hot_key_rows": 30}, {"hot_key_rows": 30, "broadcast_rows": 0, "salts": 3}):
+        split = skew_safe_join(big, other, ["tenant", "k"], **kwargs)
+        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
