@@ -195,3 +195,18 @@ def test_partition_folder_names_match_spark(spark, tmp_path):
         .parquet(str(tmp_path / "t"))
     made = sorted(d for d in os.listdir(tmp_path / "t") if d.startswith("f="))
     assert made == sorted(partition_folder("f", v) for v in values)
+
+
+def test_source_types_map_to_spark_types():
+    from pyspark.sql import types as T
+
+    cases = {"bigint": T.LongType(), "int(11)": T.IntegerType(), "varchar(64)": T.StringType(),
+             "decimal(19,4)": T.DecimalType(19, 4), "decimal(65,30)": T.DecimalType(38, 30),
+             "bit(1)": T.BooleanType(), "bit(16)": T.BinaryType(), "datetime(6)": T.TimestampNTZType(),
+             "date": T.DateType(), "time": T.DayTimeIntervalType(), "longblob": T.BinaryType(),
+             "text": T.StringType(), "double": T.DoubleType()}
+    for source, want in cases.items():
+        field = bk.spark_field("c", source)
+        assert field.dataType == want, source
+        assert field.metadata["source_type"] == source
+    assert bk.spark_field("c", "bigint", not_null=True).nullable is False

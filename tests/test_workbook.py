@@ -109,3 +109,14 @@ def test_wide_columns_are_clamped_in_the_sheet(spark, scratch):
     sheet = zipfile.ZipFile(f).read("xl/worksheets/sheet1.xml").decode()
     widths = [int(w) for w in re.findall(r'width="(\d+)"', sheet)]
     assert widths == [wb.MAX_COLUMN_WIDTH, 3]
+
+
+def test_widths_and_round_trip_of_other_cell_types(spark, scratch):
+    rows = [(0, False, dt.date(2024, 2, 29), D("0.00")), (12345, True, None, D("-3.50"))]
+    schema = "n bigint, flag boolean, day date, amount decimal(10,2)"
+    assert _widths(spark, rows, schema) == {"n": 7, "flag": 6, "day": 12, "amount": 8}
+    df = spark.createDataFrame(rows, schema)
+    wb.write_workbooks(spark, df, f"{scratch}/types", order_by=["n"])
+    header, back = _read_all(f"{scratch}/types")
+    assert header == ["n", "flag", "day", "amount"]
+    assert back == [[D(0), False, dt.date(2024, 2, 29), D("0.00")], [D(12345), True, None, D("-3.50")]]
