@@ -204,3 +204,20 @@ def test_variant_statements_match_duckdb(spark, data_dir, scale):
     df = dj.dump_variant_statements_report(spark, source)
     assert df.columns == names
     assert bag_difference(spark_rows(df), expected) == ([], [])
+
+
+def test_refusals(spark, scratch):
+    from pyspark.sql import functions as F, types as T
+
+    from ledgerlake.functions.literals import sql_literal
+    from ledgerlake.operators.dump import dump_tables
+    from ledgerlake.operators.workbook import write_workbooks
+
+    with pytest.raises(TypeError):
+        sql_literal(F.col("a"), T.StructField("a", T.ArrayType(T.LongType())))
+    with pytest.raises(ValueError):
+        dump_tables(spark, [], f"{scratch}/none")
+    df = spark.createDataFrame([(1,)], "a bigint")
+    write_workbooks(spark, df, f"{scratch}/book")
+    with pytest.raises(FileExistsError):
+        write_workbooks(spark, df, f"{scratch}/book")
