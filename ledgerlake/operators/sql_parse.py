@@ -107,15 +107,21 @@ def convert_token(tok: Column, field: T.StructField) -> Column:
     elif isinstance(dtype, T.BinaryType):
         width = bit_width(field)
         hexed = F.substring(tok, 3, F.length(tok) - 3)
+        # Other dump tools write binary as 0x... and BIT values as b'0101...'.
+        zero_x = F.when(tok.rlike(r"^0[xX][0-9A-Fa-f]+$"), F.substring(tok, 3, F.length(tok)))
+        is_bits = tok.rlike(r"^[bB]'[01]*'$")
         if width is not None:
             nbytes = max(1, math.ceil(width / 8))
             text = _token_text(tok, unescape=False)
-            digits_hex = F.when(text.rlike(r"^\d+$"), F.conv(text, 10, 16))
+            digits_hex = (F.when(is_bits, F.conv(hexed, 2, 16))
+                          .when(zero_x.isNotNull(), zero_x)
+                          .when(text.rlike(r"^\d+$"), F.conv(text, 10, 16)))
             value = F.when(is_hex, F.try_to_binary(hexed, F.lit("hex"))).otherwise(
                 F.try_to_binary(F.lpad(digits_hex, 2 * nbytes, "0"), F.lit("hex")))
         else:
-            value = F.when(is_hex, F.try_to_binary(hexed, F.lit("hex"))).otherwise(
-                F.encode(_token_text(tok, unescape=True), "UTF-8"))
+            value = (F.when(is_hex, F.try_to_binary(hexed, F.lit("hex")))
+                     .when(zero_x.isNotNull(), F.try_to_binary(zero_x, F.lit("hex")))
+                     .otherwise(F.encode(_token_text(tok, unescape=True), "UTF-8")))
     elif isinstance(dtype, T.DayTimeIntervalType):
         # A signed H:MM:SS[.ffffff] duration; hours may exceed 24.
         text = _token_text(tok, unescape=False)

@@ -210,3 +210,24 @@ def test_source_types_map_to_spark_types():
         assert field.dataType == want, source
         assert field.metadata["source_type"] == source
     assert bk.spark_field("c", "bigint", not_null=True).nullable is False
+
+
+def test_binary_forms_from_other_tools(spark):
+    from pyspark.sql import types as T
+
+    from ledgerlake.operators.sql_parse import restore_statements, rows_of_table
+
+    schema = T.StructType([T.StructField("id", T.LongType()),
+                           T.StructField("flags", T.BinaryType(), metadata={"source_type": "bit(16)"}),
+                           T.StructField("blob", T.BinaryType())])
+    # Made-up statements writing the same bytes in four notations.
+    lines = ["INSERT INTO t VALUES (1, 258, X'0102');",
+             "INSERT INTO t VALUES (2, b'0000000100000010', 0x0102);",
+             "INSERT INTO t VALUES (3, 0x0102, 'ab');",
+             "INSERT INTO t VALUES (4, b'1', NULL);"]
+    df = spark.createDataFrame([(s,) for s in lines], "s string")
+    parsed = restore_statements(df, "s", {"t": schema})
+    rows = sorted(tuple(r)[1:] for r in rows_of_table(parsed, "t", schema, keep=[]).collect())
+    assert [(r[0], bytes(r[1]), None if r[2] is None else bytes(r[2])) for r in rows] == [
+        (1, b"\x01\x02", b"\x01\x02"), (2, b"\x01\x02", b"\x01\x02"), (3, b"\x01\x02", b"ab"),
+        (4, b"\x00\x01", None)]
