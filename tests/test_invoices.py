@@ -177,3 +177,15 @@ def test_skew_split_join_on_two_columns(spark):
     for kwargs in ({"hot_key_rows": 30}, {"hot_key_rows": 30, "broadcast_rows": 0, "salts": 3}):
         split = skew_safe_join(big, other, ["tenant", "k"], **kwargs)
         assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_skew_split_left_join_keeps_null_keys(spark):
+    from ledgerlake.operators.joins import skew_safe_join
+
+    big = spark.createDataFrame([(None if i % 10 == 0 else (1 if i % 2 else 2), i) for i in range(100)],
+                                "k bigint, v bigint")
+    other = spark.createDataFrame([(1, "a"), (None, "n")], "k bigint, w string")
+    plain = big.join(other, "k", "left")
+    split = skew_safe_join(big, other, "k", how="left", hot_key_rows=10)
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    assert split.where("k IS NULL").count() == 10
