@@ -32,7 +32,7 @@ from xml.sax.saxutils import escape
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from ledgerlake.session import ensure_checkpoint_dir
+from ledgerlake.session import ensure_checkpoint_dir, filesystem
 
 # Spreadsheet limits.
 MAX_SHEET_DATA_ROWS = 1_048_575   # 1,048,576 rows per sheet, one used by the header
@@ -299,14 +299,6 @@ class WorkbookCommitMessage(WriterCommitMessage):
     files: list  # (temporary path, final name, data rows)
 
 
-def _filesystem(path: str):
-    from pyarrow import fs as pafs
-
-    if "://" not in path:
-        return pafs.LocalFileSystem(), path
-    return pafs.FileSystem.from_uri(path)
-
-
 class WorkbookWriter(DataSourceWriter):
     def __init__(self, options: dict, schema: T.StructType):
         self.path = options["path"].rstrip("/")
@@ -323,7 +315,7 @@ class WorkbookWriter(DataSourceWriter):
 
         ctx = TaskContext.get()
         partition, attempt = ctx.partitionId(), ctx.attemptNumber()
-        fs, base = _filesystem(self._temporary())
+        fs, base = filesystem(self._temporary())
         fs.create_dir(base, recursive=True)
         files, book, stream, seq = [], None, None, 0
         for row in iterator:
@@ -345,7 +337,7 @@ class WorkbookWriter(DataSourceWriter):
         return WorkbookCommitMessage(files=files)
 
     def commit(self, messages: list) -> None:
-        fs, base = _filesystem(self.path)
+        fs, base = filesystem(self.path)
         moved = 0
         for message in messages:
             for tmp, final, _rows in (message.files if message else []):
@@ -354,12 +346,12 @@ class WorkbookWriter(DataSourceWriter):
         if moved == 0:
             with fs.open_output_stream(f"{base}/part-00000-0000.xlsx") as stream:
                 WorkbookFile(stream, self.header, self.widths).close()
-        fs.delete_dir(_filesystem(self._temporary())[1])
+        fs.delete_dir(filesystem(self._temporary())[1])
         with fs.open_output_stream(f"{base}/_SUCCESS"):
             pass
 
     def abort(self, messages: list) -> None:
-        fs, temp = _filesystem(self._temporary())
+        fs, temp = filesystem(self._temporary())
         if fs.get_file_info(temp).type.name != "NotFound":
             fs.delete_dir(temp)
 
@@ -390,7 +382,7 @@ def write_workbooks(spark: SparkSession, df: DataFrame, path: str, order_by: Seq
     default to :func:`column_widths` (one extra aggregate over ``df``).
     """
     _check_writable(df.schema)
-    fs, local = _filesystem(path)
+    fs, local = filesystem(path)
     if fs.get_file_info(local).type.name != "NotFound":
         raise FileExistsError(path)
     if widths is None:

@@ -68,3 +68,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared folder for one job run."""
     return f"{shared_dir(spark)}/ledgerlake/{purpose}/{uuid.uuid4().hex}"
+
+
+def filesystem(path: str):
+    """A pyarrow file system and the path within it, for local, HDFS or S3 paths."""
+    from pyarrow import fs as pafs
+
+    if "://" not in path:
+        return pafs.LocalFileSystem(), path
+    return pafs.FileSystem.from_uri(path)

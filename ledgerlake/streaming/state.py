@@ -24,19 +24,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
+from ledgerlake.session import filesystem
+
 
 DEFAULT_BUCKETS = 64
 _BUCKET_COPY = "_bucket"
 
 
-def _filesystem(path: str):
-    from pyarrow import fs as pafs
-
-    if "://" not in path:
-        return pafs.LocalFileSystem(), path
-    return pafs.FileSystem.from_uri(path)
-
-
 def bucket_of(columns: Sequence[str | Column], buckets: int) -> Column:
     """The bucket of a key: a stable hash modulo the bucket count."""
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
@@ -84,12 +78,12 @@ class BucketedTable:
         return f"{self.path}/_manifests"
 
     def committed_epochs(self) -> list[int]:
-        fs, base = _filesystem(self._manifest_dir())
+        fs, base = filesystem(self._manifest_dir())
         return sorted(_committed(fs, base, None, False))
 
     def _folders(self, before_epoch: int | None = None) -> dict[int, str]:
         """bucket -> folder of its current version, as committed before ``before_epoch``."""
-        fs, base = _filesystem(self._manifest_dir())
+        fs, base = filesystem(self._manifest_dir())
         committed = _committed(fs, base, before_epoch, True)
         if not committed:
             return {}
@@ -130,7 +124,7 @@ class BucketedTable:
             # even; one write task per bucket gives one file per bucket.
             out.repartition("bucket").write.mode("errorifexists").partitionBy("bucket") \
                 .parquet(f"{self.path}/data/{relative}")
-            fs, base = _filesystem(f"{self.path}/data/{relative}")
+            fs, base = filesystem(f"{self.path}/data/{relative}")
             for b in touched:
                 # A bucket left empty by the batch still gets an (empty) version.
                 folder = f"{base}/bucket={b}"
@@ -138,7 +132,7 @@ class BucketedTable:
                     fs.create_dir(folder, recursive=True)
         current = dict(previous)
         current.update({b: f"{relative}/bucket={b}" for b in touched})
-        fs, base = _filesystem(self._manifest_dir())
+        fs, base = filesystem(self._manifest_dir())
         fs.create_dir(base, recursive=True)
         payload = json.dumps({"epoch": epoch, "attempt": attempt, "schema": json.loads(self.schema.json()),
                               "buckets": {str(b): folder for b, folder in sorted(current.items())}})
@@ -181,7 +175,7 @@ class EpochLog:
 
     def _compaction(self, upto: int) -> tuple[int, str] | None:
         """The latest committed compaction covering epochs up to ``upto`` or fewer."""
-        fs, base = _filesystem(f"{self.path}/_compactions")
+        fs, base = filesystem(f"{self.path}/_compactions")
         found = _committed(fs, base, upto, False)
         if not found:
             return None
@@ -200,7 +194,7 @@ class EpochLog:
         # One task per bucket: a micro-batch is bounded by its trigger, so even
         # a bucket holding a hot key's rows stays a bounded write.
         out.repartition("bucket").write.mode("append").partitionBy("bucket", "epoch", "attempt").parquet(gen)
-        fs, base = _filesystem(f"{gen}/_commits")
+        fs, base = filesystem(f"{gen}/_commits")
         fs.create_dir(base, recursive=True)
         with fs.open_output_stream(f"{base}/{epoch:012d}-{attempt}.json") as f:
             f.write(json.dumps({"epoch": epoch, "attempt": attempt}).encode("utf-8"))
@@ -217,7 +211,7 @@ class EpochLog:
             if paths:
                 parts.append(self.spark.read.schema(out_schema).option("basePath", root).parquet(*paths))
         gen = f"{self.path}/gen={self._generation(compaction)}"
-        fs, gen_base = _filesystem(gen)
+        fs, gen_base = filesystem(gen)
         after = compaction[0] if compaction is not None else -1
         attempts = sorted(a for e, a in _committed(fs, f"{gen_base}/_commits", upto_epoch, False).items()
                           if e > after)
@@ -235,7 +229,7 @@ class EpochLog:
         return result
 
     def _bucket_paths(self, root: str, buckets: Sequence[int] | None) -> list[str]:
-        fs, base = _filesystem(root)
+        fs, base = filesystem(root)
         if fs.get_file_info(base).type.name == "NotFound":
             return []
         if buckets is None:
@@ -250,7 +244,7 @@ class EpochLog:
         attempt = _attempt_id()
         rows.repartition("bucket").write.mode("errorifexists").partitionBy("bucket") \
             .parquet(f"{self.path}/compacted/c={upto_epoch}-{attempt}")
-        fs, base = _filesystem(f"{self.path}/_compactions")
+        fs, base = filesystem(f"{self.path}/_compactions")
         fs.create_dir(base, recursive=True)
         with fs.open_output_stream(f"{base}/{upto_epoch:012d}-{attempt}.json") as f:
             f.write(json.dumps({"epoch": upto_epoch, "attempt": attempt}).encode("utf-8"))

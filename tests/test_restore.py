@@ -231,3 +231,30 @@ def test_binary_forms_from_other_tools(spark):
     assert [(r[0], bytes(r[1]), None if r[2] is None else bytes(r[2])) for r in rows] == [
         (1, b"\x01\x02", b"\x01\x02"), (2, b"\x01\x02", b"\x01\x02"), (3, b"\x01\x02", b"ab"),
         (4, b"\x00\x01", None)]
+
+
+def test_namespaces_patch_only_clean_tenants(spark, tmp_path):
+    import datetime as dt
+
+    # Made-up backup scripts and edits for two tenants: brn_a loads cleanly, brn_b has a broken line.
+    def script(tenant, extra):
+        return [f"-- backup of {tenant}", "SET foreign_key_checks = 0;",
+                f"INSERT INTO tbl_user (id, login, email, display_name, role, is_active, created_at) VALUES "
+                f"(1, 'u1', 'old@{tenant}.test', 'U One', 'clerk', 1, '2024-01-01 00:00:00');",
+                *extra, "SET foreign_key_checks = 1;"]
+    files = {"brn_a_full_20240101_000000_00001.sql": script("brn_a", []),
+             "brn_b_full_20240101_000000_00002.sql": script("brn_b", ["INSERT INTO tbl_user (id) VALUES ("])}
+    lines = [(f, n + 1, line) for f, ls in files.items() for n, line in enumerate(ls)]
+    spark.createDataFrame(lines, "file_name string, line_no bigint, line string") \
+        .write.parquet(str(tmp_path / "backup_lines.parquet"))
+    t = dt.datetime(2024, 2, 1)
+    edits = [(1, "brn_a", 1, "Email", "new@brn_a.test", t), (2, "brn_b", 1, "email", "new@brn_b.test", t)]
+    spark.createDataFrame(edits, "edit_id bigint, tenant string, user_id bigint, field string, "
+                                 "new_value string, edited_at timestamp_ntz") \
+        .write.parquet(str(tmp_path / "user_edits.parquet"))
+    status = {r["tenant"]: r for r in rj.restore_tenant_namespaces_job(spark, str(tmp_path)).collect()}
+    assert (status["brn_a"]["rejected_lines"], status["brn_a"]["patched"]) == (0, True)
+    # The unterminated INSERT runs to the next line ending with ';' (the closing SET), so both go.
+    assert (status["brn_b"]["rejected_lines"], status["brn_b"]["patched"]) == (2, False)
+    assert spark.table("tenant_brn_a.tbl_user").collect()[0]["email"] == "new@brn_a.test"
+    assert spark.table("tenant_brn_b.tbl_user").collect()[0]["email"] == "old@brn_b.test"
