@@ -176,6 +176,7 @@ _STYLES = (
 _EPOCH = dt.datetime(1899, 12, 30)
 _MICROS_PER_DAY = decimal.Decimal(86_400_000_000)
 _SERIAL_STEP = decimal.Decimal("1e-15")
+_LITERAL_ESCAPE = re.compile(r"_(x[0-9A-Fa-f]{4}_)")
 _ILLEGAL_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
 
 
@@ -192,7 +193,10 @@ def column_letter(index: int) -> str:
 def _text_cell(ref: str, text: str) -> str:
     if len(text) > MAX_CELL_CHARS:
         raise ValueError(f"cell {ref} holds {len(text)} characters; a cell holds at most {MAX_CELL_CHARS}")
-    safe = _ILLEGAL_XML.sub(lambda m: f"_x{ord(m.group(0)):04X}_", text)
+    # Text that already looks like an escape keeps its underscore as _x005F_;
+    # characters XML cannot hold are written as _xHHHH_.
+    safe = _LITERAL_ESCAPE.sub(r"_x005F_\1", text)
+    safe = _ILLEGAL_XML.sub(lambda m: f"_x{ord(m.group(0)):04X}_", safe)
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(safe)}</t></is></c>'
 
 

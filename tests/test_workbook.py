@@ -120,3 +120,12 @@ def test_widths_and_round_trip_of_other_cell_types(spark, scratch):
     header, back = _read_all(f"{scratch}/types")
     assert header == ["n", "flag", "day", "amount"]
     assert back == [[D(0), False, dt.date(2024, 2, 29), D("0.00")], [D(12345), True, None, D("-3.50")]]
+
+
+def test_text_that_looks_like_an_escape_round_trips(spark, scratch):
+    # Made-up cell texts: a control character and text resembling the sheet's own escapes.
+    texts = ["a\x01b", "_x0041_", "plain", "_x005F_"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i bigint, t string")
+    wb.write_workbooks(spark, df, f"{scratch}/esc", order_by=["i"])
+    _, rows = _read_all(f"{scratch}/esc")
+    assert [r[1] for r in rows] == texts
