@@ -189,3 +189,16 @@ def test_skew_split_left_join_keeps_null_keys(spark):
     split = skew_safe_join(big, other, "k", how="left", hot_key_rows=10)
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
     assert split.where("k IS NULL").count() == 10
+
+
+def test_flagship_pushes_its_period_into_the_invoice_scan(spark, data_dir):
+    previous = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # show whole filter lists
+    try:
+        plan = _plan(ij.invoice_tax_summary_report(spark, f"{data_dir}/sf0.01"))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", previous)
+    assert "GreaterThanOrEqual(created_date,2023-01-01T00:00)" in plan
+    assert "LessThan(created_date,2023-02-01T00:00)" in plan
+    # The latest-time aggregate reads only the two columns it needs.
+    assert "ReadSchema: struct<id:bigint,updated_at:timestamp_ntz>" in plan
