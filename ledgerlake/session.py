@@ -70,10 +70,27 @@ def new_work_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/ledgerlake/{purpose}/{uuid.uuid4().hex}"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full address, resolved as Spark resolves it.
+
+    A path without a scheme belongs to the cluster's default file system, which
+    need not be the local disk. Resolve paths on the driver, before tasks use them.
+    """
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.makeQualified(hadoop_path).toString()
+
+
 def filesystem(path: str):
-    """A pyarrow file system and the path within it, for local, HDFS or S3 paths."""
+    """A pyarrow file system and the path within it, for the full address of a file or folder.
+
+    Use :func:`qualified` first. ``s3a`` and ``s3n`` addresses are read as ``s3``.
+    """
     from pyarrow import fs as pafs
 
-    if "://" not in path:
+    scheme, _, rest = path.partition(":")
+    if not rest or "/" in scheme:
         return pafs.LocalFileSystem(), path
-    return pafs.FileSystem.from_uri(path)
+    if scheme == "file":
+        return pafs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return pafs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else path)
