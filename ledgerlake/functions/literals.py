@@ -118,7 +118,7 @@ def _unescape_piece(piece: Column) -> Column:
     for raw, repl in STRING_UNESCAPES:
         out = F.replace(out, F.lit(raw), F.lit(repl))
     # Any other backslash escape stands for the character itself.
-    return F.regexp_replace(out, r"\\(.)", "$1")
+    return F.regexp_replace(out, r"(?s)\\(.)", "$1")
 
 
 def unescape_sql_string(body: Column | str) -> Column:

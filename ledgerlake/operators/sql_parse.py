@@ -28,12 +28,12 @@ from ledgerlake.functions.literals import bit_width, unescape_sql_string
 # hex or bit literal, or a bare token such as NULL or a number. Possessive
 # quantifiers keep Java's regex engine from recursing per character, so
 # values tens of thousands of characters long are matched safely.
-VALUE_RE = r"'(?:[^'\\]++|''|\\.)*+'|[xXbB]'[0-9A-Fa-f]*+'|[^\s,()']++"
+VALUE_RE = r"'(?:[^'\\]++|''|\\[\s\S])*+'|[xXbB]'[0-9A-Fa-f]*+'|[^\s,()']++"
 TUPLE_RE = rf"\(\s*(?:{VALUE_RE})(?:\s*,\s*(?:{VALUE_RE}))*+\s*\)"
 TUPLE_BODY_RE = rf"\((\s*(?:{VALUE_RE})(?:\s*,\s*(?:{VALUE_RE}))*+\s*)\)"
 VALUES_BODY_RE = rf"^\s*{TUPLE_RE}(?:\s*,\s*{TUPLE_RE})*+\s*$"
 IDENT_RE = r"`(?:[^`]|``)++`|[A-Za-z_][A-Za-z0-9_$]*"
-INSERT_RE = (rf"(?i)^\s*insert\s+into\s+({IDENT_RE})\s*(?:\(([^)]*)\)\s*)?"
+INSERT_RE = (rf"(?is)^\s*insert\s+into\s+({IDENT_RE})\s*(?:\(([^)]*)\)\s*)?"
              rf"values\s*(.*?)\s*;\s*$")
 INSERT_START_RE = r"(?i)^\s*insert\s+into\b"
 

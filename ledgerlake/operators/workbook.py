@@ -57,10 +57,8 @@ def rendered_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.BooleanType):
         return F.when(c, F.lit("True"))
     if isinstance(dtype, (T.DecimalType, T.DoubleType, T.FloatType)):
-        text = c.cast(T.DecimalType(38, 10)).cast("string") if not isinstance(dtype, T.DecimalType) \
-            else c.cast("string")
-        if isinstance(dtype, T.DecimalType) and dtype.scale == 0:
-            text = F.concat(text, F.lit(".0"))
+        # The double's own shortest text may have an exponent; a decimal writes it out.
+        text = c.cast("double").cast("string").cast(T.DecimalType(38, 10)).cast("string")
         stripped = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", ".0")
         return F.when(c != 0, stripped)
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
@@ -176,7 +174,7 @@ _STYLES = (
 _EPOCH = dt.datetime(1899, 12, 30)
 _MICROS_PER_DAY = decimal.Decimal(86_400_000_000)
 _SERIAL_STEP = decimal.Decimal("1e-15")
-_LITERAL_ESCAPE = re.compile(r"_(x[0-9A-Fa-f]{4}_)")
+_LITERAL_ESCAPE = re.compile(r"_(?=x[0-9A-Fa-f]{4}_)")
 _ILLEGAL_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
 
 
@@ -195,7 +193,7 @@ def _text_cell(ref: str, text: str) -> str:
         raise ValueError(f"cell {ref} holds {len(text)} characters; a cell holds at most {MAX_CELL_CHARS}")
     # Text that already looks like an escape keeps its underscore as _x005F_;
     # characters XML cannot hold are written as _xHHHH_.
-    safe = _LITERAL_ESCAPE.sub(r"_x005F_\1", text)
+    safe = _LITERAL_ESCAPE.sub("_x005F_", text)
     safe = _ILLEGAL_XML.sub(lambda m: f"_x{ord(m.group(0)):04X}_", safe)
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(safe)}</t></is></c>'
 

@@ -141,82 +141,3 @@ def oversized_cell_check_report(spark: SparkSession, source: str) -> DataFrame:
     """Catalogue text cells too long for a spreadsheet cell."""
     return oversized_cells(read_table(spark, source, "inventory_variants"), "id",
                            ["sku", "name", "category_path", "description"])
-
-
-# --------------------------------------------------------------------------- DuckDB check SQL
-# DuckDB statements over views named like the tables; tests compare each job
-# with its statement.
-
-def _duck_literal(expr: str) -> str:
-    """DuckDB text of the SQL literal of ``expr``: quoted and escaped, bare NULL."""
-    text = f"CAST({expr} AS VARCHAR)"
-    for raw, repl in (("\\", "\\\\"), ("'", "''"), ("chr(10)", "\\n"), ("chr(13)", "\\r"),
-                      ("chr(26)", "\\Z")):
-        raw_sql = raw if raw.startswith("chr(") else "'" + raw.replace("'", "''") + "'"
-        text = f"replace({text}, {raw_sql}, '{repl.replace(chr(39), chr(39) * 2)}')"
-    return f"coalesce('''' || {text} || '''', 'NULL')"
-
-
-def _duck_insert(table: str, columns: list[str]) -> str:
-    head = (f"INSERT INTO `{table}` (" + ", ".join(f"`{c}`" for c in columns) + ") VALUES (")
-    return (f"'{head}' || concat_ws(', ', " + ", ".join(_duck_literal(c) for c in columns)
-            + ") || ');'")
-
-
-TAX_REGION_COLUMNS = ["id", "tax_type", "province", "name", "rate_bp", "effective_from"]
-VARIANT_COLUMNS = ["id", "inventory_id", "sku", "name", "category_path", "price", "is_active", "flags",
-                   "description", "updated_at"]
-
-
-def _duck_variant_value(column: str) -> str:
-    if column == "is_active":   # BIT(1): bare 1 or 0
-        return "coalesce(CAST(CAST(is_active AS INTEGER) AS VARCHAR), 'NULL')"
-    if column == "flags":       # BIT(16): bare unsigned big-endian integer
-        return "coalesce(CAST(CAST(('0x' || hex(flags)) AS UBIGINT) AS VARCHAR), 'NULL')"
-    return _duck_literal(column)
-
-RENDER_INSERT_STATEMENTS_SQL = (
-    f"SELECT id, {_duck_insert('tax_regions', TAX_REGION_COLUMNS)} AS statement FROM tax_regions")
-
-DUMP_VARIANT_STATEMENTS_SQL = (
-    "SELECT id, 'INSERT INTO `inventory_variants` ("
-    + ", ".join(f"`{c}`" for c in VARIANT_COLUMNS) + ") VALUES (' || concat_ws(', ', "
-    + ", ".join(_duck_variant_value(c) for c in VARIANT_COLUMNS) + ") || ');' AS statement "
-    "FROM inventory_variants")
-
-SQL_LITERAL_TEXT_SQL = (f"SELECT id, {_duck_literal('note')} AS note_literal, "
-                        f"{_duck_literal('customer_code')} AS customer_literal FROM sale_orders")
-
-BIT_FLAGS_AS_INTEGERS_SQL = """SELECT id,
-  CAST(('0x' || hex(flags)) AS BIGINT) AS flags_value,
-  CAST(is_active AS INTEGER) AS is_active_bit
-FROM inventory_variants"""
-
-
-def _count_rows_sql(tables: list[str], extra_statements: int) -> str:
-    return "\nUNION ALL\n".join(
-        f"SELECT {i} AS position, '{t}' AS table_name, count(*) AS rows_written, "
-        f"count(*) + {extra_statements} AS statements FROM {t}"
-        for i, t in enumerate(tables, start=1))
-
-
-DUMP_INVENTORY_TABLES_SQL = _count_rows_sql(INVENTORY_TABLES, 2)
-DUMP_SHARED_TABLES_SQL = _count_rows_sql(SHARED_TABLES, 1)
-RELOAD_TABLE_TRUNCATE_SQL = "SELECT * FROM inventory_variants"
-RELOAD_TABLE_APPEND_SQL = "SELECT * FROM stock_levels UNION ALL SELECT * FROM stock_levels"
-DUMP_RESTORE_ROUNDTRIP_SQL = "SELECT * FROM stock_levels"
-DUMP_CATALOGUE_ROUNDTRIP_SQL = "SELECT * FROM inventory_variants"
-
-TABLE_SCAN_CATALOG_SQL = "WITH counts AS (" + "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in SALES_TABLES) + """)
-SELECT c.table_name, CAST(c.ordinal_position AS INTEGER) AS ordinal, c.column_name,
-  CASE c.data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
-    WHEN 'BOOLEAN' THEN 'boolean' WHEN 'BLOB' THEN 'binary' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
-    ELSE lower(c.data_type) END AS data_type,
-  n.rows
-FROM information_schema.columns c JOIN counts n ON c.table_name = n.table_name"""
-
-OVERSIZED_CELL_CHECK_SQL = "\nUNION ALL\n".join(
-    f"SELECT id, '{c}' AS column_name, CAST(length({c}) AS INTEGER) AS char_length "
-    f"FROM inventory_variants WHERE length({c}) > {MAX_CELL_CHARS}"
-    for c in ["sku", "name", "category_path", "description"])

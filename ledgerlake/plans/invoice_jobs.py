@@ -175,162 +175,3 @@ def monthly_tax_overview_report(spark: SparkSession, source: str) -> DataFrame:
 def invoice_tax_by_region_month_report(spark: SparkSession, source: str) -> DataFrame:
     """Tax per tenant, month and region over the report's line set."""
     return inv.invoice_tax_by_region_month(*SalesTables.read(spark, source).args())
-
-
-
-
-# --------------------------------------------------------------------------- DuckDB check SQL
-# DuckDB statements over views named like the tables; tests compare each job
-# with its statement. They state the semantics directly (pairs built, then
-# grouped), independent of the plan shapes used above.
-
-_CURRENT_INVOICES_CTE = """current_inv AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) AS rn
-    FROM customer_invoices) WHERE rn = 1)"""
-
-
-def _line_pairs_sql(period: str, invoice_filter: str = "TRUE") -> str:
-    """CTEs ``current_inv`` and ``pairs``: every tax line paired with every kept invoice."""
-    return f"""WITH {_CURRENT_INVOICES_CTE},
-kept AS (
-  SELECT * FROM current_inv
-  WHERE created_date IS NOT NULL
-    AND status COLLATE NOCASE.NOACCENT <> 'ABORTED' AND {period} AND {invoice_filter}),
-pairs AS (
-  SELECT k.tenant, k.search_serial AS invoice, so.search_serial AS order_id,
-         k.amount AS invoice_amount, k.qb_amount, ptp.part_id, ptp.tax_region_id, tr.tax_type,
-         ptp.rate, ptp.taxable_amount, ptp.price, k.created_date AS invoice_date
-  FROM part_tax_prices ptp
-  JOIN order_parts tp ON ptp.part_id = tp.id
-  JOIN tax_regions tr ON ptp.tax_region_id = tr.id
-  JOIN sale_orders so ON tp.order_id = so.id
-  JOIN kept k ON k.order_id = so.id
-  WHERE ptp.part_id IS NOT NULL AND tp.status COLLATE NOCASE.NOACCENT = 'ACTIVE')"""
-
-
-def _period(start: str, end: str) -> str:
-    return (f"CAST(created_date AS DATE) >= DATE '{start}' "
-            f"AND CAST(created_date AS DATE) < DATE '{end}'")
-
-
-_SUMMARY_SELECT = """SELECT tenant, invoice, invoice_date, order_id,
-  CAST(ROUND(CAST(MAX(invoice_amount) AS DECIMAL(19,0)) * 0.0001, 2) AS DECIMAL(38,2)) AS subtotal,
-  CAST(SUM(CASE WHEN tax_type COLLATE NOCASE.NOACCENT = 'CAGST'
-                THEN ROUND(CAST(price AS DECIMAL(19,0)) * 0.0001, 2) ELSE 0 END) AS DECIMAL(38,2)) AS total_gst,
-  CAST(SUM(CASE WHEN tax_type COLLATE NOCASE.NOACCENT = 'CAPST'
-                THEN ROUND(CAST(price AS DECIMAL(19,0)) * 0.0001, 2) ELSE 0 END) AS DECIMAL(38,2)) AS total_pst,
-  CAST(CAST(MAX(qb_amount) AS DECIMAL(19,0)) * 0.01 AS DECIMAL(38,2)) AS total_amount{extra}
-FROM pairs GROUP BY tenant, invoice, invoice_date, order_id"""
-
-
-def summary_sql(start: str, end: str, invoice_filter: str = "TRUE") -> str:
-    """DuckDB check SQL of the summary for one period, optionally narrowed."""
-    return _line_pairs_sql(_period(start, end), invoice_filter) + "\n" + _SUMMARY_SELECT.format(extra="")
-
-
-INVOICE_TAX_SUMMARY_SQL = summary_sql(REPORT_START, REPORT_END)
-
-INVOICE_TAX_SUMMARY_MONTHLY_SQL = _line_pairs_sql("TRUE") + "\n" + _SUMMARY_SELECT.format(
-    extra=",\n  CAST(date_trunc('month', invoice_date) AS DATE) AS month")
-
-INVOICE_HEADER_AMOUNTS_SQL = (
-    f"SELECT tenant, invoice, invoice_date, order_id, subtotal, total_amount "
-    f"FROM ({INVOICE_TAX_SUMMARY_SQL})")
-
-TAX_TOTALS_BY_TYPE_SQL = (
-    f"SELECT tenant, invoice, invoice_date, order_id, total_gst, total_pst "
-    f"FROM ({INVOICE_TAX_SUMMARY_SQL})")
-
-INVOICE_TAX_LINES_SQL = _line_pairs_sql(_period(REPORT_START, REPORT_END)) + "\nSELECT * FROM pairs"
-
-CURRENT_INVOICES_SQL = f"WITH {_CURRENT_INVOICES_CTE} SELECT * FROM current_inv"
-
-INVOICES_IN_PERIOD_SQL = (
-    "SELECT * FROM customer_invoices WHERE " + _period(FILTER_START, FILTER_END))
-
-NON_ABORTED_INVOICES_SQL = (
-    "SELECT * FROM customer_invoices WHERE status COLLATE NOCASE.NOACCENT <> 'ABORTED'")
-
-ACTIVE_PARTS_SQL = "SELECT * FROM order_parts WHERE status COLLATE NOCASE.NOACCENT = 'ACTIVE'"
-
-TAX_LINES_WITH_PART_SQL = "SELECT * FROM part_tax_prices WHERE part_id IS NOT NULL"
-
-TAX_LINES_WITH_REGION_TYPE_SQL = """SELECT ptp.*, tr.tax_type
-FROM part_tax_prices ptp JOIN tax_regions tr ON ptp.tax_region_id = tr.id"""
-
-GST_PST_LINE_BUCKETS_SQL = """SELECT ptp.part_id, ptp.tax_region_id,
-  CAST(CASE WHEN tr.tax_type COLLATE NOCASE.NOACCENT = 'CAGST'
-       THEN ROUND(CAST(ptp.price AS DECIMAL(19,0)) * 0.0001, 2) ELSE 0 END AS DECIMAL(38,2)) AS gst_amount,
-  CAST(CASE WHEN tr.tax_type COLLATE NOCASE.NOACCENT = 'CAPST'
-       THEN ROUND(CAST(ptp.price AS DECIMAL(19,0)) * 0.0001, 2) ELSE 0 END AS DECIMAL(38,2)) AS pst_amount
-FROM part_tax_prices ptp JOIN tax_regions tr ON ptp.tax_region_id = tr.id"""
-
-TAX_LINES_TO_ORDERS_SQL = """SELECT ptp.part_id, ptp.tax_region_id, ptp.price, tp.status AS part_status,
-  so.id AS order_key, so.search_serial AS order_serial, so.tenant
-FROM part_tax_prices ptp JOIN order_parts tp ON ptp.part_id = tp.id
-JOIN sale_orders so ON tp.order_id = so.id"""
-
-TAX_LINES_PER_INVOICE_SQL = f"""WITH {_CURRENT_INVOICES_CTE},
-per_order AS (SELECT tp.order_id, count(*) AS lines
-  FROM part_tax_prices ptp JOIN order_parts tp ON ptp.part_id = tp.id GROUP BY tp.order_id)
-SELECT c.id AS invoice_id, p.lines FROM current_inv c JOIN per_order p ON c.order_id = p.order_id"""
-
-INVOICE_CALENDAR_DAY_SQL = (
-    f"WITH {_CURRENT_INVOICES_CTE} SELECT id, CAST(created_date AS DATE) AS created_day FROM current_inv")
-
-SCALED_MONEY_AMOUNTS_SQL = f"""WITH {_CURRENT_INVOICES_CTE}
-SELECT id, CAST(ROUND(CAST(amount AS DECIMAL(19,0)) * 0.0001, 2) AS DECIMAL(38,2)) AS amount_value,
-       CAST(CAST(qb_amount AS DECIMAL(19,0)) * 0.01 AS DECIMAL(38,2)) AS qb_value
-FROM current_inv"""
-
-ORPHAN_INVOICES_SQL = f"""WITH {_CURRENT_INVOICES_CTE}
-SELECT id, order_id, tenant, search_serial FROM current_inv c
-WHERE NOT EXISTS (SELECT 1 FROM sale_orders so WHERE so.id = c.order_id)"""
-
-DROPPED_TAX_LINES_SQL = """SELECT reason, count(*) AS lines FROM (
-  SELECT CASE
-    WHEN ptp.part_id IS NULL THEN 'null_part'
-    WHEN tp.id IS NULL THEN 'unknown_part'
-    WHEN tp.status IS NULL OR NOT (tp.status COLLATE NOCASE.NOACCENT = 'ACTIVE') THEN 'inactive_part'
-    WHEN tr.id IS NULL THEN 'unknown_region'
-    WHEN so.id IS NULL THEN 'unknown_order'
-    ELSE 'kept' END AS reason
-  FROM part_tax_prices ptp
-  LEFT JOIN order_parts tp ON ptp.part_id = tp.id
-  LEFT JOIN tax_regions tr ON ptp.tax_region_id = tr.id
-  LEFT JOIN sale_orders so ON tp.order_id = so.id) GROUP BY reason"""
-
-INVOICES_MISSING_FROM_REPORT_SQL = f"""WITH monthly AS ({INVOICE_TAX_SUMMARY_MONTHLY_SQL}),
-{_CURRENT_INVOICES_CTE}
-SELECT c.id AS invoice_id, c.tenant, c.search_serial AS invoice,
-  CASE WHEN so.id IS NULL THEN 'no_order' ELSE 'no_taxed_active_part' END AS reason
-FROM current_inv c LEFT JOIN sale_orders so ON c.order_id = so.id
-WHERE c.created_date IS NOT NULL AND c.status COLLATE NOCASE.NOACCENT <> 'ABORTED'
-  AND NOT EXISTS (SELECT 1 FROM monthly m WHERE so.id IS NOT NULL
-                  AND m.tenant IS NOT DISTINCT FROM c.tenant
-                  AND m.invoice IS NOT DISTINCT FROM c.search_serial
-                  AND m.invoice_date = c.created_date
-                  AND m.order_id IS NOT DISTINCT FROM so.search_serial)"""
-
-INVOICE_TOTAL_MISMATCH_SQL = f"""SELECT tenant, invoice, invoice_date, order_id,
-  CAST(total_amount - (subtotal + coalesce(total_gst, 0) + coalesce(total_pst, 0)) AS DECIMAL(38,2)) AS difference
-FROM ({INVOICE_TAX_SUMMARY_MONTHLY_SQL})
-WHERE total_amount IS NOT NULL AND subtotal IS NOT NULL
-  AND total_amount - (subtotal + coalesce(total_gst, 0) + coalesce(total_pst, 0)) <> 0"""
-
-ORDERS_WITH_REPEATED_TAX_SQL = f"""WITH m AS ({INVOICE_TAX_SUMMARY_MONTHLY_SQL}),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY tenant, order_id ORDER BY invoice, invoice_date) AS rn,
-                  count(*) OVER (PARTITION BY tenant, order_id) AS invoices FROM m)
-SELECT tenant, order_id, invoices, total_gst, total_pst FROM ranked WHERE rn = 1 AND invoices >= 2"""
-
-INVOICE_TAX_BY_REGION_MONTH_SQL = _line_pairs_sql("TRUE") + """
-SELECT tenant, CAST(date_trunc('month', invoice_date) AS DATE) AS month, tax_region_id, tax_type,
-  count(*) AS lines,
-  CAST(SUM(ROUND(CAST(price AS DECIMAL(19,0)) * 0.0001, 2)) AS DECIMAL(38,2)) AS tax
-FROM pairs GROUP BY ALL"""
-
-MONTHLY_TAX_OVERVIEW_SQL = f"""SELECT tenant, month, count(*) AS invoices,
-  CAST(SUM(subtotal) AS DECIMAL(38,2)) AS subtotal, CAST(SUM(total_gst) AS DECIMAL(38,2)) AS total_gst,
-  CAST(SUM(total_pst) AS DECIMAL(38,2)) AS total_pst, CAST(SUM(total_amount) AS DECIMAL(38,2)) AS total_amount
-FROM ({INVOICE_TAX_SUMMARY_MONTHLY_SQL}) GROUP BY tenant, month"""

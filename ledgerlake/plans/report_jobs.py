@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.functions.literals import spark_sql_string, sql_identifier
 from ledgerlake.operators import invoices as inv
 from ledgerlake.operators import workbook as wb
-from ledgerlake.plans.catalog import warehouse_location
-from ledgerlake.plans.invoice_jobs import summary_sql
+from ledgerlake.plans.catalog import namespace_name, warehouse_location
 from ledgerlake.plans.sales import INVOICES, ORDERS, PARTS, REGIONS, TAX_PRICES, SalesTables
 from ledgerlake.plans.templates import load_template, run_report
 from ledgerlake.session import new_work_path
@@ -32,7 +31,7 @@ SUMMARY_COLUMNS = ["tenant", *inv.SUMMARY_COLUMNS]
 
 
 def sales_database(spark: SparkSession, source: str) -> str:
-    """A namespace whose five sales tables read the Parquet files in ``source``."""
+    """A namespace whose five sales tables read the Parquet files that are in ``source`` now."""
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     namespace = f"ll_sales_{digest}"
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} "
@@ -40,6 +39,7 @@ def sales_database(spark: SparkSession, source: str) -> str:
     for table in SALES_TABLES:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{table} USING parquet "
                   f"LOCATION {spark_sql_string(source.rstrip('/') + '/' + table + '.parquet')}")
+        spark.catalog.refreshTable(f"{namespace}.{table}")  # else files that came later stay unseen
     return namespace
 
 
@@ -52,7 +52,7 @@ def tenant_database(spark: SparkSession, source: str, tenant: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_\-]+", tenant):
         raise ValueError(f"not a tenant name: {tenant!r}")
     sales = sales_database(spark, source)
-    namespace = f"{sales}_{tenant.lower().replace('-', '_')}"
+    namespace = namespace_name(f"{sales}_", tenant)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} "
               f"LOCATION {spark_sql_string(warehouse_location(spark, namespace))}")
     views = {
@@ -124,45 +124,3 @@ def invoice_tax_workbook_report_job(spark: SparkSession, source: str, values: li
     finally:
         kept.unpersist()
     return invoice_report(spark, source, values or PERIOD)
-
-
-# --------------------------------------------------------------------------- DuckDB check SQL
-
-REPORT_WITH_BOUND_VALUES_SQL = summary_sql(BOUND_VALUES[0], BOUND_VALUES[1])
-REPORT_WITH_CONDITION_SQL = summary_sql(PERIOD[0], PERIOD[1], "tenant = 'brn_lake'")
-INVOICE_TAX_WORKBOOK_REPORT_SQL = summary_sql(PERIOD[0], PERIOD[1])
-TENANT_REPORT_RUN_SQL = (
-    "SELECT invoice, invoice_date, order_id, subtotal, total_gst, total_pst, total_amount FROM ("
-    + summary_sql(TENANT_PERIOD[0], TENANT_PERIOD[1], f"tenant = '{REPORT_TENANT}'") + ")")
-
-_MONTHLY_NO_MONTH = (
-    "SELECT tenant, invoice, invoice_date, order_id, subtotal, total_gst, total_pst, total_amount FROM ("
-    + summary_sql("1900-01-01", "9999-01-01") + ")")
-
-
-def _duck_width(column: str, kind: str) -> str:
-    if kind == "text":
-        cell = f"CASE WHEN {column} <> '' THEN {column} END"
-    elif kind == "money":
-        cell = f"CASE WHEN {column} <> 0 THEN CAST(CAST({column} AS DOUBLE) AS VARCHAR) END"
-    else:
-        cell = f"CAST({column} AS VARCHAR)"
-    return (f"SELECT '{column}' AS column_name, CAST(2 + greatest({len(column)}, "
-            f"coalesce(max(length({cell})), 0)) AS INTEGER) AS width FROM m")
-
-
-REPORT_COLUMN_WIDTHS_SQL = f"WITH m AS ({_MONTHLY_NO_MONTH})\n" + "\nUNION ALL\n".join(
-    _duck_width(c, k) for c, k in [("tenant", "text"), ("invoice", "text"), ("invoice_date", "time"),
-                                   ("order_id", "text"), ("subtotal", "money"), ("total_gst", "money"),
-                                   ("total_pst", "money"), ("total_amount", "money")])
-
-WORKBOOK_SHARD_RANGES_SQL = f"""WITH m AS ({_MONTHLY_NO_MONTH}),
-numbered AS (
-  SELECT tenant, invoice,
-         row_number() OVER (ORDER BY tenant NULLS FIRST, invoice NULLS FIRST, order_id NULLS FIRST,
-                            invoice_date NULLS FIRST) - 1 AS idx,
-         count(*) OVER () AS total FROM m),
-placed AS (SELECT *, CAST(floor(idx * ceil(total / {SHARD_ROWS}) / total) AS INTEGER) AS shard FROM numbered)
-SELECT shard, arg_min_null(tenant, idx) AS first_tenant, arg_min_null(invoice, idx) AS first_invoice,
-       arg_max_null(tenant, idx) AS last_tenant, arg_max_null(invoice, idx) AS last_invoice, count(*) AS rows
-FROM placed GROUP BY shard"""

@@ -2,7 +2,8 @@
 
 Values are bound as query parameters, never spliced into the SQL text, so
 a value holding a quote or a comma stays one value. A marker written
-inside quotes (``'{{replace1}}'``) is replaced together with its quotes.
+inside quotes (``'{{replace1}}'``) is replaced together with its quotes; in a
+longer text (``'%{{replace1}}%'``) it is joined to the text around it.
 The condition is a trusted SQL fragment placed as text before the values
 are bound, so it may itself contain ``{{replaceN}}`` markers.
 """
@@ -14,7 +15,8 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-_VALUE_MARKER = re.compile(r"'\{\{replace(\d+)\}\}'|\{\{replace(\d+)\}\}")
+_MARKER = re.compile(r"\{\{replace(\d+)\}\}")
+_TEXT_OR_MARKER = re.compile(r"'(?:[^'\\]|''|\\.)*'|\{\{replace\d+\}\}", re.DOTALL)
 _ANY_MARKER = re.compile(r"\{\{[^}]*\}\}")
 _COMMENT_LINE = re.compile(r"^\s*--[^\n]*$", re.MULTILINE)
 
@@ -36,14 +38,23 @@ def fill_template(sql: str, values: list[str] | None = None,
     values = list(values or [])
     args: dict[str, str] = {}
 
-    def bind(match: re.Match) -> str:
-        n = int(match.group(1) or match.group(2))
+    def bind(number: str) -> str:
+        n = int(number)
         if n < 1 or n > len(values):
             raise ValueError(f"template marker {{{{replace{n}}}}} has no value")
         args[f"replace{n}"] = values[n - 1]
         return f":replace{n}"
 
-    filled = _VALUE_MARKER.sub(bind, sql)
+    def fill(match: re.Match) -> str:
+        if not match.group(0).startswith("'"):
+            return bind(_MARKER.fullmatch(match.group(0)).group(1))
+        parts = _MARKER.split(match.group(0)[1:-1])  # text and marker numbers in turn
+        if len(parts) == 1:
+            return match.group(0)
+        joined = [bind(part) if k % 2 else f"'{part}'" for k, part in enumerate(parts) if part]
+        return joined[0] if len(joined) == 1 else f"concat({', '.join(joined)})"
+
+    filled = _TEXT_OR_MARKER.sub(fill, sql)
     left = _ANY_MARKER.search(filled)
     if left:
         raise ValueError(f"template marker {left.group(0)} was not filled")

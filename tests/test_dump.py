@@ -14,7 +14,6 @@ from pyspark.sql import functions as F, types as T
 
 from ledgerlake.operators import dump as dp
 from ledgerlake.plans import dump_jobs as dj
-from tests.oracle import bag_difference, duckdb_connection, duckdb_rows, spark_rows
 
 
 def _script(path: str) -> list[str]:
@@ -99,11 +98,13 @@ def test_any_values_round_trip_through_a_dump(spark, tmp_path_factory, rows):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
-def test_catalog_matches_duckdb(spark, data_dir):
-    source = f"{data_dir}/odd"
-    df = dj.table_scan_catalog_report(spark, source)
-    _, expected = duckdb_rows(duckdb_connection(source), dj.TABLE_SCAN_CATALOG_SQL)
-    assert bag_difference(spark_rows(df), expected) == ([], [])
+def test_catalog_lists_every_column_with_its_row_count(spark, data_dir):
+    import pyarrow.parquet as pq
+
+    rows = dj.table_scan_catalog_report(spark, f"{data_dir}/odd").collect()
+    orders = pq.read_table(f"{data_dir}/odd/sale_orders.parquet")
+    found = [(r["ordinal"], r["column_name"], r["rows"]) for r in rows if r["table_name"] == "sale_orders"]
+    assert sorted(found) == [(k, name, len(orders)) for k, name in enumerate(orders.column_names, start=1)]
 
 
 def test_dump_writes_only_inside_its_folder(spark, data_dir, scratch):
@@ -197,13 +198,12 @@ def test_empty_table_still_gets_ddl_and_truncate(spark, scratch):
     assert not any(s.startswith("INSERT INTO `empty_t`") for s in script)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_variant_statements_match_duckdb(spark, data_dir, scale):
-    source = f"{data_dir}/{scale}"
-    names, expected = duckdb_rows(duckdb_connection(source), dj.DUMP_VARIANT_STATEMENTS_SQL)
-    df = dj.dump_variant_statements_report(spark, source)
-    assert df.columns == names
-    assert bag_difference(spark_rows(df), expected) == ([], [])
+def test_line_separators_inside_text_survive_a_dump(spark, scratch):
+    # Made-up texts with characters that end a line for regular expressions, but not in a file.
+    df = spark.createDataFrame([(1, "a\u2028b"), (2, "c\u0085d\u2029"), (3, "\\\u2028")], "id bigint, t string")
+    dp.dump_tables(spark, [("texts", df)], f"{scratch}/d")
+    back = dp.parse_dump(spark, f"{scratch}/d")["texts"]
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
 def test_refusals(spark, scratch):

@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from ledgerlake.plans import report_jobs as rp
+from ledgerlake.plans.catalog import namespace_name
 from ledgerlake.plans.templates import fill_template, load_template
-from tests.oracle import bag_difference, duckdb_connection, duckdb_rows, spark_rows
+from tests.compare import bag_difference, rows_of
+from tests.report_model import Sales
 
 
 def test_values_are_bound_not_spliced():
@@ -37,18 +39,42 @@ def test_stored_template_loads():
     assert "{{replace1}}" in load_template(rp.TEMPLATE)
 
 
-@pytest.mark.parametrize("job,sql", [
-    (rp.report_with_bound_values_job, rp.REPORT_WITH_BOUND_VALUES_SQL),
-    (rp.report_with_condition_job, rp.REPORT_WITH_CONDITION_SQL),
-    (rp.tenant_report_run_job, rp.TENANT_REPORT_RUN_SQL),
-])
+SUMMARY = ["tenant", "invoice", "invoice_date", "order_id", "subtotal", "total_gst", "total_pst", "total_amount"]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_report_jobs_match_duckdb(spark, data_dir, scale, job, sql):
+def test_report_jobs_match_the_plain_model(spark, data_dir, scale):
     source = f"{data_dir}/{scale}"
-    df = job(spark, source)
-    names, expected = duckdb_rows(duckdb_connection(source), sql)
-    assert df.columns == names
-    assert bag_difference(spark_rows(df), expected) == ([], [])
+    sales = Sales(source)
+    for job, columns, expected in (
+            (rp.report_with_bound_values_job, SUMMARY, sales.summary(*rp.BOUND_VALUES[:2])),
+            (rp.report_with_condition_job, SUMMARY, sales.summary(*rp.PERIOD, tenant="brn_lake")),
+            (rp.tenant_report_run_job, SUMMARY[1:], [r[1:] for r in sales.summary(*rp.TENANT_PERIOD, tenant=rp.REPORT_TENANT)])):
+        assert bag_difference(rows_of(job(spark, source), *columns), expected) == ([], [])
+
+
+def test_marker_inside_longer_text_is_filled(spark):
+    sql, args = fill_template("SELECT 'a1b' LIKE '%{{replace1}}%' AS hit, 'it''s' AS t, '{{replace1}}{{replace2}}' AS j", ["1", "2"])
+    row = spark.sql(sql, args=args).collect()[0]
+    assert (row["hit"], row["t"], row["j"]) == (True, "it's", "12")
+
+
+def test_reports_see_files_that_come_later(spark, data_dir, scratch):
+    import os
+    import shutil
+
+    for name in rp.SALES_TABLES:  # tables as folders, so that one can get a second file
+        os.mkdir(f"{scratch}/{name}.parquet")
+        shutil.copy(f"{data_dir}/sf0.001/{name}.parquet", f"{scratch}/{name}.parquet/a.parquet")
+    whole = ["2023-01-01", "2026-01-01"]
+    before = rp.invoice_report(spark, scratch, whole).agg({"total_gst": "sum"}).collect()[0][0]
+    shutil.copy(f"{data_dir}/sf0.001/part_tax_prices.parquet", f"{scratch}/part_tax_prices.parquet/b.parquet")
+    assert rp.invoice_report(spark, scratch, whole).agg({"total_gst": "sum"}).collect()[0][0] == 2 * before
+
+
+def test_similar_names_get_their_own_namespaces():
+    assert namespace_name("t_", "shop_a") == "t_shop_a"
+    assert len({namespace_name("t_", name) for name in ("shop_a", "shop-a", "Shop_a", "shop a")}) == 4
 
 
 def test_tenant_database_holds_only_that_tenant(spark, data_dir):

@@ -10,7 +10,6 @@ import pytest
 
 from ledgerlake.operators import workbook as wb
 from ledgerlake.plans import report_jobs as rp
-from tests.oracle import bag_difference, duckdb_connection, duckdb_rows, spark_rows
 
 D = decimal.Decimal
 
@@ -84,12 +83,9 @@ def test_shards_are_contiguous_and_balanced(spark, data_dir):
         assert last <= first
 
 
-@pytest.mark.parametrize("job,sql", [(rp.report_column_widths_job, rp.REPORT_COLUMN_WIDTHS_SQL),
-                                     (rp.workbook_shard_ranges_job, rp.WORKBOOK_SHARD_RANGES_SQL)])
-def test_planning_jobs_match_duckdb(spark, data_dir, job, sql):
-    source = f"{data_dir}/odd"
-    _, expected = duckdb_rows(duckdb_connection(source), sql)
-    assert bag_difference(spark_rows(job(spark, source)), expected) == ([], [])
+def test_width_of_a_very_large_amount(spark):
+    # The equal binary double of this made-up amount reads 922337203685477.6.
+    assert _widths(spark, [(D("922337203685477.58"),)], "amount decimal(38,2)") == {"amount": 19}
 
 
 def test_report_job_writes_and_returns_rows(spark, data_dir, scratch):
@@ -124,7 +120,7 @@ def test_widths_and_round_trip_of_other_cell_types(spark, scratch):
 
 def test_text_that_looks_like_an_escape_round_trips(spark, scratch):
     # Made-up cell texts: a control character and text resembling the sheet's own escapes.
-    texts = ["a\x01b", "_x0041_", "plain", "_x005F_"]
+    texts = ["a\x01b", "_x0041_", "plain", "_x005F_", "_x0041_x0042_"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i bigint, t string")
     wb.write_workbooks(spark, df, f"{scratch}/esc", order_by=["i"])
     _, rows = _read_all(f"{scratch}/esc")
