@@ -154,7 +154,7 @@ class Numbers(dict):
 class PieceEncoder:
     """Encodes texts in blocks and remembers the ids of pieces seen before."""
 
-    def __init__(self, bpe: WordBpe, most: int = 600_000) -> None:
+    def __init__(self, bpe: WordBpe, most: int = 200_000) -> None:
         self.bpe, self.most = bpe, most
         self.words = regex.compile(rf"\n|{bpe.pattern}")
         self.special = regex.compile("(" + "|".join(map(regex.escape, bpe.special)) + ")") if bpe.special else None
@@ -211,7 +211,7 @@ def read_vocabulary(path: str) -> WordBpe:
 
 
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids",
-           block_chars: int = 6_000_000) -> DataFrame:
+           block_chars: int = 1_500_000) -> DataFrame:
     """``docs`` with one more column: the token ids of its text.
 
     ``vocabulary`` is the path of a tokenizer's JSON file. A column named
@@ -257,8 +257,8 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids", text: str = "d
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array(tokens.value, pa.string())
         for batch in batches:
-            for first in range(0, len(batch), 1000):
-                part = batch.slice(first, 1000)
+            for first in range(0, len(batch), 250):
+                part = batch.slice(first, 250)
                 column = part.column(ids)
                 column = pc.if_else(pc.is_valid(column), column, pa.scalar([], column.type))
                 words = pa.LargeListArray.from_arrays(
