@@ -1,6 +1,6 @@
 """Groups of near-equal documents by the exact Jaccard similarity of their shingle sets.
 
-1. Each set is cut into slices by a hash, one more than the number of shingles in which two
+1. Each set is cut into slices by a hash, a few more than the number of shingles in which two
    sets of that size may differ. So two similar sets agree on a whole slice. Documents that agree on
    one go into the same group; no link leads out of a group.
 2. A group is opened in blocks of bounded size. For a block, the shingles of its members form a
@@ -65,6 +65,8 @@ def set_slices(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 for size_class in (own, own - 1):
                     slices = np.zeros(len(sizes), np.int64)
                     slices[rows] = differing(np.exp((size_class[rows] + 1) * step)) + 1
+                    spare = np.where(slices > 0, 2 + slices // 20, 0)
+                    slices += spare
                     base = np.cumsum(slices) - slices
                     of = np.repeat(slices, sizes)
                     chosen = of > 0
@@ -73,8 +75,13 @@ def set_slices(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     np.add.at(content, place, mixed[chosen])
                     number = (np.arange(len(content)) - np.repeat(base, slices)).astype(np.uint64)
                     classes = np.repeat(size_class, slices).astype(np.uint64)
-                    yield _batch(SLICES, mix(content + mix(number * STEP + classes)).view(np.int64),
-                                 np.repeat(ids[first:first + len(sizes)], slices))
+                    # Similar sets agree on more slices than are spare. Empty ones say little and
+                    # count only where a set has so many that it may agree on no others.
+                    filled = np.bincount(place, minlength=len(content)) > 0
+                    sparse = slices - sums(filled.astype(np.int64), np.append(base, len(content))) > spare
+                    kept = filled | np.repeat(sparse, slices)
+                    yield _batch(SLICES, mix(content + mix(number * STEP + classes)).view(np.int64)[kept],
+                                 np.repeat(ids[first:first + len(sizes)], slices)[kept])
 
     return docs.select("doc_id", "text").mapInArrow(run, SLICES)
 
