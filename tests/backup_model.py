@@ -167,7 +167,9 @@ def restore_file(lines: list[tuple[int, str]]):
     blocks: dict[int, tuple[int, str] | None] = {}
     current = None
     for n, line in sorted(lines):
-        if INSERT_START.match(line):
+        if current is not None:
+            pass  # an open statement or block goes on to its terminator
+        elif INSERT_START.match(line):
             current = (n, "insert")
         elif CREATE_START.match(line):
             current = (n, "create")

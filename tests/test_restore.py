@@ -258,3 +258,15 @@ def test_namespaces_patch_only_clean_tenants(spark, tmp_path):
     assert (status["brn_b"]["rejected_lines"], status["brn_b"]["patched"]) == (2, False)
     assert spark.table("tenant_brn_a.tbl_user").collect()[0]["email"] == "new@brn_a.test"
     assert spark.table("tenant_brn_b.tbl_user").collect()[0]["email"] == "old@brn_b.test"
+
+
+def test_an_insert_inside_another_ones_open_text_is_rejected(spark):
+    # Made-up script: the second line is text of the first statement's value.
+    script = ["INSERT INTO tbl_user (id, login) VALUES (1, 'see", "INSERT INTO tbl_user (id, login) VALUES (2, 'b');",
+              "INSERT INTO tbl_user (id, login) VALUES (3, 'c');"]
+    lines = spark.createDataFrame([("t_full_20240101_000000.sql", k, line) for k, line in enumerate(script, 1)],
+                                  "file_name string, line_no bigint, line string")
+    for chunk_lines in (1, 1000):
+        parsed = bk.parse_backup_lines(lines, chunk_lines)
+        assert [r["id"] for r in bk.restored_rows(parsed, bk.USER_TABLE).collect()] == [3]
+        assert sorted((r["line_no"], r["line"]) for r in bk.quarantined_lines(parsed).collect()) == [*enumerate(script[:2], 1)]
