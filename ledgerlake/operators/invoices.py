@@ -18,6 +18,8 @@ tax, line taxes are first summed per order (a combining aggregate, so a hot
 order holding a tenth of all lines collapses to one row per task before
 the shuffle), and only then joined to the order's invoices. The join of
 lines to invoices is therefore one row per order, never one per line.
+Parts meet orders and invoices before they meet tax lines: the largest table
+is read once and joined on its part, of which none has a large share.
 """
 
 from __future__ import annotations
@@ -29,7 +31,6 @@ from pyspark.sql import DataFrame, functions as F
 from ledgerlake.functions.dates import day_range, month_start
 from ledgerlake.functions.money import MONEY_TYPE, scale_money, tax_bucket
 from ledgerlake.functions.text import text_differs, text_equals
-from ledgerlake.operators.joins import DEFAULT_HOT_KEY_ROWS, broadcast_if_small, skew_safe_join
 from ledgerlake.operators.versions import latest_versions
 
 GST = "CAGST"
@@ -37,23 +38,8 @@ PST = "CAPST"
 ACTIVE = "ACTIVE"
 ABORTED = "ABORTED"
 
-# Largest id set a period report broadcasts to drop other orders' lines early.
-SCOPE_ROWS = 2_000_000
-# Period reports scope their lines to the period's orders once the tax-line
-# table is at least this large (as estimated from its files); below it the
-# counts that guard the broadcasts cost more than the shuffle they save.
-SCOPE_MIN_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's size estimate of a DataFrame's plan (from file sizes; runs no job)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _period_scope(inv: DataFrame, tax_prices: DataFrame, start, end, min_bytes: int) -> DataFrame | None:
-    if start is None or end is None or estimated_bytes(tax_prices) < min_bytes:
-        return None
-    return inv
+# Pieces that an order's parts are dealt into where they meet the order's invoices.
+ORDER_PIECES = 16
 
 SUMMARY_COLUMNS = ["invoice", "invoice_date", "order_id", "subtotal", "total_gst",
                    "total_pst", "total_amount"]
@@ -160,42 +146,38 @@ def tax_lines_with_part(tax_prices: DataFrame) -> DataFrame:
 def tax_lines_with_region_type(tax_prices: DataFrame, regions: DataFrame) -> DataFrame:
     """Each tax line with its region's tax type; unknown regions drop."""
     dim = regions.select(F.col("id").alias("tax_region_id"), "tax_type")
-    # The region dimension does not grow with the data.
-    return tax_prices.join(F.broadcast(dim), "tax_region_id").select(*tax_prices.columns, "tax_type")
+    return tax_prices.join(dim, "tax_region_id").select(*tax_prices.columns, "tax_type")
 
 
 def gst_pst_line_buckets(tax_prices: DataFrame, regions: DataFrame) -> DataFrame:
     """Each line's rounded tax in a GST or a PST bucket, 0 for other types."""
-    lines = tax_prices.join(F.broadcast(region_types(regions)), "tax_region_id")
+    lines = tax_prices.join(region_types(regions), "tax_region_id")
     tax = line_tax()
     return lines.select("part_id", "tax_region_id",
                         tax_bucket(F.col("is_gst"), tax).alias("gst_amount"),
                         tax_bucket(F.col("is_pst"), tax).alias("pst_amount"))
 
 
-def taxed_part_lines(tax_prices: DataFrame, parts: DataFrame, regions: DataFrame,
-                     scope: DataFrame | None = None, scope_rows: int = SCOPE_ROWS) -> DataFrame:
-    """Report lines before the invoice join: tax lines with a part, of an
-    ACTIVE part, in a known region; carries the part's order_id and the
-    line's GST and PST amounts.
-
-    ``scope`` (a DataFrame with ``order_id``) limits the lines to those
-    orders. A period report passes the orders of its kept invoices: the
-    order ids, then those orders' parts, are broadcast when their counted
-    size allows, so the other lines are dropped before any shuffle; when a
-    set is too large the ordinary shuffle join is used instead.
+def taxed_part_lines(tax_prices: DataFrame, part_orders: DataFrame, regions: DataFrame) -> DataFrame:
+    """Report lines before the invoice join: tax lines of the parts in
+    ``part_orders`` (see :func:`reported_parts`), in a known region, with the
+    part's columns and the line's GST and PST amounts.
     """
-    part_orders = active_parts(parts).select(F.col("id").alias("part_id"), "order_id")
-    if scope is not None:
-        orders_in = broadcast_if_small(scope.select("order_id").distinct(), scope_rows)
-        part_orders = broadcast_if_small(part_orders.join(orders_in, "order_id", "left_semi"), scope_rows)
     lines = tax_lines_with_part(tax_prices).join(part_orders, "part_id")
-    lines = lines.join(F.broadcast(region_types(regions)), "tax_region_id")
+    lines = lines.join(region_types(regions), "tax_region_id")
     tax = line_tax()
     return lines.withColumn("gst_amount", tax_bucket(F.col("is_gst"), tax)) \
                 .withColumn("pst_amount", tax_bucket(F.col("is_pst"), tax))
 
 
+def reported_parts(parts: DataFrame, invoices: DataFrame | None = None) -> DataFrame:
+    """ACTIVE parts as (part_id, order_id); with ``invoices`` only those of the invoices' orders."""
+    part_orders = active_parts(parts).select(F.col("id").alias("part_id"), "order_id")
+    if invoices is None:
+        return part_orders
+    return part_orders.join(invoices.select("order_id"), "order_id", "left_semi")
+
+
 def order_tax_totals(lines: DataFrame) -> DataFrame:
     """Per order: summed GST and PST of its report lines and the line count."""
     return lines.groupBy("order_id").agg(
@@ -226,7 +208,7 @@ def invoice_tax_summary(invoices: DataFrame, orders: DataFrame, parts: DataFrame
                         tax_prices: DataFrame, regions: DataFrame,
                         start: str | dt.date | None, end: str | dt.date | None,
                         latest: bool | None = None, monthly: bool = False,
-                        with_order_key: bool = False, scope_min_bytes: int = SCOPE_MIN_BYTES) -> DataFrame:
+                        with_order_key: bool = False) -> DataFrame:
     """The per-invoice tax summary.
 
     One row per (tenant,) invoice serial, invoice creation time and order
@@ -239,9 +221,11 @@ def invoice_tax_summary(invoices: DataFrame, orders: DataFrame, parts: DataFrame
     ``monthly=True`` adds the invoice's month. ``with_order_key=True`` adds
     the order's numeric id as ``order_key`` (used to place rows by order).
     """
-    inv = invoice_orders(_kept(invoices, latest, start, end), orders)
-    scope = _period_scope(inv, tax_prices, start, end, scope_min_bytes)
-    per_order = order_tax_totals(taxed_part_lines(tax_prices, parts, regions, scope))
+    kept = _kept(invoices, latest, start, end)
+    inv = invoice_orders(kept, orders)
+    # A report over all months needs nearly every order.
+    wanted = reported_parts(parts, kept if start is not None and end is not None else None)
+    per_order = order_tax_totals(taxed_part_lines(tax_prices, wanted, regions))
     joined = inv.join(per_order.drop("order_lines"), "order_id")
     keys = ([F.col("tenant")] if _has(invoices, "tenant") else []) + [
         F.col("search_serial").alias("invoice"),
@@ -289,13 +273,13 @@ def sort_by_invoice(summary: DataFrame) -> DataFrame:
 def invoice_tax_lines(invoices: DataFrame, orders: DataFrame, parts: DataFrame,
                       tax_prices: DataFrame, regions: DataFrame,
                       start: str | dt.date | None, end: str | dt.date | None,
-                      latest: bool | None = None, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-                      scope_min_bytes: int = SCOPE_MIN_BYTES) -> DataFrame:
+                      latest: bool | None = None, pieces: int = ORDER_PIECES) -> DataFrame:
     """The report's line set before grouping: one row per pair of a tax line
     and a kept invoice of its part's order.
 
-    This is the only place the many-to-many pairs are materialised; the
-    join on order_id splits out hot orders so none lands in a single task.
+    This is the only place the many-to-many pairs are materialised. Parts are
+    paired with invoices first, each order's in ``pieces`` parts so that a large
+    order is shared by several tasks; tax lines then join on the part.
     """
     inv = invoice_orders(_kept(invoices, latest, start, end), orders)
     inv_cols = ([F.col("tenant")] if _has(invoices, "tenant") else []) + [
@@ -306,12 +290,9 @@ def invoice_tax_lines(invoices: DataFrame, orders: DataFrame, parts: DataFrame,
         "qb_amount",
         F.col("created_date").alias("invoice_date"),
     ]
-    scope = _period_scope(inv, tax_prices, start, end, scope_min_bytes)
-    lines = taxed_part_lines(tax_prices, parts, regions, scope).select(
-        "order_id", "part_id", "tax_region_id", "tax_type", "rate", "taxable_amount", "price")
-    # Hot orders are found from the parts table's order ids, not by counting the joined lines.
-    pairs = skew_safe_join(lines, inv.select(*inv_cols), "order_id", hot_key_rows=hot_key_rows,
-                           hot_source=parts)
+    part_pieces = reported_parts(parts).withColumn("piece", F.pmod(F.xxhash64("part_id"), F.lit(pieces)).cast("int"))
+    inv_pieces = inv.select(*inv_cols, F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))).alias("piece"))
+    pairs = taxed_part_lines(tax_prices, part_pieces.join(inv_pieces, ["order_id", "piece"]), regions)
     out = ([F.col("tenant")] if _has(invoices, "tenant") else []) + [
         "invoice", F.col("order_serial").alias("order_id"), "invoice_amount", "qb_amount",
         "part_id", "tax_region_id", "tax_type", "rate", "taxable_amount", "price", "invoice_date"]
@@ -332,20 +313,16 @@ def tax_totals_by_type(summary: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- audits
 
-def tax_lines_to_orders(tax_prices: DataFrame, parts: DataFrame, orders: DataFrame,
-                        hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+def tax_lines_to_orders(tax_prices: DataFrame, parts: DataFrame, orders: DataFrame) -> DataFrame:
     """Each tax line with its part and the part's order (no status tests).
 
-    Lines with NULL or unknown parts and parts of unknown orders drop. The
-    part-to-order hop is many-to-one with a possibly hot order, so it uses
-    the skew-safe join.
+    Lines with NULL or unknown parts and parts of unknown orders drop. Parts
+    meet their orders first; adaptive execution splits a large order there.
     """
-    p = parts.select(F.col("id").alias("part_id"), "order_id", F.col("status").alias("part_status"))
-    lines = tax_prices.join(p, "part_id")
-    o = orders.select(F.col("id").alias("order_id"), F.col("search_serial").alias("order_serial"), "tenant")
-    joined = skew_safe_join(lines, o, "order_id", hot_key_rows=hot_key_rows, hot_source=parts)
-    return joined.select("part_id", "tax_region_id", "price", "part_status",
-                         F.col("order_id").alias("order_key"), "order_serial", "tenant")
+    o = orders.select(F.col("id").alias("order_key"), F.col("search_serial").alias("order_serial"), "tenant")
+    p = parts.select(F.col("id").alias("part_id"), F.col("order_id").alias("order_key"), F.col("status").alias("part_status"))
+    return tax_lines_with_part(tax_prices).join(p.join(o, "order_key"), "part_id").select(
+        "part_id", "tax_region_id", "price", "part_status", "order_key", "order_serial", "tenant")
 
 
 def tax_lines_per_invoice(invoices: DataFrame, parts: DataFrame, tax_prices: DataFrame,
@@ -377,7 +354,7 @@ def dropped_tax_lines(tax_prices: DataFrame, parts: DataFrame, orders: DataFrame
                   .groupBy(F.lit("null_part").alias("reason")).agg(F.count(F.lit(1)).alias("lines")))
     lines = (tax_prices.where(F.col("part_id").isNotNull()).select("part_id", "tax_region_id")
              .join(p, "part_id", "left")
-             .join(F.broadcast(r), "tax_region_id", "left"))
+             .join(r, "tax_region_id", "left"))
     reason = (F.when(F.col("_part_found").isNull(), "unknown_part")
               .when(~F.col("_active"), "inactive_part")
               .when(F.col("_region_found").isNull(), "unknown_region")
@@ -408,7 +385,7 @@ def invoices_missing_from_report(invoices: DataFrame, orders: DataFrame, parts:
     """
     inv = kept_invoices(current_invoices(invoices))
     o = orders.select(F.col("id").alias("order_id"), F.lit(True).alias("_order_found"))
-    taxed = order_tax_totals(taxed_part_lines(tax_prices, parts, regions)).select(
+    taxed = order_tax_totals(taxed_part_lines(tax_prices, reported_parts(parts), regions)).select(
         "order_id", F.lit(True).alias("_taxed"))
     checked = inv.join(o, "order_id", "left").join(taxed, "order_id", "left")
     missing = checked.where(F.col("_order_found").isNull() | F.col("_taxed").isNull())
@@ -446,7 +423,7 @@ def invoice_tax_by_region_month(invoices: DataFrame, orders: DataFrame, parts: D
     Lines are first summed per (order, region); each kept invoice of the
     order then contributes those sums, so the pairs are never built.
     """
-    lines = taxed_part_lines(tax_prices, parts, regions).withColumn("_tax", line_tax())
+    lines = taxed_part_lines(tax_prices, reported_parts(parts), regions).withColumn("_tax", line_tax())
     per_order = lines.groupBy("order_id", "tax_region_id", "tax_type").agg(
         F.count(F.lit(1)).alias("_lines"), F.sum("_tax").alias("_tax"))
     inv = invoice_orders(kept_invoices(current_invoices(invoices)), orders).select(

@@ -27,15 +27,21 @@ regions AS (
          coalesce(collate(tax_type, 'UNICODE_CI_AI') = 'CAPST', FALSE) AS is_pst
   FROM tax_regions
 ),
+wanted_parts AS (
+  -- Active parts of the kept invoices' orders, so that other orders' tax lines drop early.
+  SELECT tp.id, tp.order_id
+  FROM order_parts tp
+  LEFT SEMI JOIN kept_invoices k ON tp.order_id = k.order_id
+  WHERE collate(tp.status, 'UNICODE_CI_AI') = 'ACTIVE'
+),
 lines AS (
   SELECT tp.order_id,
          CASE WHEN ttr.is_gst THEN ROUND(CAST(tptp.price AS DECIMAL(20,0)) * 0.0001BD, 2) ELSE 0 END AS gst,
          CASE WHEN ttr.is_pst THEN ROUND(CAST(tptp.price AS DECIMAL(20,0)) * 0.0001BD, 2) ELSE 0 END AS pst
   FROM part_tax_prices tptp
-  JOIN order_parts tp ON tptp.part_id = tp.id
+  JOIN wanted_parts tp ON tptp.part_id = tp.id
   JOIN regions ttr ON tptp.tax_region_id = ttr.id
   WHERE tptp.part_id IS NOT NULL
-    AND collate(tp.status, 'UNICODE_CI_AI') = 'ACTIVE'
 ),
 order_tax AS (
   SELECT order_id, SUM(gst) AS gst, SUM(pst) AS pst FROM lines GROUP BY order_id

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import re
 
 import pytest
 
@@ -59,7 +60,7 @@ def test_golden_report(spark):
 
 def test_golden_line_pairs_match_grouped_report(spark):
     tables = _golden_tables(spark)
-    pairs = inv.invoice_tax_lines(*tables, "2025-02-01", "2025-03-01", latest=False, hot_key_rows=2)
+    pairs = inv.invoice_tax_lines(*tables, "2025-02-01", "2025-03-01", latest=False, pieces=2)
     # INV-1 and INV-2 share order 1's three lines; INV-6, INV-7 and INV-9 have one each.
     assert pairs.count() == 9
     assert pairs.where("invoice = 'INV-1'").count() == 3
@@ -131,66 +132,52 @@ def test_report_aggregates_lines_per_order_before_the_invoice_join(spark, data_d
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
-def test_skew_split_join_equals_plain_join(spark):
-    from ledgerlake.operators.joins import skew_safe_join
-
-    big = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(300)], "k bigint, v bigint")
-    other = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d")], "k bigint, w string")
-    plain = big.join(other, "k")
-    for kwargs in ({"hot_key_rows": 50}, {"hot_key_rows": 50, "broadcast_rows": 0, "salts": 4}):
-        split = skew_safe_join(big, other, "k", **kwargs)
-        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
-    left = skew_safe_join(big, other, "k", how="left", hot_key_rows=50)
-    assert left.count() == big.join(other, "k", "left").count()
-
-
-def test_line_pairs_with_hot_orders_split_out_equal_the_plain_join(spark, data_dir):
+def test_building_a_report_runs_no_job_and_reads_tax_lines_once(spark, data_dir):
     from ledgerlake.plans.sales import SalesTables
 
     tables = SalesTables.read(spark, f"{data_dir}/sf0.01").args()
-    plain = inv.invoice_tax_lines(*tables, ij.REPORT_START, ij.REPORT_END)
-    split = inv.invoice_tax_lines(*tables, ij.REPORT_START, ij.REPORT_END, hot_key_rows=20)
-    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("building", "building reports")
+    try:
+        built = [inv.invoice_tax_summary(*tables, ij.REPORT_START, ij.REPORT_END),
+                 inv.invoice_tax_lines(*tables, ij.REPORT_START, ij.REPORT_END),
+                 inv.tax_lines_to_orders(tables[3], tables[2], tables[1])]
+        plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in built]
+        assert not tracker.getJobIdsForGroup("building")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert [plan.count("taxable_amount") > 0 or plan.count("price") > 0 for plan in plans] == [True] * 3
+    assert [len(re.findall(r"Relation \[[^]]*part_id", plan)) for plan in plans] == [1] * 3
+
+
+def test_a_large_order_is_shared_by_several_tasks(spark):
+    # Made-up sales: one order holds nearly all parts.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    parts = spark.range(40_000, numPartitions=8).selectExpr("id", "if(id < 39000, 1, id % 50) as order_id", "'ACTIVE' as status")
+    orders = spark.range(50).selectExpr("id", "concat('o', id) as search_serial", "'t' as tenant")
+    taxes = parts.selectExpr("id as part_id", "1L as tax_region_id", "0.1 as rate", "100L as taxable_amount", "100000L as price")
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        df = inv.tax_lines_to_orders(taxes, parts, orders)
+        assert len(df.collect()) == 40_000
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in previous.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def test_scoping_lines_to_the_period_changes_nothing(spark, data_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_line_pairs_are_the_same_in_any_number_of_pieces(spark, data_dir, scale):
     from ledgerlake.plans.sales import SalesTables
 
-    for scale in ("sf0.01", "odd"):
-        tables = SalesTables.read(spark, f"{data_dir}/{scale}").args()
-        for fn in (inv.invoice_tax_summary, inv.invoice_tax_lines):
-            plain = fn(*tables, ij.REPORT_START, ij.REPORT_END)
-            scoped = fn(*tables, ij.REPORT_START, ij.REPORT_END, scope_min_bytes=0)
-            assert scoped.exceptAll(plain).count() == 0 and plain.exceptAll(scoped).count() == 0
-        # With tiny broadcast limits the scoped plan falls back to shuffle joins.
-        lines = inv.taxed_part_lines(tables[3], tables[2], tables[4], scope=tables[0], scope_rows=1)
-        assert lines.count() == inv.taxed_part_lines(tables[3], tables[2], tables[4]).join(
-            tables[0].select("order_id").distinct(), "order_id", "left_semi").count()
-
-
-def test_skew_split_join_on_two_columns(spark):
-    from ledgerlake.operators.joins import skew_safe_join
-
-    big = spark.createDataFrame([("t1" if i % 4 else "t2", 7 if i % 3 else i, i) for i in range(240)],
-                                "tenant string, k bigint, v bigint")
-    other = spark.createDataFrame([("t1", 7, "a"), ("t1", 7, "b"), ("t2", 7, "c"), ("t2", 3, "d")],
-                                  "tenant string, k bigint, w string")
-    plain = big.join(other, ["tenant", "k"])
-    for kwargs in ({"hot_key_rows": 30}, {"hot_key_rows": 30, "broadcast_rows": 0, "salts": 3}):
-        split = skew_safe_join(big, other, ["tenant", "k"], **kwargs)
-        assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
-
-
-def test_skew_split_left_join_keeps_null_keys(spark):
-    from ledgerlake.operators.joins import skew_safe_join
-
-    big = spark.createDataFrame([(None if i % 10 == 0 else (1 if i % 2 else 2), i) for i in range(100)],
-                                "k bigint, v bigint")
-    other = spark.createDataFrame([(1, "a"), (None, "n")], "k bigint, w string")
-    plain = big.join(other, "k", "left")
-    split = skew_safe_join(big, other, "k", how="left", hot_key_rows=10)
-    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
-    assert split.where("k IS NULL").count() == 10
+    tables = SalesTables.read(spark, f"{data_dir}/{scale}").args()
+    one, many = (inv.invoice_tax_lines(*tables, ij.REPORT_START, ij.REPORT_END, pieces=n) for n in (1, 7))
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
 
 
 def test_flagship_pushes_its_period_into_the_invoice_scan(spark, data_dir):
