@@ -32,7 +32,7 @@ from xml.sax.saxutils import escape
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from ledgerlake.session import ensure_checkpoint_dir, filesystem
+from ledgerlake.session import ensure_checkpoint_dir, filesystem, qualified
 
 # Spreadsheet limits.
 MAX_SHEET_DATA_ROWS = 1_048_575   # 1,048,576 rows per sheet, one used by the header
@@ -384,6 +384,7 @@ def write_workbooks(spark: SparkSession, df: DataFrame, path: str, order_by: Seq
     default to :func:`column_widths` (one extra aggregate over ``df``).
     """
     _check_writable(df.schema)
+    path = qualified(spark, path)
     fs, local = filesystem(path)
     if fs.get_file_info(local).type.name != "NotFound":
         raise FileExistsError(path)

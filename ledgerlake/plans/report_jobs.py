@@ -7,7 +7,6 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.literals import spark_sql_string, sql_identifier
@@ -16,7 +15,7 @@ from ledgerlake.operators import workbook as wb
 from ledgerlake.plans.catalog import namespace_name, warehouse_location
 from ledgerlake.plans.sales import INVOICES, ORDERS, PARTS, REGIONS, TAX_PRICES, SalesTables
 from ledgerlake.plans.templates import load_template, run_report
-from ledgerlake.session import new_work_path
+from ledgerlake.session import ensure_checkpoint_dir, new_work_path
 
 TEMPLATE = "invoice_tax_summary.sql"
 SALES_TABLES = [INVOICES, ORDERS, PARTS, TAX_PRICES, REGIONS]
@@ -108,19 +107,22 @@ def workbook_shard_ranges_job(spark: SparkSession, source: str, target_rows: int
     return ranges.select("shard", "first_tenant", "first_invoice", "last_tenant", "last_invoice", "rows")
 
 
-def invoice_tax_workbook_report_job(spark: SparkSession, source: str, values: list[str] | None = None,
-                                    path: str | None = None) -> DataFrame:
-    """The whole report job: fill the template, run it, write workbooks.
+def write_report(spark: SparkSession, sql: str, path: str, values: list[str] | None = None,
+                 condition: str | None = None, database: str | None = None,
+                 order_by: list[str] | None = None) -> DataFrame:
+    """Run any report template and write its result as workbooks under ``path``.
 
-    Returns the report rows in the order they were written (invoice
-    ascending). The result is computed once and kept for the width pass
-    and the write.
+    ``sql`` is the template's text; see :func:`run_report` for the values, the condition and the
+    database. The result is computed once, kept in the checkpoint folder, and returned.
     """
-    report = invoice_report(spark, source, values or PERIOD)
-    kept = report.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        target = path or new_work_path(spark, "workbooks")
-        wb.write_workbooks(spark, kept, target, order_by=["invoice", "tenant", "order_id", "invoice_date"])
-    finally:
-        kept.unpersist()
-    return invoice_report(spark, source, values or PERIOD)
+    ensure_checkpoint_dir(spark)
+    report = run_report(spark, sql, values, condition, database).checkpoint()
+    wb.write_workbooks(spark, report, path, order_by=order_by)
+    return report
+
+
+def invoice_tax_workbook_report_job(spark: SparkSession, source: str, values: list[str] | None = None,
+                                    path: str | None = None) -> DataFrame:
+    """The stored invoice template, written as workbooks; returns the report rows by invoice, ascending."""
+    return write_report(spark, load_template(TEMPLATE), path or new_work_path(spark, "workbooks"), values or PERIOD,
+                        database=sales_database(spark, source), order_by=["invoice", "tenant", "order_id", "invoice_date"])

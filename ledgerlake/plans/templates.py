@@ -11,6 +11,7 @@ are bound, so it may itself contain ``{{replaceN}}`` markers.
 from __future__ import annotations
 
 import re
+import threading
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 _MARKER = re.compile(r"\{\{replace(\d+)\}\}")
 _TEXT_OR_MARKER = re.compile(r"'(?:[^'\\]|''|\\.)*'|\{\{replace\d+\}\}", re.DOTALL)
 _ANY_MARKER = re.compile(r"\{\{[^}]*\}\}")
+# Analysing a report for a chosen database changes the session's current one meanwhile.
+_ANALYSING = threading.Lock()
 _COMMENT_LINE = re.compile(r"^\s*--[^\n]*$", re.MULTILINE)
 
 
@@ -69,11 +72,12 @@ def run_report(spark: SparkSession, sql: str, values: list[str] | None = None,
     returned DataFrame keeps reading that database's tables afterwards.
     """
     filled, args = fill_template(sql, values, condition)
-    if database is None:
-        return spark.sql(filled, args=args)
-    previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(database)
-    try:
-        return spark.sql(filled, args=args)
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
+    with _ANALYSING:
+        if database is None:
+            return spark.sql(filled, args=args)
+        previous = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(database)
+        try:
+            return spark.sql(filled, args=args)
+        finally:
+            spark.catalog.setCurrentDatabase(previous)

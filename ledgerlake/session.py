@@ -66,8 +66,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_work_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder path under the shared folder for one job run."""
-    return f"{shared_dir(spark)}/ledgerlake/{purpose}/{uuid.uuid4().hex}"
+    """The full address of a fresh folder under the shared folder for one job run."""
+    return qualified(spark, f"{shared_dir(spark)}/ledgerlake/{purpose}/{uuid.uuid4().hex}")
 
 
 def qualified(spark: SparkSession, path: str) -> str:

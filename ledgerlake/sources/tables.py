@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -21,6 +21,22 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source.rstrip('/')}/{table}.parquet")
 
 
+def read_script_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files at ``path``, numbered from 1: ``file_name``, ``line_no``, ``line``.
+
+    Files are told apart by name alone. Large ones are read by several tasks: lines are numbered within
+    each split, and one row per split gives the number of lines before it.
+    """
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("split"),
+                     F.monotonically_increasing_id().alias("place"), F.regexp_replace("value", r"\r$", "").alias("line")))
+    splits = lines.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count("place").alias("lines"))
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+    return lines.join(splits, ["file_name", "split"]).select(
+        "file_name", (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), "line")
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str],
                     partition_column: str | None = None, lower_bound: int | None = None,
                     upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from ledgerlake.session import filesystem
+from ledgerlake.session import filesystem, qualified
 
 
 DEFAULT_BUCKETS = 64
@@ -70,7 +70,7 @@ class BucketedTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
                  buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = qualified(spark, path.rstrip("/"))
         self.schema = schema
         self.buckets = buckets
 
@@ -165,7 +165,7 @@ class EpochLog:
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = qualified(spark, path.rstrip("/"))
         self.schema = schema
 
     def _full_schema(self) -> T.StructType:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import backup as bk
 from ledgerlake.plans import restore_jobs as rj
+from ledgerlake.sources.tables import read_script_lines
 from tests import backup_model as model
 
 SCALES = ["sf0.01", "odd"]
@@ -270,3 +271,20 @@ def test_an_insert_inside_another_ones_open_text_is_rejected(spark):
         parsed = bk.parse_backup_lines(lines, chunk_lines)
         assert [r["id"] for r in bk.restored_rows(parsed, bk.USER_TABLE).collect()] == [3]
         assert sorted((r["line_no"], r["line"]) for r in bk.quarantined_lines(parsed).collect()) == [*enumerate(script[:2], 1)]
+
+
+def test_script_files_restore_and_only_clean_ones_are_patched(spark, tmp_path):
+    # Made-up scripts: that of "torn" ends within a statement.
+    good = "".join(f"INSERT INTO tbl_user (id, login) VALUES ({k}, 'u{k}');\r\n" for k in range(3000))
+    (tmp_path / "neat_full_20240101_000000.sql").write_text("-- users\n" + good, newline="")
+    (tmp_path / "torn_full_20240101_000000.sql").write_text("INSERT INTO tbl_user (id) VALUES (1);\nINSERT INTO tbl_user (id")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")  # several splits for one file
+    try:
+        lines = read_script_lines(spark, f"{tmp_path}/*.sql").where("file_name like 'neat%'").orderBy("line_no").collect()
+        status = rj.restore_script_files(spark, f"{tmp_path}/*.sql", [("tbl_user", "SELECT * FROM tbl_user WHERE id < 5")])
+        assert {r["tenant"]: (r["user_rows"], r["patched"]) for r in status.collect()} == {"neat": (3000, True), "torn": (1, False)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert [(r["line_no"], r["line"]) for r in lines] == [*enumerate(["-- users", *good.split("\r\n")[:-1]], 1)]
+    assert (spark.table("tenant_neat.tbl_user").count(), spark.table("tenant_torn.tbl_user").count()) == (5, 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from ledgerlake.plans import report_jobs as rp
@@ -94,3 +96,12 @@ def test_template_and_dataframe_reports_agree(spark, data_dir, scale):
         from_sql = rp.invoice_report(spark, source, [start, end])
         from_df = invoice_tax_summary(*SalesTables.read(spark, source).args(), start, end)
         assert from_sql.exceptAll(from_df).count() == 0 and from_df.exceptAll(from_sql).count() == 0
+
+
+def test_any_report_is_written_as_workbooks_and_returned(spark, scratch):
+    from ledgerlake.plans.report_jobs import write_report
+
+    sql = "SELECT id, '{{replace1}}' AS label FROM range(5) WHERE {{condition}}"
+    got = write_report(spark, sql, f"{scratch}/books", ["made-up"], "id > 2", order_by=["id"]).collect()
+    assert sorted(map(tuple, got)) == [(3, "made-up"), (4, "made-up")]
+    assert any(name.endswith(".xlsx") for name in os.listdir(f"{scratch}/books"))
