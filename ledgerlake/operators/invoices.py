@@ -218,8 +218,8 @@ def invoice_tax_summary(invoices: DataFrame, orders: DataFrame, parts: DataFrame
 
     With ``start``/``end`` the report covers invoices created in that half
     open day range; with both None it covers every month at once, and
-    ``monthly=True`` adds the invoice's month. ``with_order_key=True`` adds
-    the order's numeric id as ``order_key`` (used to place rows by order).
+    ``monthly=True`` adds the invoice's month. ``with_order_key=True`` keeps
+    orders that share a serial apart, by their numeric id as ``order_key``.
     """
     kept = _kept(invoices, latest, start, end)
     inv = invoice_orders(kept, orders)
@@ -231,13 +231,12 @@ def invoice_tax_summary(invoices: DataFrame, orders: DataFrame, parts: DataFrame
         F.col("search_serial").alias("invoice"),
         F.col("created_date").alias("invoice_date"),
         F.col("order_serial").alias("order_id"),
-    ]
+    ] + ([F.col("order_id").alias("order_key")] if with_order_key else [])
     grouped = joined.groupBy(*keys).agg(
         F.max("amount").alias("_max_amount"),
         F.sum("order_gst").alias("total_gst"),
         F.sum("order_pst").alias("total_pst"),
         F.max("qb_amount").alias("_max_qb"),
-        F.max("order_id").alias("order_key"),
     )
     cols = (["tenant"] if _has(invoices, "tenant") else []) + [
         "invoice", "invoice_date", "order_id",

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.functions.money import MONEY_TYPE
 from ledgerlake.operators.invoices import invoice_tax_summary
 from ledgerlake.operators.versions import latest_versions, upsert_latest
 from ledgerlake.streaming.state import BucketedTable, EpochLog, bucket_of, touched_buckets
@@ -241,7 +242,13 @@ class LiveInvoiceReport:
         return summary.withColumn("bucket", self._bucket("order_key"))
 
     def read(self) -> DataFrame:
-        return self.report.read().drop("bucket", "order_key")
+        """The report as it stands. Rows are kept by order; those of orders that share a serial meet here."""
+        keys = ["tenant", "invoice", "invoice_date", "order_id", "month"]
+        rows = self.report.read()
+        merged = rows.groupBy(*keys).agg(
+            F.max("subtotal").alias("subtotal"), F.sum("total_gst").cast(MONEY_TYPE).alias("total_gst"),
+            F.sum("total_pst").cast(MONEY_TYPE).alias("total_pst"), F.max("total_amount").alias("total_amount"))
+        return merged.select(*[name for name in rows.columns if name not in ("bucket", "order_key")])
 
 
 def start_live_invoice_report(spark: SparkSession, folder: str, state_path: str,

@@ -181,3 +181,25 @@ def test_backup_stream_with_frequent_compaction_equals_batch(spark, data_dir, tm
         restore.process(spark.read.parquet(str(f)), epoch)
     parsed = bk.parse_backup_lines(spark.read.parquet(f"{source}/backup_lines.parquet"))
     assert _same(restore.restored(), bk.restored_rows(parsed, bk.VARIANT_TABLE))
+
+
+def test_live_report_joins_orders_that_share_a_serial(spark, tmp_path):
+    """Made-up rows: two orders with one serial, billed under one invoice serial and time."""
+    import datetime as dt
+
+    from ledgerlake.streaming.invoices import PART_SCHEMA, TAX_LINE_SCHEMA, LiveInvoiceReport, _tagged
+
+    t = dt.datetime(2024, 3, 5, 10)
+    orders = spark.createDataFrame([(1, "t1", "SO"), (2, "t1", "SO")], "id bigint, tenant string, search_serial string")
+    regions = spark.createDataFrame([(1, "CAGST")], "id bigint, tax_type string")
+    frames = {
+        "invoice": ([(k, k, "t1", "INV", 10000 * k, 100, t, "PAID", t) for k in (1, 2)], INVOICE_SCHEMA),
+        "part": ([(k, k, None, "ACTIVE", 1, 10000, t) for k in (1, 2)], PART_SCHEMA),
+        "line": ([(k, 1, None, 1, 10000 * k) for k in (1, 2)], TAX_LINE_SCHEMA)}
+    tables = {kind: spark.createDataFrame(*rows) for kind, rows in frames.items()}
+    invoices, parts, lines = (_tagged(tables[kind], kind, frames[kind][1]) for kind in frames)
+    live = LiveInvoiceReport(spark, str(tmp_path / "state"), orders, regions, 8)
+    live.process(invoices.unionByName(parts).unionByName(lines), 0)
+    rows = live.read().collect()
+    assert [(float(r["subtotal"]), float(r["total_gst"])) for r in rows] == [(2.0, 3.0)]
+    assert _same(live.read(), invoice_tax_summary_monthly(tables["invoice"], orders, tables["part"], tables["line"], regions))
