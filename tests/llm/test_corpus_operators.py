@@ -174,6 +174,24 @@ def test_personal_data_has_code_point_places(spark):
     assert got[2]["base"] == got[3]["base"] == []
 
 
+def test_personal_data_in_loose_forms_is_added(spark):
+    # Made-up addresses and numbers; the card numbers pass their check digit.
+    pick, rows = random.Random(6), []
+    number = lambda n: "".join(pick.choices("0123456789", k=n))
+    for k in range(400):
+        card = f"4{number(14)}"
+        check = -sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(reversed(card))) % 10
+        rows.append((k, f"the sea, u{number(2)}.lee@mail{k}.example.com and so +1 ({number(3)}) 555-{number(4)} on, "
+                        f"{card}{check} then {pick.randint(1, 255)}.{pick.randint(1, 255)}.0.{pick.randint(1, 255)} was"))
+    loose = ["030 1234567", "anna.b (at) host (dot) org", "10[.]20[.]0[.]77", "4111.1111.1111.1111"]
+    other = ["c0ffee197435077f02c99b", "2024-05-13 10.22", "3.141592653589", "4111.1111.1111.1112"]
+    table = spark.createDataFrame([*rows, *[(1000 + k, f"so on, {t}. Then") for k, t in enumerate(loose + other)]], "doc_id bigint, text string")
+    got = by_id(personal.find_personal_data(table).where("doc_id >= 1000"))
+    assert [[(s["kind"], s["start"], s["stop"]) for s in got[1000 + k]["spans"]] for k in range(8)] == [
+        *[[(kind, 7, 7 + len(t))] for kind, t in zip(("phone", "email", "ip", "card"), loose, strict=True)], [], [], [], []]
+    assert all(not row["base"] for row in got.values())
+
+
 def test_toxicity_holds_on_texts_it_never_saw(spark):
     # Made-up prose; the made-up insult "grobnik" marks toxic texts, in places with signs or an ending.
     pick = random.Random(4)
