@@ -6,6 +6,8 @@
    words that end in one blank: no such word is the start of another, so word order is byte order. Windows
    that start inside a word are ordered by the rest of that word and then by the suffix that follows.
 3. Neighbours in that order that agree on a whole window are repeats of each other.
+4. A key with too much text for one task, such as that of a common header, is split by the hash of each window. Of the
+   windows that share a hash, two are sorted; if they are repeats, so are the others.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ PIECES = "group_key bigint, content bigint, doc_id bigint, start bigint, windows
 FOUND = "group_key bigint, doc_id bigint, start bigint, windows bigint, repeated boolean"
 TEXTS = "group_key bigint, doc_id bigint, start bigint, windows bigint, data binary"
 SPANS = "doc_id bigint, start bigint, windows bigint"
+WINDOWS = "window bigint, doc_id bigint, start bigint"
 
 
 def _batch(schema: str, *columns) -> pa.RecordBatch:
@@ -156,7 +159,8 @@ def piece_texts(docs: DataFrame, pieces: DataFrame, width: int) -> DataFrame:
 def sorted_repeats(texts: DataFrame, width: int, block_bytes: int = 1_000_000) -> DataFrame:
     """Suffix-sort the pieces of each key together and return the runs of repeated windows.
 
-    Keys are joined into blocks of about ``block_bytes``; the pieces of one key stay in one block.
+    Keys are joined into blocks of about ``block_bytes``; the pieces of one key stay in one block, so large keys
+    must be split before.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size, last = [], 0, None
@@ -186,14 +190,59 @@ def sorted_repeats(texts: DataFrame, width: int, block_bytes: int = 1_000_000) -
     return texts.repartition("group_key").sortWithinPartitions("group_key").mapInArrow(run, SPANS)
 
 
-def repeated_strings(docs: DataFrame, width: int = 400, gram: int = 128) -> DataFrame:
-    """Runs of ``width``-byte windows of ``docs`` (doc_id, text) that also start anywhere else in ``docs``."""
+def large_keys(pieces: DataFrame, width: int, key_bytes: int) -> DataFrame:
+    """Keys whose pieces hold more than ``key_bytes`` of text."""
+    size = F.sum(F.col("windows") + width - 1)
+    return pieces.groupBy("group_key").agg(size.alias("size")).where(F.col("size") > key_bytes).select("group_key")
+
+
+def single_windows(texts: DataFrame, width: int, most: int = 500_000) -> DataFrame:
+    """The hash and place of every window of the pieces."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made, size = [], 0
+            for doc_id, start, data in zip(*[batch.column(c) for c in ("doc_id", "start", "data")], strict=True):
+                hashes = window_hashes(BYTE_CODES[np.frombuffer(data.as_buffer(), np.uint8)], width).view(np.int64)
+                made.append((hashes, np.full(len(hashes), doc_id.as_py()), start.as_py() + np.arange(len(hashes))))
+                size += len(hashes)
+                if size >= most:
+                    yield _batch(WINDOWS, *map(np.concatenate, zip(*made)))
+                    made, size = [], 0
+            if made:
+                yield _batch(WINDOWS, *map(np.concatenate, zip(*made)))
+
+    return texts.mapInArrow(run, WINDOWS)
+
+
+def repeats_by_window(docs: DataFrame, pieces: DataFrame, width: int) -> DataFrame:
+    """The repeated windows of ``pieces``, one by one, however many pieces share a key."""
+    windows = stored(single_windows(piece_texts(docs, pieces, width), width), "windows")
+    place = F.struct("doc_id", "start")
+    pairs = windows.groupBy("window").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b")
+    pairs = stored(pairs.select(F.col("window").alias("group_key"), F.explode(F.array("a", "b")).alias("at"))
+                   .select("group_key", "at.*", F.lit(1).cast("bigint").alias("windows")), "window-pairs")
+    found = sorted_repeats(piece_texts(docs, pairs, width), width).select("doc_id", "start")
+    repeated = pairs.join(found, ["doc_id", "start"]).select(F.col("group_key").alias("window")).distinct()
+    return windows.join(repeated, "window", "left_semi").select("doc_id", "start", F.lit(1).cast("bigint").alias("windows"))
+
+
+def repeated_strings(docs: DataFrame, width: int = 400, gram: int = 128, key_bytes: int = 4_000_000) -> DataFrame:
+    """Runs of ``width``-byte windows of ``docs`` (doc_id, text) that also start anywhere else in ``docs``.
+
+    Keys with more than ``key_bytes`` of different pieces are split by window.
+    """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     order = ["group_key", "content", "doc_id", "start"]
     found = stored(text_pieces(docs, width, gram).repartition("group_key").sortWithinPartitions(*order)
                    .mapInArrow(_compare_pieces, FOUND), "text-pieces")
-    texts = piece_texts(docs, found.where("not repeated"), width)
-    return found.where("repeated").select("doc_id", "start", "windows").unionByName(sorted_repeats(texts, width))
+    pieces, whole = found.where("not repeated"), found.where("repeated").select("doc_id", "start", "windows")
+    large = stored(large_keys(pieces, width, key_bytes), "large-keys")
+    if large.isEmpty():
+        return whole.unionByName(sorted_repeats(piece_texts(docs, pieces, width), width))
+    large = F.broadcast(large)  # at most one key for each key_bytes of text
+    split = repeats_by_window(docs, pieces.join(large, "group_key", "left_semi"), width)
+    texts = piece_texts(docs, pieces.join(large, "group_key", "left_anti"), width)
+    return whole.unionByName(sorted_repeats(texts, width)).unionByName(split)
 
 
 def remove_repeats(docs: DataFrame, width: int = 400) -> DataFrame:

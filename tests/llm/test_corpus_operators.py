@@ -101,6 +101,20 @@ def test_strings_that_occur_elsewhere_are_removed(docs):
         assert {j for start, n in got.get(3 * k, (0, []))[1] for j in range(start, start + n + width - 1)} == gone
 
 
+def test_common_header_is_split_among_tasks(spark):
+    # Made-up documents: one header, then a text of their own.
+    pick, width = random.Random(8), 60
+    header = "".join(pick.choices("abcdefgh ", k=150))
+    data = [(header + "".join(pick.choices("abcdefgh ", k=100))).encode() for _ in range(200)]
+    docs = spark.createDataFrame([(k, d.decode()) for k, d in enumerate(data)], "doc_id bigint, text string")
+    counts = collections.Counter(d[i:i + width] for d in data for i in range(len(d) - width + 1))
+    spans = by_id(substrings.repeated_strings(docs, width, gram=12, key_bytes=3_000).groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "windows"))))
+    for k, own in enumerate(data):
+        starts = {i for i in range(len(own) - width + 1) if counts[own[i:i + width]] > 1}
+        assert {i for start, n in spans[k][1] for i in range(start, start + n)} == starts
+
+
 def test_suffix_array_orders_all_suffixes():
     pick = random.Random(2)
     for _ in range(300):
