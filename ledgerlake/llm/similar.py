@@ -103,7 +103,8 @@ def _first_of_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield _batch(LINKS, np.ascontiguousarray(pairs[:, 0]), np.ascontiguousarray(pairs[:, 1]))
 
 
-def linked_pairs(sets: list[np.ndarray], queries: np.ndarray, percent: int, columns: int = 4096) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def linked_pairs(sets: list[np.ndarray], queries: np.ndarray, percent: int, columns: int = 4096,
+                 queries_at_once: int = 1024) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, member) of similar sets in a block. ``queries`` flags the rows that are compared with all rows."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     tokens, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -120,16 +121,18 @@ def linked_pairs(sets: list[np.ndarray], queries: np.ndarray, percent: int, colu
     row, column = row[order], column[order]
     place = np.full(len(sets), -1)
     place[members] = np.arange(len(members))
-    overlap = np.zeros((len(asked), len(members)), np.float32)
-    for low in range(0, int(column[-1]) + 1, columns):
-        part = slice(*np.searchsorted(column, (low, low + columns)))
-        matrix = np.zeros((len(members), columns), np.float32)
-        inside = place[row[part]] >= 0
-        matrix[place[row[part]][inside], column[part][inside] - low] = 1
-        overlap += matrix[place[asked]] @ matrix.T
-    union = sizes[asked][:, None] + sizes[members] - overlap
-    a, b = np.nonzero(100 * overlap >= percent * union)
-    yield asked[a], members[b]
+    for first in range(0, len(asked), queries_at_once):
+        some = asked[first:first + queries_at_once]
+        overlap = np.zeros((len(some), len(members)), np.float32)
+        for low in range(0, int(column[-1]) + 1, columns):
+            part = slice(*np.searchsorted(column, (low, low + columns)))
+            matrix = np.zeros((len(members), columns), np.float32)
+            inside = place[row[part]] >= 0
+            matrix[place[row[part]][inside], column[part][inside] - low] = 1
+            overlap += matrix[place[some]] @ matrix.T
+        union = sizes[some][:, None] + sizes[members] - overlap
+        a, b = np.nonzero(100 * overlap >= percent * union)
+        yield some[a], members[b]
 
 
 def roots(size: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -147,10 +150,13 @@ def roots(size: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarr
     return label
 
 
-def open_groups(rows: DataFrame, percent: int) -> DataFrame:
-    """Compare the sets of each block; rows are (cluster, block, doc_id, query, shingles)."""
+def open_groups(rows: DataFrame, percent: int, most_queries: int) -> DataFrame:
+    """Compare the sets of each block; rows are (cluster, block, doc_id, query, shingles).
+
+    Where a block has members that ask nothing, its queries meet these in turns of ``most_queries``.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, flags, sets = None, [], [], []
+        key, ids, flags, sets, silent = None, [], [], [], 0
 
         def close() -> Iterator[pa.RecordBatch]:
             if len(ids) > 1:
@@ -165,16 +171,21 @@ def open_groups(rows: DataFrame, percent: int) -> DataFrame:
                 if (cluster.as_py(), block.as_py()) != key:
                     yield from close()
                     key, ids, flags, sets = (cluster.as_py(), block.as_py()), [], [], []
+                    silent = 0  # members that ask nothing; they come first
+                if silent and len(ids) - silent >= most_queries:
+                    yield from close()
+                    del ids[silent:], flags[silent:], sets[silent:]
+                silent += not flag.as_py()
                 ids.append(doc.as_py())
                 flags.append(flag.as_py())
                 sets.append(np.frombuffer(data.as_buffer(), np.uint64))
         yield from close()
 
     return (rows.select("cluster", "block", "doc_id", "query", "shingles").repartition("cluster", "block")
-            .sortWithinPartitions("cluster", "block", "doc_id").mapInArrow(run, LINKS))
+            .sortWithinPartitions("cluster", "block", "query", "doc_id").mapInArrow(run, LINKS))
 
 
-def clustered_sets(docs: DataFrame, clusters: DataFrame, width: int, block_shingles: int) -> DataFrame:
+def clustered_sets(docs: DataFrame, clusters: DataFrame, width: int, block_shingles: int, block_docs: int) -> DataFrame:
     """The shingle sets of all documents in clusters of two or more, each with its block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +197,8 @@ def clustered_sets(docs: DataFrame, clusters: DataFrame, width: int, block_shing
                                                  names=["doc_id", "cluster", "members", "blocks", "shingles"])
 
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("total"))
-    sizes = sizes.where("members > 1").select("cluster", "members", F.ceil(F.col("total") / block_shingles).cast("int").alias("blocks"))
+    sizes = sizes.where("members > 1").select("cluster", "members", F.ceil(F.greatest(
+        F.col("total") / block_shingles, F.col("members") / block_docs)).cast("int").alias("blocks"))
     wanted = clusters.join(sizes, "cluster").select("doc_id", "cluster", "members", "blocks")
     sets = docs.join(wanted, "doc_id").select("doc_id", "text", "cluster", "members", "blocks").mapInArrow(
         run, "doc_id bigint, cluster bigint, members bigint, blocks int, shingles binary")
@@ -199,12 +211,12 @@ def to_other_blocks(members: DataFrame) -> DataFrame:
             .drop("block").withColumnRenamed("other", "block").withColumn("query", F.lit(True)))
 
 
-def links_within(members: DataFrame, percent: int, guides: int) -> DataFrame:
+def links_within(members: DataFrame, percent: int, guides: int, block_docs: int) -> DataFrame:
     """Links that connect all similar documents of each cluster."""
     several = members.where("blocks > 1")
     # Hash-picked guides, about as many for a cluster of any size, tie the blocks of near copies together.
     picked = several.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.ceil(F.col("members") / guides)) == 0)
-    links = stored(open_groups(members.withColumn("query", F.lit(True)).unionByName(to_other_blocks(picked)), percent), "links")
+    links = stored(open_groups(members.withColumn("query", F.lit(True)).unionByName(to_other_blocks(picked)), percent, block_docs), "links")
     if several.isEmpty():
         return links
     parts = several.select("cluster", "doc_id").join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
@@ -212,12 +224,12 @@ def links_within(members: DataFrame, percent: int, guides: int) -> DataFrame:
     largest = parts.groupBy("cluster", "part").count().groupBy("cluster").agg(F.max_by("part", F.struct("count", "part")).alias("part"))
     outside = parts.join(largest, ["cluster", "part"], "left_anti").select("doc_id")
     asked = to_other_blocks(several.join(outside, "doc_id", "left_semi"))
-    late = open_groups(several.withColumn("query", F.lit(False)).unionByName(asked), percent)
+    late = open_groups(several.withColumn("query", F.lit(False)).unionByName(asked), percent, block_docs)
     return links.unionByName(late)
 
 
 def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, block_shingles: int = 1_000_000,
-                   guides: int = 64) -> DataFrame:
+                   guides: int = 64, block_docs: int = 8_000) -> DataFrame:
     """For each document (doc_id, text): the size of its shingle set and its component of similar documents.
 
     Two documents are linked if their sets' intersection is at least ``percent`` hundredths of the union. The
@@ -233,8 +245,8 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, block_shi
     clusters = connected_components(near).select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"))
     # Of documents with equal sets, the one with the smallest id stands for all.
     clusters = stored(clusters.join(equal.select(F.col("first_id").alias("doc_id"), "n_shingles"), "doc_id"), "clusters")
-    members = stored(clustered_sets(docs, clusters, width, block_shingles), "clustered-sets")
-    found = connected_components(links_within(members, percent, guides))
+    members = stored(clustered_sets(docs, clusters, width, block_shingles, block_docs), "clustered-sets")
+    found = connected_components(links_within(members, percent, guides, block_docs))
     return (sets.join(equal, digest, "left").join(found, F.col("first_id") == F.col("id"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id")))
 

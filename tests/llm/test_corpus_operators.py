@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -91,6 +92,27 @@ def test_similar_documents_form_components(docs, width, percent):
         assert [tuple(got[3 * k])[1:] for k in range(len(sets))] == [(len(s), 3 * label[k]) for k, s in enumerate(sets)]
 
 
+def test_many_short_documents_are_compared_in_bounded_memory(spark):
+    sets = [np.array([k, k + 1, k + 2, 10_000 + k // 2], np.uint64) for k in range(6000)]
+    tracemalloc.start()
+    pairs = sum(len(a) for a, _ in similar.linked_pairs(sets, np.ones(len(sets), bool), 60))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pairs == 6000 + 2 * 3000 and peak < 400_000_000
+
+
+def test_similar_documents_meet_across_small_blocks(spark):
+    pick = random.Random(3)
+    words = [f"w{k}" for k in range(30)]
+    rows = [(k, " ".join(pick.choices(words, k=3) + words)) for k in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    together = similar.similar_groups(docs, 1, 90).collect()
+    apart = similar.similar_groups(docs, 1, 90, guides=1, block_docs=4).collect()
+    near = similar.similar_groups(docs, 2, 85, guides=1, block_docs=4).collect()
+    assert sorted(together) == sorted(apart)
+    assert sorted(near) == sorted(similar.similar_groups(docs, 2, 85).collect())
+
+
 def test_strings_that_occur_elsewhere_are_removed(docs):
     data, width = [(t or "").encode() for t in texts()], 60
     counts = collections.Counter(d[i:i + width] for d in data for i in range(len(d) - width + 1))
