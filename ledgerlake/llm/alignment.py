@@ -93,8 +93,8 @@ def align(texts: pa.Array, a: ByteTokens, b: PieceTokens, decimals: pa.Array) ->
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     plain = texts.to_pylist()
     both = [a.encode(plain), b.encode(plain)]
-    wanted, nothing = pc.binary_join_element_wise(pa.scalar(b"", pa.large_binary()), texts.cast(pa.large_binary()), pa.scalar(b" ", pa.large_binary())), \
-        pa.scalar(b"", pa.large_binary())
+    nothing, space = pa.scalar(b"", pa.large_binary()), pa.scalar(b" ", pa.large_binary())
+    wanted = pc.binary_join_element_wise(nothing, texts.cast(pa.large_binary()), space)
     kept = pc.greater(pc.binary_length(texts), 0)
     for side, tokens in zip((a, b), both):
         kept = pc.and_(kept, pc.equal(spelled(tokens, side.bytes, nothing), wanted))
@@ -118,7 +118,7 @@ def align(texts: pa.Array, a: ByteTokens, b: PieceTokens, decimals: pa.Array) ->
             pa.array(digests, pa.string()), *linked]
 
 
-def aligned_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, block_chars: int = 1_000_000) -> DataFrame:
+def aligned_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, block_chars: int = 500_000) -> DataFrame:
     """Encode every text with both vocabularies and link the tokens that end together.
 
     ``docs`` has ``doc_id`` and ``text``; the two paths name vocabulary files, read here and sent to the tasks (2 MB
@@ -140,6 +140,17 @@ def aligned_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, bloc
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, ALIGNED)
 
 
+def with_few_links(batches: Iterator[pa.RecordBatch], most: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches of aligned texts into runs of rows with about ``most`` links."""
+    for batch in batches:
+        upto = np.cumsum(pc.list_value_length(batch.column("a_ids")).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < len(upto):
+            last = max(first + 1, int(np.searchsorted(upto, (upto[first - 1] if first else 0) + most, side="right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """How many links of the whole corpus hold each pair of ids: ``a``, ``b``, ``links``, and whether no other ``a`` has more with this ``b``.
 
@@ -147,7 +158,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = pa.table({"a": pa.array([], pa.int32()), "b": pa.array([], pa.int32()), "links": pa.array([], pa.int64())})
-        for batch in batches:
+        for batch in with_few_links(batches):
             new = pa.table({"a": pc.list_flatten(batch.column("a_ids")), "b": pc.list_flatten(batch.column("b_ids"))})
             new = new.append_column("links", pa.array(np.ones(len(new), np.int64)))
             total = pa.concat_tables([total, new]).group_by(["a", "b"], use_threads=False).aggregate([("links", "sum")])
@@ -176,7 +187,7 @@ def with_pair_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, links, best = known.value
-        for batch in batches:
+        for batch in with_few_links(batches):
             a, b = batch.column("a_ids"), batch.column("b_ids")
             at = pc.index_in(pc.add(pc.multiply(pc.list_flatten(a).cast(pa.int64()), wide), pc.list_flatten(b).cast(pa.int64())), keys)
             sizes = pc.list_value_length(a).cast(pa.int64())
