@@ -49,7 +49,7 @@ def spread_for_parsing(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-def _unquote_ident(c: Column) -> Column:
+def unquoted(c: Column) -> Column:
     """An identifier without its backticks (doubled backticks inside become one), lower case."""
     c = F.trim(c)
     inner = F.replace(F.substring(c, F.lit(2), F.length(c) - 2), F.lit("``"), F.lit("`"))
@@ -65,11 +65,11 @@ def parse_insert(text: Column) -> Column:
     when the text is a complete INSERT with well-formed tuples).
     """
     header_ok = text.rlike(INSERT_RE)
-    table = _unquote_ident(F.regexp_extract(text, INSERT_RE, 1))
+    table = unquoted(F.regexp_extract(text, INSERT_RE, 1))
     col_text = F.regexp_extract(text, INSERT_RE, 2)
     body = F.regexp_extract(text, INSERT_RE, 3)
     columns = F.when(F.trim(col_text) != "",
-                     F.transform(F.split(col_text, ","), _unquote_ident))
+                     F.transform(F.split(col_text, ","), unquoted))
     body_ok = body.rlike(VALUES_BODY_RE)
     tuples = F.transform(
         F.regexp_extract_all(body, F.lit(TUPLE_BODY_RE), 1),
@@ -111,13 +111,12 @@ def convert_token(tok: Column, field: T.StructField) -> Column:
         zero_x = F.when(tok.rlike(r"^0[xX][0-9A-Fa-f]+$"), F.substring(tok, 3, F.length(tok)))
         is_bits = tok.rlike(r"^[bB]'[01]*'$")
         if width is not None:
-            nbytes = max(1, math.ceil(width / 8))
             text = _token_text(tok, unescape=False)
-            digits_hex = (F.when(is_bits, F.conv(hexed, 2, 16))
-                          .when(zero_x.isNotNull(), zero_x)
-                          .when(text.rlike(r"^\d+$"), F.conv(text, 10, 16)))
-            value = F.when(is_hex, F.try_to_binary(hexed, F.lit("hex"))).otherwise(
-                F.try_to_binary(F.lpad(digits_hex, 2 * nbytes, "0"), F.lit("hex")))
+            bits = (F.when(is_bits, hexed).when(is_hex, F.conv(hexed, 16, 2)).when(zero_x.isNotNull(), F.conv(zero_x, 16, 2))
+                    .when(text.rlike(r"^\d+$") & (text.try_cast("decimal(38,0)") < F.lit(2**width).cast("decimal(38,0)")), F.conv(text, 10, 2)))
+            bits = F.regexp_replace(bits, "^0+(?=.)", "")
+            # A number that needs more bits than the column has doesn't convert, so its statement is rejected.
+            value = F.when(F.length(bits) <= width, F.try_to_binary(F.lpad(F.conv(bits, 2, 16), 2 * math.ceil(width / 8), "0"), F.lit("hex")))
         else:
             value = (F.when(is_hex, F.try_to_binary(hexed, F.lit("hex")))
                      .when(zero_x.isNotNull(), F.try_to_binary(zero_x, F.lit("hex")))

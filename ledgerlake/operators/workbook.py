@@ -25,12 +25,16 @@ import re
 import uuid
 import xml.etree.ElementTree as ET
 import zipfile
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 from xml.sax.saxutils import escape
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
-from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
+from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from ledgerlake.session import ensure_checkpoint_dir, filesystem, qualified
 
@@ -172,10 +176,11 @@ _STYLES = (
     '<xf numFmtId="14" fontId="0" fillId="0" borderId="0" xfId="0" applyNumberFormat="1"/>'
     '</cellXfs></styleSheet>')
 _EPOCH = dt.datetime(1899, 12, 30)
-_MICROS_PER_DAY = decimal.Decimal(86_400_000_000)
-_SERIAL_STEP = decimal.Decimal("1e-15")
+_EPOCH_DAYS = (_EPOCH - dt.datetime(1970, 1, 1)).days
+_MICROS_PER_DAY = 86_400_000_000
+_EPOCH_MICROS = _EPOCH_DAYS * _MICROS_PER_DAY
 _LITERAL_ESCAPE = re.compile(r"_(?=x[0-9A-Fa-f]{4}_)")
-_ILLEGAL_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
+_ALTERED_IN_XML = re.compile(r"[\x00-\x08\x0b\x0c\x0d-\x1f￾￿]")
 
 
 def column_letter(index: int) -> str:
@@ -188,37 +193,40 @@ def column_letter(index: int) -> str:
     return name
 
 
-def _text_cell(ref: str, text: str) -> str:
+def _safe_text(text: str) -> str:
     if len(text) > MAX_CELL_CHARS:
-        raise ValueError(f"cell {ref} holds {len(text)} characters; a cell holds at most {MAX_CELL_CHARS}")
+        raise ValueError(f"a cell would hold {len(text)} characters; a cell holds at most {MAX_CELL_CHARS}")
     # Text that already looks like an escape keeps its underscore as _x005F_;
-    # characters XML cannot hold are written as _xHHHH_.
+    # characters that XML cannot hold or would change are written as _xHHHH_.
     safe = _LITERAL_ESCAPE.sub("_x005F_", text)
-    safe = _ILLEGAL_XML.sub(lambda m: f"_x{ord(m.group(0)):04X}_", safe)
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(safe)}</t></is></c>'
-
-
-def _cell(ref: str, value) -> str:
-    if value is None:
-        return ""
-    if isinstance(value, bool):
-        return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
-    if isinstance(value, decimal.Decimal):
-        return f'<c r="{ref}" s="2"><v>{value}</v></c>'
-    if isinstance(value, (int, float)):
-        return f'<c r="{ref}"><v>{value!r}</v></c>'
-    if isinstance(value, dt.datetime):
-        # Exact decimal text of the day serial: 15 fractional digits (86 ns)
-        # keep every microsecond when the file is read back.
-        micros = (value.replace(tzinfo=None) - _EPOCH) // dt.timedelta(microseconds=1)
-        serial = (decimal.Decimal(micros) / _MICROS_PER_DAY).quantize(_SERIAL_STEP)
-        return f'<c r="{ref}" s="1"><v>{serial}</v></c>'
-    if isinstance(value, dt.date):
-        serial = (value - _EPOCH.date()).days
-        return f'<c r="{ref}" s="3"><v>{serial}</v></c>'
-    if isinstance(value, (bytes, bytearray)):
-        return _text_cell(ref, bytes(value).hex())
-    return _text_cell(ref, str(value))
+    return escape(_ALTERED_IN_XML.sub(lambda m: f"_x{ord(m.group(0)):04X}_", safe))
+
+
+def _day_serial(micros: int) -> str:
+    """Days since 1899-12-30 with 15 fractional digits (86 ps), which keep every microsecond when the file is read back."""
+    days, rest = divmod(micros - _EPOCH_MICROS, _MICROS_PER_DAY)
+    fraction = (rest * 10**15 + _MICROS_PER_DAY // 2) // _MICROS_PER_DAY
+    return f"{days}.{fraction:015d}"
+
+
+def _column_cells(letter: str, column: pa.Array, first_row: int) -> list[str]:
+    """The cells of one column for successive rows; NULL gives no cell."""
+    kind, style = column.type, ""
+    if pa.types.is_timestamp(kind):
+        texts, style = [None if v is None else _day_serial(v) for v in column.cast(pa.timestamp("us", kind.tz)).cast(pa.int64()).to_pylist()], ' s="1"'
+    elif pa.types.is_date(kind):
+        texts, style = pc.add(column.cast(pa.int32()), -_EPOCH_DAYS).to_pylist(), ' s="3"'
+    elif pa.types.is_decimal(kind):
+        texts, style = column.to_pylist(), ' s="2"'
+    elif pa.types.is_boolean(kind):
+        texts, style = column.cast(pa.int8()).to_pylist(), ' t="b"'
+    elif pa.types.is_integer(kind) or pa.types.is_floating(kind):
+        texts = column.to_pylist()
+    else:
+        binary = pa.types.is_binary(kind) or pa.types.is_large_binary(kind)
+        return ["" if v is None else f'<c r="{letter}{row}" t="inlineStr"><is><t xml:space="preserve">{_safe_text(v.hex() if binary else str(v))}</t></is></c>'
+                for row, v in enumerate(column.to_pylist(), first_row)]
+    return ["" if v is None else f'<c r="{letter}{row}"{style}><v>{v}</v></c>' for row, v in enumerate(texts, first_row)]
 
 
 class WorkbookFile:
@@ -240,16 +248,14 @@ class WorkbookFile:
                 for i, w in enumerate(widths) if w) + "</cols>")
         self._sheet.write("<sheetData>")
         self.rows = 0
-        self._write_row(list(header))
+        self.add([pa.array([name]) for name in header])
 
-    def _write_row(self, values: Sequence) -> None:
-        r = self.rows + 1
-        cells = "".join(_cell(f"{column_letter(i)}{r}", v) for i, v in enumerate(values))
-        self._sheet.write(f'<row r="{r}">{cells}</row>')
-        self.rows += 1
-
-    def add(self, values: Sequence) -> None:
-        self._write_row(values)
+    def add(self, columns: Sequence[pa.Array]) -> None:
+        """Append rows given as columns of equal length."""
+        first = self.rows + 1
+        cells = [_column_cells(column_letter(i), column, first) for i, column in enumerate(columns)]
+        self._sheet.write("".join(f'<row r="{row}">{"".join(parts)}</row>' for row, parts in enumerate(zip(*cells), first)))
+        self.rows += len(columns[0])
 
     def close(self) -> None:
         self._sheet.write("</sheetData></worksheet>")
@@ -298,54 +304,75 @@ def read_workbook(data: bytes) -> tuple[list[str], list[list]]:
 
 @dataclass
 class WorkbookCommitMessage(WriterCommitMessage):
-    files: list  # (temporary path, final name, data rows)
+    files: list  # (temporary path, name of the workbook it belongs to, partition, sequence)
+
 
+class WorkbookWriter(DataSourceArrowWriter):
+    """Writes each partition's rows to workbooks. With the option ``routed``, the last two columns are the name of the
+    workbook that a row belongs to and that workbook's column widths; rows of a workbook must be neighbours."""
 
-class WorkbookWriter(DataSourceWriter):
     def __init__(self, options: dict, schema: T.StructType):
         self.path = options["path"].rstrip("/")
         self.run_id = options.get("run_id") or uuid.uuid4().hex
         self.widths = json.loads(options.get("widths", "null"))
         self.max_rows = int(options.get("max_rows", MAX_SHEET_DATA_ROWS))
-        self.header = [f.name for f in schema.fields]
+        self.routed = options.get("routed") == "true"
+        self.header = [f.name for f in schema.fields][:-2 if self.routed else None]
 
     def _temporary(self) -> str:
         return f"{self.path}/_temporary/{self.run_id}"
 
-    def write(self, iterator: Iterator) -> WorkbookCommitMessage:
+    def _parts(self, batch: pa.RecordBatch) -> Iterator[tuple[str | None, list | None, pa.RecordBatch]]:
+        """Runs of rows of one workbook, with its name and column widths."""
+        if not self.routed:
+            yield None, self.widths, batch
+            return
+        names = batch.column(batch.num_columns - 2).to_pylist()
+        first = 0
+        for last in range(1, len(names) + 1):
+            if last == len(names) or names[last] != names[first]:
+                yield names[first], batch.column(batch.num_columns - 1)[first].as_py(), batch.slice(first, last - first)
+                first = last
+
+    def write(self, iterator: Iterator[pa.RecordBatch]) -> WorkbookCommitMessage:
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         partition, attempt = ctx.partitionId(), ctx.attemptNumber()
         fs, base = filesystem(self._temporary())
         fs.create_dir(base, recursive=True)
-        files, book, stream, seq = [], None, None, 0
-        for row in iterator:
-            if book is None or book.rows - 1 >= self.max_rows:
-                if book is not None:
-                    book.close()
-                    stream.close()
-                    files.append((tmp, final, book.rows - 1))
-                final = f"part-{partition:05d}-{seq:04d}.xlsx"
-                tmp = f"{base}/{partition:05d}-{attempt}-{final}"
-                stream = fs.open_output_stream(tmp)
-                book = WorkbookFile(stream, self.header, self.widths)
-                seq += 1
-            book.add(list(row))
+        files, book, stream, current = [], None, None, None
+        for name, widths, rows in (part for batch in iterator for part in self._parts(batch)):
+            while rows.num_rows:
+                if book is None or name != current or book.rows - 1 >= self.max_rows:
+                    if book is not None:
+                        book.close()
+                        stream.close()
+                    current, tmp = name, f"{base}/{partition:05d}-{attempt}-{len(files):05d}.xlsx"
+                    files.append((tmp, name, partition, len(files)))
+                    stream = fs.open_output_stream(tmp)
+                    book = WorkbookFile(stream, self.header, widths)
+                fitting = rows.slice(0, self.max_rows - book.rows + 1)
+                book.add(fitting.columns[:len(self.header)])
+                rows = rows.slice(fitting.num_rows)
         if book is not None:
             book.close()
             stream.close()
-            files.append((tmp, final, book.rows - 1))
         return WorkbookCommitMessage(files=files)
 
     def commit(self, messages: list) -> None:
         fs, base = filesystem(self.path)
-        moved = 0
-        for message in messages:
-            for tmp, final, _rows in (message.files if message else []):
-                fs.move(tmp, f"{base}/{final}")
-                moved += 1
-        if moved == 0:
+        files = sorted((f for m in messages if m for f in m.files), key=lambda f: (f[2], f[3]))
+        parts: dict[str | None, int] = {}
+        several = {name for name, n in Counter(f[1] for f in files).items() if n > 1}
+        for tmp, name, partition, sequence in files:
+            if self.routed:
+                parts[name] = parts.get(name, 0) + 1
+                final = workbook_name(name) + (f"-{parts[name]:04d}" if name in several else "")
+            else:
+                final = f"part-{partition:05d}-{sequence:04d}"
+            fs.move(tmp, f"{base}/{final}.xlsx")
+        if not files and not self.routed:
             with fs.open_output_stream(f"{base}/part-00000-0000.xlsx") as stream:
                 WorkbookFile(stream, self.header, self.widths).close()
         fs.delete_dir(filesystem(self._temporary())[1])
@@ -358,6 +385,11 @@ class WorkbookWriter(DataSourceWriter):
             fs.delete_dir(temp)
 
 
+def workbook_name(name: str | None) -> str:
+    """A file name for a workbook: the text itself, with a %XX code for every character that a path can't hold."""
+    return quote(name or "", safe=" ()+,@=&$!'") or "%00"
+
+
 class WorkbookDataSource(DataSource):
     """Write-only data source: ``df.write.format("ledgerlake_workbook").save(path)``."""
 
@@ -375,6 +407,15 @@ def _check_writable(schema: T.StructType) -> None:
             raise TypeError(f"column {f.name}: nested values cannot be written to a sheet")
 
 
+def _new_folder(spark: SparkSession, path: str) -> str:
+    path = qualified(spark, path)
+    fs, local = filesystem(path)
+    if fs.get_file_info(local).type.name != "NotFound":
+        raise FileExistsError(path)
+    spark.dataSource.register(WorkbookDataSource)
+    return path
+
+
 def write_workbooks(spark: SparkSession, df: DataFrame, path: str, order_by: Sequence[str] | None = None,
                     widths: dict[str, int] | None = None, max_rows: int = MAX_SHEET_DATA_ROWS) -> None:
     """Write ``df`` as workbooks under ``path`` (which must not exist yet).
@@ -384,15 +425,31 @@ def write_workbooks(spark: SparkSession, df: DataFrame, path: str, order_by: Seq
     default to :func:`column_widths` (one extra aggregate over ``df``).
     """
     _check_writable(df.schema)
-    path = qualified(spark, path)
-    fs, local = filesystem(path)
-    if fs.get_file_info(local).type.name != "NotFound":
-        raise FileExistsError(path)
+    path = _new_folder(spark, path)
     if widths is None:
         widths = {r["column_name"]: r["width"] for r in column_widths(df).collect()}
     ordered = df.orderBy(*order_by) if order_by else df
-    spark.dataSource.register(WorkbookDataSource)
     (ordered.write.format(FORMAT_NAME).mode("append")
      .option("path", path).option("run_id", uuid.uuid4().hex)
      .option("widths", json.dumps([widths.get(f.name) for f in df.schema.fields]))
      .option("max_rows", str(max_rows)).save())
+
+
+def write_routed_workbooks(spark: SparkSession, df: DataFrame, path: str, name_column: str, order_by: Sequence[str] = (),
+                           max_rows: int = MAX_SHEET_DATA_ROWS) -> None:
+    """Write one workbook for each value of ``name_column``, named after it, in a single job.
+
+    Rows are sorted by that column, then by ``order_by``, and every task sends its rows to the workbooks that they belong to. The column itself isn't written. A workbook
+    with more rows than a sheet holds, or with rows in several tasks, has numbered files (``name-0001.xlsx``). Column widths fit each workbook's own rows.
+    """
+    data = [f for f in df.schema.fields if f.name != name_column]
+    _check_writable(T.StructType(data))
+    path = _new_folder(spark, path)
+    longest = df.groupBy(F.col(name_column).cast("string").alias("_of")).agg(
+        *[F.max(F.length(rendered_text(F.col(f"`{f.name}`"), f.dataType))).alias(f"_w{k}") for k, f in enumerate(data)])
+    widths = longest.select("_of", F.array(*[F.greatest(F.coalesce(f"_w{k}", F.lit(0)), F.lit(len(f.name))) + WIDTH_PADDING
+                                             for k, f in enumerate(data)]).alias("_widths"))
+    rows = df.withColumn("_workbook", F.col(name_column).cast("string")).join(widths, F.col("_workbook").eqNullSafe(F.col("_of")))
+    (rows.orderBy("_workbook", *order_by).select(*[F.col(f"`{f.name}`") for f in data], "_workbook", "_widths")
+     .write.format(FORMAT_NAME).mode("append").option("path", path).option("run_id", uuid.uuid4().hex)
+     .option("routed", "true").option("max_rows", str(max_rows)).save())
