@@ -317,6 +317,7 @@ class WorkbookWriter(DataSourceArrowWriter):
         self.widths = json.loads(options.get("widths", "null"))
         self.max_rows = int(options.get("max_rows", MAX_SHEET_DATA_ROWS))
         self.routed = options.get("routed") == "true"
+        self.expected = json.loads(options.get("expected", "[]"))
         self.header = [f.name for f in schema.fields][:-2 if self.routed else None]
 
     def _temporary(self) -> str:
@@ -372,9 +373,10 @@ class WorkbookWriter(DataSourceArrowWriter):
             else:
                 final = f"part-{partition:05d}-{sequence:04d}"
             fs.move(tmp, f"{base}/{final}.xlsx")
-        if not files and not self.routed:
-            with fs.open_output_stream(f"{base}/part-00000-0000.xlsx") as stream:
-                WorkbookFile(stream, self.header, self.widths).close()
+        empty = [workbook_name(n) for n in self.expected if n not in parts] if self.routed else [] if files else ["part-00000-0000"]
+        for final in empty:
+            with fs.open_output_stream(f"{base}/{final}.xlsx") as stream:
+                WorkbookFile(stream, self.header, self.widths or [len(h) + WIDTH_PADDING for h in self.header]).close()
         fs.delete_dir(filesystem(self._temporary())[1])
         with fs.open_output_stream(f"{base}/_SUCCESS"):
             pass
@@ -436,11 +438,12 @@ def write_workbooks(spark: SparkSession, df: DataFrame, path: str, order_by: Seq
 
 
 def write_routed_workbooks(spark: SparkSession, df: DataFrame, path: str, name_column: str, order_by: Sequence[str] = (),
-                           max_rows: int = MAX_SHEET_DATA_ROWS) -> None:
+                           expected: Sequence[str] = (), max_rows: int = MAX_SHEET_DATA_ROWS) -> None:
     """Write one workbook for each value of ``name_column``, named after it, in a single job.
 
     Rows are sorted by that column, then by ``order_by``, and every task sends its rows to the workbooks that they belong to. The column itself isn't written. A workbook
     with more rows than a sheet holds, or with rows in several tasks, has numbered files (``name-0001.xlsx``). Column widths fit each workbook's own rows.
+    ``expected`` names workbooks that are written with only a header when they have no rows.
     """
     data = [f for f in df.schema.fields if f.name != name_column]
     _check_writable(T.StructType(data))
@@ -452,4 +455,4 @@ def write_routed_workbooks(spark: SparkSession, df: DataFrame, path: str, name_c
     rows = df.withColumn("_workbook", F.col(name_column).cast("string")).join(widths, F.col("_workbook").eqNullSafe(F.col("_of")))
     (rows.orderBy("_workbook", *order_by).select(*[F.col(f"`{f.name}`") for f in data], "_workbook", "_widths")
      .write.format(FORMAT_NAME).mode("append").option("path", path).option("run_id", uuid.uuid4().hex)
-     .option("routed", "true").option("max_rows", str(max_rows)).save())
+     .option("routed", "true").option("expected", json.dumps(list(expected))).option("max_rows", str(max_rows)).save())

@@ -192,6 +192,7 @@ def restored_tax_report(spark: SparkSession, path: str, start: str = "2025-02-01
     kept = new_work_path(spark, "restored_tax_report")
     report.write.parquet(kept)
     report = spark.read.schema(report.schema).parquet(kept)
-    write_routed_workbooks(spark, report, output, "database", ["invoice", "invoice_date", "order_id"])
+    write_routed_workbooks(spark, report, output, "database", ["invoice", "invoice_date", "order_id"],
+                           expected=[r[0] for r in tables["_status"].where("patched").select("database").collect()])
     tables["_status"].where("not patched").select("database").orderBy("database").write.text(f"{output}/_left_out.txt")
     return report
