@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlake.functions.dates import day_range, month_start
 from ledgerlake.functions.money import MONEY_TYPE, scale_money, tax_bucket
@@ -38,8 +38,8 @@ PST = "CAPST"
 ACTIVE = "ACTIVE"
 ABORTED = "ABORTED"
 
-# Pieces that an order's parts are dealt into where they meet the order's invoices.
-ORDER_PIECES = 16
+# An order with more parts than this is dealt out to several tasks where its parts meet its invoices.
+PIECE_PARTS = 200_000
 
 SUMMARY_COLUMNS = ["invoice", "invoice_date", "order_id", "subtotal", "total_gst",
                    "total_pst", "total_amount"]
@@ -272,13 +272,14 @@ def sort_by_invoice(summary: DataFrame) -> DataFrame:
 def invoice_tax_lines(invoices: DataFrame, orders: DataFrame, parts: DataFrame,
                       tax_prices: DataFrame, regions: DataFrame,
                       start: str | dt.date | None, end: str | dt.date | None,
-                      latest: bool | None = None, pieces: int = ORDER_PIECES) -> DataFrame:
+                      latest: bool | None = None, piece_parts: int = PIECE_PARTS) -> DataFrame:
     """The report's line set before grouping: one row per pair of a tax line
     and a kept invoice of its part's order.
 
     This is the only place the many-to-many pairs are materialised. Parts are
-    paired with invoices first, each order's in ``pieces`` parts so that a large
-    order is shared by several tasks; tax lines then join on the part.
+    paired with invoices first; tax lines then join on the part. An order with more than
+    ``piece_parts`` parts is dealt out in pieces of about that size, each with
+    its own copy of the order's invoices; other orders and their invoices stay as they are.
     """
     inv = invoice_orders(_kept(invoices, latest, start, end), orders)
     inv_cols = ([F.col("tenant")] if _has(invoices, "tenant") else []) + [
@@ -289,8 +290,11 @@ def invoice_tax_lines(invoices: DataFrame, orders: DataFrame, parts: DataFrame,
         "qb_amount",
         F.col("created_date").alias("invoice_date"),
     ]
-    part_pieces = reported_parts(parts).withColumn("piece", F.pmod(F.xxhash64("part_id"), F.lit(pieces)).cast("int"))
-    inv_pieces = inv.select(*inv_cols, F.explode(F.sequence(F.lit(0), F.lit(pieces - 1))).alias("piece"))
+    wanted = reported_parts(parts, inv)
+    large = wanted.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / piece_parts).cast("int").alias("_pieces")).where("_pieces > 1")
+    pieces = F.coalesce("_pieces", F.lit(1))
+    part_pieces = wanted.join(large, "order_id", "left").withColumn("piece", F.pmod(F.xxhash64("part_id"), pieces).cast("int")).drop("_pieces")
+    inv_pieces = inv.select(*inv_cols).join(large, "order_id", "left").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("_pieces")
     pairs = taxed_part_lines(tax_prices, part_pieces.join(inv_pieces, ["order_id", "piece"]), regions)
     out = ([F.col("tenant")] if _has(invoices, "tenant") else []) + [
         "invoice", F.col("order_serial").alias("order_id"), "invoice_amount", "qb_amount",
@@ -446,3 +450,31 @@ def monthly_tax_overview(monthly_summary: DataFrame) -> DataFrame:
         F.sum("total_gst").cast(MONEY_TYPE).alias("total_gst"),
         F.sum("total_pst").cast(MONEY_TYPE).alias("total_pst"),
         F.sum("total_amount").cast(MONEY_TYPE).alias("total_amount"))
+
+
+def invoice_tax_shares(invoices: DataFrame, orders: DataFrame, parts: DataFrame,
+                       tax_prices: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each order's GST and PST shared out among its kept invoices, in whole cents.
+
+    Unlike the summary's taxes, which repeat on every invoice of an order, the shares of an order add up to its tax
+    exactly. They follow the invoices' positive amounts (equal shares where there are none): each invoice gets the rounded tax up to
+    and including it, less what went to those before it.
+    """
+    inv = invoice_orders(kept_invoices(current_invoices(invoices)), orders)
+    taxes = order_tax_totals(taxed_part_lines(tax_prices, reported_parts(parts), regions))
+    whole = Window.partitionBy("order_id")
+    upto = whole.orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    positive = F.greatest("amount", F.lit(0)).cast("decimal(18,0)")
+    weighed = inv.join(taxes, "order_id").withColumn("_weight", F.when(F.sum(positive).over(whole) > 0, positive).otherwise(1).cast("decimal(18,0)"))
+    weighed = weighed.withColumn("_all", F.sum("_weight").over(whole).cast("decimal(18,0)")).withColumn("_upto", F.sum("_weight").over(upto).cast("decimal(18,0)"))
+
+    def share(tax: str) -> F.Column:
+        cents = (F.coalesce(tax, F.lit(0)) * 100).cast("decimal(18,0)")
+        given = lambda weight: F.round(cents * weight / F.col("_all"), 0)
+        return (given(F.col("_upto")) - given((F.col("_upto") - F.col("_weight")).cast("decimal(18,0)"))).cast("decimal(36,0)") * F.lit("0.01").cast("decimal(2,2)")
+
+    return weighed.select(
+        F.col("id").alias("invoice_id"), F.col("order_id").alias("order_key"), "tenant", F.col("search_serial").alias("invoice"),
+        F.col("created_date").alias("invoice_date"), F.coalesce("order_gst", F.lit(0)).cast(MONEY_TYPE).alias("order_gst"),
+        F.coalesce("order_pst", F.lit(0)).cast(MONEY_TYPE).alias("order_pst"), share("order_gst").cast(MONEY_TYPE).alias("gst"),
+        share("order_pst").cast(MONEY_TYPE).alias("pst"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import pandas as pd
 import pyarrow as pa
@@ -28,7 +29,7 @@ PIECE_CHARS = 1_000_000
 #: What may open and still be open where a piece begins; the first is plain text.
 OPENERS = ["", "'", '"', "`", "/*"]
 _QUOTED = r"""'(?:[^'\\]++|\\.|'')*+'|"(?:[^"\\]++|\\.|"")*+"|`(?:[^`]++|``)*+`"""
-_COMMENT = r"(?:\#|--(?=\s))[^\n]*+(?:\n|\Z)|/\*(?:[^*]++|\*(?!/))*+\*/"
+_COMMENT = r"(?:\#|--(?=\s))[^\n]*+|/\*(?:[^*]++|\*(?!/))*+\*/"
 _SINGLE = r"/(?!\*)|-(?!-\s)"
 #: Text up to a semicolon, or up to something that isn't closed within the piece.
 _CLOSED = re.compile(rf"(?:[^;'\"`\#/\-]++|{_QUOTED}|{_COMMENT}|{_SINGLE})*+", re.DOTALL)
@@ -61,9 +62,9 @@ def script_stamp(file_name: Column) -> Column:
 
 def script_files(spark: SparkSession, path: str) -> DataFrame:
     """The files in a folder, without reading them: ``path``, ``file_name``, ``database`` and ``taken_at``."""
-    name = F.element_at(F.split("path", "/"), -1)
-    return spark.read.format("binaryFile").load(path).select("path", name.alias("file_name")).select(
-        "path", "file_name", database_of(F.col("file_name")).alias("database"), script_stamp(F.col("file_name")).alias("taken_at"))
+    paths = [unquote(file) for file in spark.read.format("binaryFile").load(path).inputFiles()]  # empty files too
+    files = spark.createDataFrame([(file, file.rsplit("/", 1)[-1]) for file in paths], "path string, file_name string")
+    return files.select("path", "file_name", database_of(F.col("file_name")).alias("database"), script_stamp(F.col("file_name")).alias("taken_at"))
 
 
 # --------------------------------------------------------------------------- statements

@@ -33,7 +33,7 @@ from xml.sax.saxutils import escape
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from ledgerlake.session import ensure_checkpoint_dir, filesystem, qualified
@@ -97,29 +97,20 @@ def shard_ranges(spark: SparkSession, df: DataFrame, keys: Sequence[str],
     contiguous shards of equal size (within one row).
 
     The sort is checkpointed (written to the shared checkpoint folder) so
-    both passes below see the same partitions; per-partition row counts,
-    one number per partition, give each partition's global offset, and
-    each row's place is offset + its index within the partition. Returns
-    one row per shard: shard, first and last sort keys, rows.
+    both passes below see the same partitions. Running sums over one small row per
+    partition give each partition's offset; a row's place is that offset plus its index
+    within the partition. Returns one row per shard: shard, first and last sort keys, rows.
     """
     ensure_checkpoint_dir(spark)
-    sorted_df = df.orderBy(*keys).withColumn("_local", F.monotonically_increasing_id()).checkpoint()
-    pid = F.shiftright(F.col("_local"), 33)
-    counts = sorted_df.groupBy(pid.alias("pid")).count().collect()
-    total = sum(r["count"] for r in counts)
-    if total == 0:
-        key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-        fields = (["shard int"] + [f"first_{k} {key_types[k]}" for k in keys]
-                  + [f"last_{k} {key_types[k]}" for k in keys] + ["rows bigint"])
-        return spark.createDataFrame([], ", ".join(fields))
-    shards = math.ceil(total / target_rows)
-    offsets, running = {}, 0
-    for r in sorted(counts, key=lambda r: r["pid"]):
-        offsets[r["pid"]] = running
-        running += r["count"]
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
-    index = offset_map[pid] + F.col("_local").bitwiseAND(F.lit((1 << 33) - 1))
-    shard = F.floor(index * shards / total).cast("int")
+    sorted_df = df.orderBy(*keys).withColumn("_local", F.monotonically_increasing_id()).withColumn(
+        "_partition", F.shiftright("_local", 33)).checkpoint()
+    counts = sorted_df.groupBy("_partition").agg(F.count(F.lit(1)).alias("_rows"))
+    everything = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_partition", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"), F.sum("_rows").over(everything).alias("_total"))
+    sorted_df = sorted_df.join(offsets, "_partition")
+    index = F.col("_offset") + F.col("_local").bitwiseAND(F.lit((1 << 33) - 1))
+    shard = F.expr(f"(_index * ceil(_total / {int(target_rows)})) div _total").cast("int")
     placed = sorted_df.withColumn("_index", index).withColumn("shard", shard)
     first = F.min(F.struct("_index", *keys))
     last = F.max(F.struct("_index", *keys))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.functions.dates import calendar_day
 from ledgerlake.functions.money import scale_money
 from ledgerlake.operators import invoices as inv
+from ledgerlake.operators.stock import stock_on_hand
 from ledgerlake.plans.sales import SalesTables
 from ledgerlake.session import new_work_path
 from ledgerlake.sources.tables import read_table
@@ -175,3 +176,13 @@ def monthly_tax_overview_report(spark: SparkSession, source: str) -> DataFrame:
 def invoice_tax_by_region_month_report(spark: SparkSession, source: str) -> DataFrame:
     """Tax per tenant, month and region over the report's line set."""
     return inv.invoice_tax_by_region_month(*SalesTables.read(spark, source).args())
+
+
+def invoice_tax_shared_out_report(spark: SparkSession, source: str) -> DataFrame:
+    """Tax per invoice that adds up to each order's tax, for filing."""
+    return inv.invoice_tax_shares(*SalesTables.read(spark, source).args())
+
+
+def stock_on_hand_by_warehouse_report(spark: SparkSession, source: str) -> DataFrame:
+    """Current stock of every variant in every branch warehouse."""
+    return stock_on_hand(read_table(spark, source, "stock_levels"))

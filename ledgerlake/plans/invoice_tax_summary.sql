@@ -21,41 +21,35 @@ kept_invoices AS (
     AND collate(status, 'UNICODE_CI_AI') <> 'ABORTED'
     AND ({{condition}})
 ),
-regions AS (
-  SELECT id,
-         coalesce(collate(tax_type, 'UNICODE_CI_AI') = 'CAGST', FALSE) AS is_gst,
-         coalesce(collate(tax_type, 'UNICODE_CI_AI') = 'CAPST', FALSE) AS is_pst
-  FROM tax_regions
+tax_kinds AS (
+  SELECT id AS region, collate(tax_type, 'UNICODE_CI_AI') AS kind FROM tax_regions
 ),
 wanted_parts AS (
   -- Active parts of the kept invoices' orders, so that other orders' tax lines drop early.
-  SELECT tp.id, tp.order_id
-  FROM order_parts tp
-  LEFT SEMI JOIN kept_invoices k ON tp.order_id = k.order_id
-  WHERE collate(tp.status, 'UNICODE_CI_AI') = 'ACTIVE'
+  SELECT id AS part, order_id
+  FROM order_parts LEFT SEMI JOIN kept_invoices USING (order_id)
+  WHERE collate(order_parts.status, 'UNICODE_CI_AI') = 'ACTIVE'
 ),
-lines AS (
-  SELECT tp.order_id,
-         CASE WHEN ttr.is_gst THEN ROUND(CAST(tptp.price AS DECIMAL(20,0)) * 0.0001BD, 2) ELSE 0 END AS gst,
-         CASE WHEN ttr.is_pst THEN ROUND(CAST(tptp.price AS DECIMAL(20,0)) * 0.0001BD, 2) ELSE 0 END AS pst
-  FROM part_tax_prices tptp
-  JOIN wanted_parts tp ON tptp.part_id = tp.id
-  JOIN regions ttr ON tptp.tax_region_id = ttr.id
-  WHERE tptp.part_id IS NOT NULL
+charged AS (
+  SELECT order_id, coalesce(kind = 'CAGST', FALSE) AS is_gst, coalesce(kind = 'CAPST', FALSE) AS is_pst,
+         ROUND(CAST(price AS DECIMAL(20, 0)) * 0.0001BD, 2) AS tax
+  FROM part_tax_prices
+  JOIN wanted_parts ON part = part_id
+  JOIN tax_kinds ON region = tax_region_id
 ),
 order_tax AS (
-  SELECT order_id, SUM(gst) AS gst, SUM(pst) AS pst FROM lines GROUP BY order_id
+  SELECT order_id, SUM(IF(is_gst, tax, 0)) AS gst, SUM(IF(is_pst, tax, 0)) AS pst FROM charged GROUP BY order_id
+),
+billed AS (
+  -- Each kept invoice in currency units, with its order's serial and taxes.
+  SELECT k.tenant, k.search_serial AS invoice, k.created_date AS invoice_date, sale_orders.search_serial AS order_serial,
+         ROUND(CAST(k.amount AS DECIMAL(20, 0)) * 0.0001BD, 2) AS net, ROUND(CAST(k.qb_amount AS DECIMAL(20, 0)) * 0.01BD, 2) AS booked, gst, pst
+  FROM kept_invoices k
+  JOIN order_tax USING (order_id)
+  JOIN sale_orders ON sale_orders.id = order_id
 )
-SELECT tci.tenant,
-       tci.search_serial AS invoice,
-       tci.created_date AS invoice_date,
-       tso.search_serial AS order_id,
-       CAST(ROUND(CAST(MAX(tci.amount) AS DECIMAL(20,0)) * 0.0001BD, 2) AS DECIMAL(38,2)) AS subtotal,
-       CAST(SUM(ot.gst) AS DECIMAL(38,2)) AS total_gst,
-       CAST(SUM(ot.pst) AS DECIMAL(38,2)) AS total_pst,
-       CAST(ROUND(CAST(MAX(tci.qb_amount) AS DECIMAL(20,0)) * 0.01BD, 2) AS DECIMAL(38,2)) AS total_amount
-FROM kept_invoices tci
-JOIN sale_orders tso ON tci.order_id = tso.id
-JOIN order_tax ot ON ot.order_id = tso.id
-GROUP BY tci.tenant, tci.search_serial, tci.created_date, tso.search_serial
-ORDER BY invoice, tci.tenant, order_id, invoice_date
+FROM billed
+|> AGGREGATE CAST(MAX(net) AS DECIMAL(38, 2)) AS subtotal, CAST(SUM(gst) AS DECIMAL(38, 2)) AS total_gst,
+             CAST(SUM(pst) AS DECIMAL(38, 2)) AS total_pst, CAST(MAX(booked) AS DECIMAL(38, 2)) AS total_amount
+   GROUP BY tenant, invoice, invoice_date, order_serial AS order_id
+|> ORDER BY invoice, tenant, order_id, invoice_date

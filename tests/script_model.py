@@ -30,6 +30,7 @@ def statements(script: str) -> list[tuple[str, bool]]:
         elif c == "#" or (script.startswith("--", at) and (at + 2 >= len(script) or script[at + 2].isspace())):
             end = script.find("\n", at)
             at = len(script) if end < 0 else end
+            text.append(" ")
         elif script.startswith("/*", at):
             end = script.find("*/", at + 2)
             at = len(script) if end < 0 else end + 2
@@ -92,7 +93,7 @@ def replay(script: str) -> tuple[dict[str, list[tuple[str, str]]], dict[str, lis
         if created and ended:
             tables[created[1].lower()] = [(name.strip("`").lower(), kind.lower()) for name, kind in (
                 re.match(r"(`[^`]+`|\w+)\s+(\w+(?:\([^)]*\))?)", part).groups() for part in split_list(created[2])
-                if not re.match(r"(?i)(primary|key|unique|constraint|index)\b", part))]
+                if not re.match(r"(?i)(primary|key|unique|constraint|index|check)\b", part))]
         elif re.match(r"(?i)insert\b", text):
             inserts.append((text, ended))
     rows = {name: [] for name in tables}

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F, types as T
 
 from ledgerlake.functions import (bit_to_int, scale_money, sql_literal, sql_string_literal, text_differs,
                                   text_equals, unescape_sql_string)
+from ledgerlake.functions.literals import SOURCE_TYPE_KEY
+from ledgerlake.operators.backup import spark_field
 from ledgerlake.operators.dump import with_source_types
+from ledgerlake.operators.sql_parse import convert_token, token_ok
 
 
 def test_scale_money_rounds_halves_away_from_zero(spark):
@@ -101,3 +104,16 @@ def test_time_values_round_trip_as_signed_durations(spark):
     parsed = restore_statements(statements, "statement", {"t": schema})
     back = [r[0] for r in rows_of_table(parsed, "t", schema, keep=[]).drop("tuple_no").collect()]
     assert sorted(back, key=repr) == sorted(values, key=repr)
+
+
+def test_numbers_wider_than_their_bit_column_are_refused(spark):
+    field = T.StructField("flags", T.BinaryType(), metadata={SOURCE_TYPE_KEY: "bit(16)"})
+    tokens = ["70000", "65535", "0", "0x1FFFF", "0x0001", "b'101'", "X'05'", "'258'", "18446744073709551616"]
+    df = spark.createDataFrame([(t,) for t in tokens], "t string").coalesce(1).select(convert_token(F.col("t"), field).alias("v"), token_ok(F.col("t"), field).alias("ok"))
+    assert [(r["v"] and bytes(r["v"]), r["ok"]) for r in df.collect()] == [
+        (None, False), (b"\xff\xff", True), (b"\0\0", True), (None, False), (b"\0\x01", True), (b"\0\x05", True), (b"\0\x05", True), (b"\x01\x02", True), (None, False)]
+
+
+def test_source_types_have_spark_types():
+    kinds = {"decimal(10)": "decimal(10,0)", "decimal": "decimal(10,0)", "boolean": "boolean", "int(11) unsigned": "bigint", "int unsigned": "bigint", "bigint unsigned": "decimal(20,0)"}
+    assert {kind: spark_field("c", kind).dataType.simpleString() for kind in kinds} == kinds

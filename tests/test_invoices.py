@@ -60,7 +60,7 @@ def test_golden_report(spark):
 
 def test_golden_line_pairs_match_grouped_report(spark):
     tables = _golden_tables(spark)
-    pairs = inv.invoice_tax_lines(*tables, "2025-02-01", "2025-03-01", latest=False, pieces=2)
+    pairs = inv.invoice_tax_lines(*tables, "2025-02-01", "2025-03-01", latest=False, piece_parts=1)
     # INV-1 and INV-2 share order 1's three lines; INV-6, INV-7 and INV-9 have one each.
     assert pairs.count() == 9
     assert pairs.where("invoice = 'INV-1'").count() == 3
@@ -99,7 +99,7 @@ def test_invoice_lists_match_the_plain_model(spark, data_dir, scale):
     missing = [(i["id"], "no_taxed_active_part" if i["order_id"] in sales.orders else "no_order")
                for i in sales.kept("1900-01-01", "9999-01-01") if i["order_id"] not in taxes]
     got = rows_of(ij.invoices_missing_from_report_report(spark, source), "invoice_id", "reason")
-    assert set(got) <= set(missing)  # an invoice whose serials another one shares may count as present
+    assert sorted(got) == sorted(missing)
     dropped = dict(rows_of(ij.dropped_tax_lines_report(spark, source), "reason", "lines"))
     assert dropped["kept"] == sum(map(len, taxes.values())) and sum(dropped.values()) == len(sales.taxes)
     pairs = sum(len(taxes.get(i["order_id"], [])) for i in sales.kept(ij.REPORT_START, ij.REPORT_END))
@@ -176,7 +176,7 @@ def test_line_pairs_are_the_same_in_any_number_of_pieces(spark, data_dir, scale)
     from ledgerlake.plans.sales import SalesTables
 
     tables = SalesTables.read(spark, f"{data_dir}/{scale}").args()
-    one, many = (inv.invoice_tax_lines(*tables, ij.REPORT_START, ij.REPORT_END, pieces=n) for n in (1, 7))
+    one, many = (inv.invoice_tax_lines(*tables, ij.REPORT_START, ij.REPORT_END, piece_parts=n) for n in (10**9, 50))
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
 
 

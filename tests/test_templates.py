@@ -105,3 +105,16 @@ def test_any_report_is_written_as_workbooks_and_returned(spark, scratch):
     got = write_report(spark, sql, f"{scratch}/books", ["made-up"], "id > 2", order_by=["id"]).collect()
     assert sorted(map(tuple, got)) == [(3, "made-up"), (4, "made-up")]
     assert any(name.endswith(".xlsx") for name in os.listdir(f"{scratch}/books"))
+
+
+@pytest.mark.parametrize("before", ["-- don't\n", "/* it's \"so\" /* nested */ */", "SELECT \"it's\"; ", "SELECT r'\\'; ", "SELECT `it's`; "])
+def test_markers_are_found_after_any_comment_or_quote(before):
+    filled, args = fill_template(f"{before}SELECT '{{{{replace1}}}}', {{{{condition}}}} -- {{{{replace9}}}} stays", ["v"], "x = {{replace1}}")
+    assert filled == f"{before}SELECT :replace1, x = :replace1 -- {{{{replace9}}}} stays" and args == {"replace1": "v"}
+
+
+def test_markers_in_other_quotes_and_names():
+    assert fill_template('SELECT "a {{replace1}}" FROM `t_{{replace2}}`', ["v", "x`y"])[0] == 'SELECT concat("a ", :replace1) FROM `t_x``y`'
+    for sql in ("SELECT {{other}}", "SELECT '{{replace3}}'"):
+        with pytest.raises(ValueError):
+            fill_template(sql, ["v"])

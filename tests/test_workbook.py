@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import glob
+import pathlib
 
 import pytest
 
@@ -125,3 +126,20 @@ def test_text_that_looks_like_an_escape_round_trips(spark, scratch):
     wb.write_workbooks(spark, df, f"{scratch}/esc", order_by=["i"])
     _, rows = _read_all(f"{scratch}/esc")
     assert [r[1] for r in rows] == texts
+
+
+def test_line_ends_of_text_survive(spark, scratch):
+    texts = ["x\r\ny\rz\n", "_x000D_", "\t end "]
+    wb.write_workbooks(spark, spark.createDataFrame([(t,) for t in texts], "note string").coalesce(1), f"{scratch}/out")
+    header, rows = wb.read_workbook(open(f"{scratch}/out/part-00000-0000.xlsx", "rb").read())
+    assert [r[0] for r in rows] == texts
+
+
+def test_rows_go_to_the_workbook_that_they_name(spark, scratch):
+    rows = [(f"{name}", k, "a" * k) for name, most in (("north", 7), ("so/uth", 1), ("a=b", 2)) for k in range(most)]
+    df = spark.createDataFrame(rows, "branch string, number int, note string").repartition(3)
+    wb.write_routed_workbooks(spark, df, f"{scratch}/out", "branch", ["number"], expected=["north", "none"], max_rows=3)
+    books = {p.name: wb.read_workbook(p.read_bytes()) for p in sorted(pathlib.Path(f"{scratch}/out").glob("*.xlsx"))}
+    north = [row for name, (_, found) in books.items() if name.startswith("north") for row in found]
+    assert [r[0] for r in north] == list(range(7)) and "north-0001.xlsx" in books
+    assert books["none.xlsx"] == (["number", "note"], []) and len(books["so%2Futh.xlsx"][1]) == 1 and len(books["a=b.xlsx"][1]) == 2
