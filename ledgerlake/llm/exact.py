@@ -95,14 +95,13 @@ def duplicate_groups(docs: DataFrame, columns: list[str], doc_id: str = "doc_id"
     """Every row's group of equal texts, found by content sort.
 
     Returns the given ``columns`` of ``docs`` as struct ``row``, with ``keep_id`` (the group's
-    smallest id), ``group_size``, ``kept`` (true for one row of each group) and ``text_sha256``
-    inside ``row``. A NULL text equals an empty one. A NULL id counts as larger than
+    smallest id), ``group_size``, ``kept`` (true for one row of each group) and ``text_sha256``. A NULL text equals an empty one. A NULL id counts as larger than
     any other. Of rows that are equal in id and text, one is kept. ``only_kept`` leaves out the other rows.
     """
     normal = normalised(text)
     keyed = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text"),
                         F.substring(normal, 1, 32).alias("head"), F.sha2(normal, 256).alias("digest"),
-                        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
+                        F.struct(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("own")).alias("row"))
     order = [F.col("head"), F.col("digest"), F.col("id").asc_nulls_last()]
     ordered = (keyed.repartitionByRange(*order).sortWithinPartitions(*order)
                .select("id", normalised("text").alias("text"),
@@ -121,7 +120,7 @@ def duplicate_groups(docs: DataFrame, columns: list[str], doc_id: str = "doc_id"
         "row", "keep_id", F.col("run_size").alias("group_size"), F.col("leads").alias("kept"))
     outer = marked.where("edge is not null").select("row", "leads", "edge").join(joined, "edge").select(
         "row", "first.keep_id", "group_size", (F.col("leads") & (F.col("edge") == F.col("first.edge"))).alias("kept"))
-    found = inner.unionByName(outer)
+    found = inner.unionByName(outer).select(F.col("row.own").alias("row"), "keep_id", "group_size", "kept", "row.text_sha256")
     return found.where("kept") if only_kept else found
 
 
@@ -135,4 +134,4 @@ def document_copies(spark: SparkSession, tables: str) -> DataFrame:
     """For each document: the copy that stays, its group's size and the text's digest."""
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     return duplicate_groups(docs, ["doc_id"]).select(
-        "row.doc_id", "keep_id", "group_size", "kept", "row.text_sha256")
+        "row.doc_id", "keep_id", "group_size", "kept", "text_sha256")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.llm.arrays import byte_class, fold_case, text_blocks, word_hashes, word_spans
-from ledgerlake.llm.storage import stored
+from ledgerlake.llm.storage import stored, without_ids
 
 #: ASCII bytes that are neither digits nor letters.
 NOT_WORD = byte_class((0x00, 0x2F), (0x3A, 0x60), (0x7B, 0x7F))
@@ -175,8 +175,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, width: int = 10, slack: in
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text holds no benchmark window; those with a NULL id stay."""
-    hit = benchmark_hits(docs, items, slack=0).where("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(hit, F.col("doc_id") == F.col("hit_id"), "left_anti")
+    hit = benchmark_hits(docs, items, slack=0).where("n_hit > 0").select("doc_id").distinct()
+    return without_ids(docs, hit)
 
 
 def document_benchmark_hits(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,8 @@
    token matrix. The block's token union bounds how much a query can share with any member, and only
    queries that may qualify are multiplied with the matrix, which gives all exact overlaps.
 3. In a group of several blocks, a few documents are first sent to every block; most of a large
-   group of near copies is then linked. Only documents outside its largest part are compared with all blocks.
+   group of near copies is then linked. For the documents outside its largest part, each block's union of slices is stored. A
+   document that shares no slice with it has too little in common with all of the block, so only blocks that may qualify get its set.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerlake.llm.arrays import STEP, mix
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.shingles import shingle_sets, sums
-from ledgerlake.llm.storage import stored
+from ledgerlake.llm.storage import stored, without_ids
 
 SETS = "doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint"
 SLICES = "slice bigint, doc_id bigint"
@@ -45,47 +46,66 @@ def set_digests(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, SETS)
 
 
-def set_slices(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row for each slice of each set.
+def slices_of(hashes: np.ndarray, edges: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slices of some shingle sets, joined and cut at ``edges``, with the index of each slice's set.
 
     Sets of similar size share a size class or have neighbouring ones, so each set is sliced for its own class and the next smaller.
     """
     step = math.log(100 / percent)
     # Two sets of at most n shingles that are similar enough differ in at most this many.
     differing = lambda n: np.floor(n * (100 - percent) / percent + 1e-6).astype(np.int64)
+    sizes = np.diff(edges)
+    rows = np.flatnonzero(differing(sizes) > 0)  # smaller sets are similar only if equal
+    own = np.floor(np.log(np.maximum(sizes, 1)) / step + 1e-9).astype(np.int64)
+    mixed = mix(hashes + STEP)
+    for size_class in (own, own - 1):
+        slices = np.zeros(len(sizes), np.int64)
+        slices[rows] = differing(np.exp((size_class[rows] + 1) * step)) + 1
+        spare = np.where(slices > 0, 2 + slices // 20, 0)
+        slices += spare
+        base = np.cumsum(slices) - slices
+        of = np.repeat(slices, sizes)
+        chosen = of > 0
+        place = np.repeat(base, sizes)[chosen] + (hashes[chosen] % of[chosen].astype(np.uint64)).astype(np.int64)
+        content = np.zeros(int(slices.sum()), np.uint64)
+        np.add.at(content, place, mixed[chosen])
+        number = (np.arange(len(content)) - np.repeat(base, slices)).astype(np.uint64)
+        classes = np.repeat(size_class, slices).astype(np.uint64)
+        # Similar sets agree on more slices than are spare. Empty ones say little and
+        # count only where a set has so many that it may agree on no others.
+        filled = np.bincount(place, minlength=len(content)) > 0
+        sparse = slices - sums(filled.astype(np.int64), np.append(base, len(content))) > spare
+        kept = filled | np.repeat(sparse, slices)
+        yield mix(content + mix(number * STEP + classes)).view(np.int64)[kept], np.repeat(np.arange(len(sizes)), slices)[kept]
+
 
+def set_slices(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """One row for each slice of each document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for first, hashes, edges in shingle_sets(batch.column("text"), width):
-                sizes = np.diff(edges)
-                rows = np.flatnonzero(differing(sizes) > 0)  # smaller sets are similar only if equal
-                own = np.floor(np.log(np.maximum(sizes, 1)) / step + 1e-9).astype(np.int64)
-                mixed = mix(hashes + STEP)
-                for size_class in (own, own - 1):
-                    slices = np.zeros(len(sizes), np.int64)
-                    slices[rows] = differing(np.exp((size_class[rows] + 1) * step)) + 1
-                    spare = np.where(slices > 0, 2 + slices // 20, 0)
-                    slices += spare
-                    base = np.cumsum(slices) - slices
-                    of = np.repeat(slices, sizes)
-                    chosen = of > 0
-                    place = np.repeat(base, sizes)[chosen] + (hashes[chosen] % of[chosen].astype(np.uint64)).astype(np.int64)
-                    content = np.zeros(int(slices.sum()), np.uint64)
-                    np.add.at(content, place, mixed[chosen])
-                    number = (np.arange(len(content)) - np.repeat(base, slices)).astype(np.uint64)
-                    classes = np.repeat(size_class, slices).astype(np.uint64)
-                    # Similar sets agree on more slices than are spare. Empty ones say little and
-                    # count only where a set has so many that it may agree on no others.
-                    filled = np.bincount(place, minlength=len(content)) > 0
-                    sparse = slices - sums(filled.astype(np.int64), np.append(base, len(content))) > spare
-                    kept = filled | np.repeat(sparse, slices)
-                    yield _batch(SLICES, mix(content + mix(number * STEP + classes)).view(np.int64)[kept],
-                                 np.repeat(ids[first:first + len(sizes)], slices)[kept])
+                for slices, row in slices_of(hashes, edges, percent):
+                    yield _batch(SLICES, slices, ids[first + row])
 
     return docs.select("doc_id", "text").mapInArrow(run, SLICES)
 
 
+def block_slices(members: DataFrame, percent: int) -> DataFrame:
+    """The slices of clustered sets, with the document, cluster and block of each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                part = batch.slice(first, 500)
+                sets = [np.frombuffer(data.as_buffer(), np.uint64) for data in part.column("shingles")]
+                edges = np.concatenate(([0], np.cumsum([len(s) for s in sets], dtype=np.int64)))
+                for slices, row in slices_of(np.concatenate(sets), edges, percent):
+                    own = part.drop_columns("shingles").take(pa.array(row))
+                    yield pa.RecordBatch.from_arrays([*own.columns, pa.array(slices)], names=["doc_id", "cluster", "block", "slice"])
+
+    return members.select("doc_id", "cluster", "block", "shingles").mapInArrow(run, "doc_id bigint, cluster bigint, block int, slice bigint")
+
+
 def _first_of_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link each document to the first one with the same slice; rows are sorted by slice and document."""
     last = None
@@ -223,8 +243,13 @@ def links_within(members: DataFrame, percent: int, guides: int, block_docs: int)
     parts = parts.select("cluster", "doc_id", F.coalesce("component", "doc_id").alias("part"))
     largest = parts.groupBy("cluster", "part").count().groupBy("cluster").agg(F.max_by("part", F.struct("count", "part")).alias("part"))
     outside = parts.join(largest, ["cluster", "part"], "left_anti").select("doc_id")
-    asked = to_other_blocks(several.join(outside, "doc_id", "left_semi"))
-    late = open_groups(several.withColumn("query", F.lit(False)).unionByName(asked), percent, block_docs)
+    asked = several.join(outside, "doc_id", "left_semi")
+    unions = block_slices(several, percent).select("cluster", "slice", F.col("block").alias("other")).distinct()
+    open_to = stored(block_slices(asked, percent).join(unions, ["cluster", "slice"]).where("other <> block")
+                     .select("doc_id", "cluster", "other").distinct(), "qualifying-blocks")
+    sent = asked.drop("block", "cluster").join(open_to, "doc_id").withColumnRenamed("other", "block").withColumn("query", F.lit(True))
+    opened = several.join(open_to.select("cluster", F.col("other").alias("block")).distinct(), ["cluster", "block"], "left_semi")
+    late = open_groups(opened.withColumn("query", F.lit(False)).unionByName(sent), percent, block_docs)
     return links.unionByName(late)
 
 
@@ -253,8 +278,8 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, block_shi
 
 def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` with one document of each group of similar ones: that of the smallest id."""
-    others = similar_groups(docs, width, percent).where("component_id <> doc_id").select(F.col("doc_id").alias("other_id"))
-    return docs.join(others, F.col("doc_id") == F.col("other_id"), "left_anti")
+    others = similar_groups(docs, width, percent).where("component_id <> doc_id").select("doc_id")
+    return without_ids(docs, others)
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

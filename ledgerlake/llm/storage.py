@@ -21,3 +21,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def aliased(df: DataFrame, **columns: str) -> DataFrame:
     """Only the named columns, each under the name that an operator works with."""
     return df.select(*[F.col(f"`{name}`").alias(alias) for alias, name in columns.items()])
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` isn't in ``ids``, with all their columns. Rows with a NULL id stay."""
+    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.llm.arrays import BLANKS, byte_class, fold_case, text_blocks, word_hashes, word_spans
+from ledgerlake.llm.storage import without_ids
 
 #: Letters of a word that are compared at once; longer words are compared in overlapping parts.
 PART = 24
@@ -216,8 +217,8 @@ def score(docs: DataFrame, machine: Machine) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the machine, trained on ``labels``, doesn't take for toxic."""
-    toxic = score(docs, train(docs, labels)).where("score >= 0.5").select(F.col("doc_id").alias("toxic_id")).distinct()
-    return docs.join(toxic, F.col("doc_id") == F.col("toxic_id"), "left_anti")
+    toxic = score(docs, train(docs, labels)).where("score >= 0.5").select("doc_id").distinct()
+    return without_ids(docs, toxic)
 
 
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
