@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 from hashlib import sha256
 
 import numpy as np
@@ -32,7 +34,7 @@ BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: Texts with more characters than this are left to the slower library, whose split has no limit on white space.
 LONG_TEXT = 500_000
 ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, "
-           "a_ids array<int>, b_ids array<int>")
+           "links array<int>")
 
 
 class ByteTokens:
@@ -50,8 +52,14 @@ class ByteTokens:
         by_id = {number: token for token, number in ranks.items()} | added
         self.bytes = pa.array([by_id.get(k, b"") for k in range(1 + max(by_id))], pa.large_binary())
         self.fast = tiktoken.Encoding("byte level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.whole = tokenizers.Tokenizer.from_str(spec)
-        self.whole.encode_special_tokens = True
+        self.spec = spec
+
+    @cached_property
+    def whole(self) -> tokenizers.Tokenizer:
+        """The slower library, loaded when a text needs it."""
+        library = tokenizers.Tokenizer.from_str(self.spec)
+        library.encode_special_tokens = True
+        return library
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         ids = [self.fast.encode_to_numpy(f" {t}", disallowed_special=()) if len(t) <= LONG_TEXT
@@ -74,6 +82,30 @@ class PieceTokens:
         return pa.array(self.model.encode(texts, num_threads=1), pa.large_list(pa.int32()))
 
 
+def paired(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a.astype(np.int64) << 32) + b
+
+
+class Vocabularies:
+    """Both vocabulary files' contents, and every pair of ids that can be linked, in ascending order."""
+
+    def __init__(self, byte_vocabulary: str, piece_model: str) -> None:
+        with open(byte_vocabulary, encoding="utf-8") as spec, open(piece_model, "rb") as model:
+            self.files = spec.read(), model.read()
+        a, b = (side.bytes.to_pylist() for side in self.load())
+        known = [dict(zip(side, range(len(side)))) for side in (a, b)]
+        pairs = {(i, known[1][t[k:]]) for i, t in enumerate(a) for k in range(len(t)) if t[k:] in known[1]}
+        pairs |= {(known[0][t[k:]], i) for i, t in enumerate(b) for k in range(len(t)) if t[k:] in known[0]}
+        # Tokens of either side that are spelled alike (a byte and its letter) have pairs of their own.
+        twins = [{t: [i for i, other in enumerate(side) if other == t] for t, n in Counter(side).items() if n > 1} for side in (a, b)]
+        for i, j in [*pairs]:
+            pairs.update((x, y) for x in twins[0].get(a[i], [i]) for y in twins[1].get(b[j], [j]))
+        self.pairs = np.sort(paired(*np.array([*pairs], np.int64).reshape(-1, 2).T))
+
+    def load(self) -> tuple[ByteTokens, PieceTokens]:
+        return ByteTokens(self.files[0]), PieceTokens(self.files[1])
+
+
 def spelled(tokens: pa.ListArray, words: pa.Array, joiner: pa.Scalar) -> pa.Array:
     """Each list of ids as one value: the ids' ``words`` joined."""
     return pc.binary_join(pa.LargeListArray.from_arrays(tokens.offsets, words.take(tokens.values)), joiner)
@@ -88,7 +120,7 @@ def token_ends(tokens: pa.ListArray, words: pa.Array, side: str) -> pa.Table:
     return pa.table({"text": text, "end": end, side: ids, f"{side}_place": pa.array(np.arange(len(ids)))})
 
 
-def align(texts: pa.Array, a: ByteTokens, b: PieceTokens, decimals: pa.Array) -> list[pa.Array]:
+def align(texts: pa.Array, a: ByteTokens, b: PieceTokens, decimals: pa.Array, pairs: np.ndarray) -> list[pa.Array]:
     """The columns of ALIGNED after ``doc_id`` for one block of texts."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     plain = texts.to_pylist()
@@ -112,38 +144,37 @@ def align(texts: pa.Array, a: ByteTokens, b: PieceTokens, decimals: pa.Array) ->
     upto = pa.array(np.searchsorted(links["text"].to_numpy(), np.arange(len(texts) + 1)))
     digests = [sha256(memoryview(g.as_buffer())).hexdigest() if len(g.as_buffer()) else ""
                for g in pc.binary_join(pa.LargeListArray.from_arrays(upto, groups), pa.scalar(";", pa.large_string()))]
-    linked = [pa.LargeListArray.from_arrays(upto, pa.concat_arrays([pa.array([], pa.int32()), *links[side].chunks])).cast(pa.list_(pa.int32()))
-              for side in "ab"]
-    return [pc.list_value_length(both[0]), pc.list_value_length(both[1]), pc.list_value_length(linked[0]).cast(pa.int64()),
-            pa.array(digests, pa.string()), *linked]
+    codes = np.searchsorted(pairs, paired(links["a"].to_numpy(), links["b"].to_numpy())).astype(np.int32)
+    linked = pa.ListArray.from_arrays(upto.cast(pa.int32()), pa.array(codes))
+    return [pc.list_value_length(both[0]), pc.list_value_length(both[1]), pc.list_value_length(linked).cast(pa.int64()),
+            pa.array(digests, pa.string()), linked]
 
 
-def aligned_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str, block_chars: int = 500_000) -> DataFrame:
+def aligned_tokens(docs: DataFrame, vocabularies: Vocabularies, block_chars: int = 300_000) -> DataFrame:
     """Encode every text with both vocabularies and link the tokens that end together.
 
-    ``docs`` has ``doc_id`` and ``text``; the two paths name vocabulary files, read here and sent to the tasks (2 MB
-    together). Returns per row: ``doc_id``, the numbers of tokens, ``n_groups`` (runs of tokens between bytes where both
-    sides end), ``groups_sha256`` (digest of ``a1,a2|b1;a3|b2``, or '' without tokens), and the ids of the linked tokens in order.
-    NULL and empty texts have no tokens, nor have those that a vocabulary can't spell exactly.
+    ``docs`` has ``doc_id`` and ``text``. Returns per row: ``doc_id``, the numbers of tokens, ``n_groups`` (runs of tokens between bytes where both
+    sides end), ``groups_sha256`` (digest of ``a1,a2|b1;a3|b2``, or '' without tokens), and ``links``: for each pair of linked tokens, the
+    place of their ids in ``vocabularies.pairs``. NULL and empty texts have no tokens, nor have those that a vocabulary can't spell exactly.
     """
-    with open(byte_vocabulary, encoding="utf-8") as spec, open(piece_model, "rb") as model:
-        files = docs.sparkSession.sparkContext.broadcast((spec.read(), model.read()))
+    known = docs.sparkSession.sparkContext.broadcast(vocabularies)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = ByteTokens(files.value[0]), PieceTokens(files.value[1])
+        a, b = known.value.load()
         decimals = pa.array([str(k) for k in range(max(len(a.bytes), len(b.bytes)))], pa.large_string())
         names = [part.split()[0] for part in ALIGNED.split(", ")]
         for batch in batches:
             for part in in_blocks(batch, "text", block_chars):
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *align(part.column("text"), a, b, decimals)], names=names)
+                columns = align(part.column("text"), a, b, decimals, known.value.pairs)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=names)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, ALIGNED)
 
 
-def with_few_links(batches: Iterator[pa.RecordBatch], most: int = 500_000) -> Iterator[pa.RecordBatch]:
+def with_few_links(batches: Iterator[pa.RecordBatch], most: int = 250_000) -> Iterator[pa.RecordBatch]:
     """Cut batches of aligned texts into runs of rows with about ``most`` links."""
     for batch in batches:
-        upto = np.cumsum(pc.list_value_length(batch.column("a_ids")).to_numpy(zero_copy_only=False), dtype=np.int64)
+        upto = np.cumsum(pc.list_value_length(batch.column("links")).to_numpy(zero_copy_only=False), dtype=np.int64)
         first = 0
         while first < len(upto):
             last = max(first + 1, int(np.searchsorted(upto, (upto[first - 1] if first else 0) + most, side="right")))
@@ -152,47 +183,43 @@ def with_few_links(batches: Iterator[pa.RecordBatch], most: int = 500_000) -> It
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
-    """How many links of the whole corpus hold each pair of ids: ``a``, ``b``, ``links``, and whether no other ``a`` has more with this ``b``.
+    """How many links of the whole corpus hold each pair of ids: ``pair`` and ``times``.
 
     A task counts its own links first and hands over one row per pair.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = pa.table({"a": pa.array([], pa.int32()), "b": pa.array([], pa.int32()), "links": pa.array([], pa.int64())})
+        total = pa.table({"pair": pa.array([], pa.int32()), "times": pa.array([], pa.int64())})
         for batch in with_few_links(batches):
-            new = pa.table({"a": pc.list_flatten(batch.column("a_ids")), "b": pc.list_flatten(batch.column("b_ids"))})
-            new = new.append_column("links", pa.array(np.ones(len(new), np.int64)))
-            total = pa.concat_tables([total, new]).group_by(["a", "b"], use_threads=False).aggregate([("links", "sum")])
-            total = total.rename_columns({"links_sum": "links"}).select(["a", "b", "links"])
+            part = pa.table({"pair": pc.list_flatten(batch.column("links"))}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
+            total = pa.concat_tables([total, part.select(["pair", "count_all"]).rename_columns(["pair", "times"])])
+            total = total.group_by("pair", use_threads=False).aggregate([("times", "sum")]).select(["pair", "times_sum"]).rename_columns(["pair", "times"])
         yield from total.to_batches()
 
-    parts = aligned.select("a_ids", "b_ids").mapInArrow(run, "a int, b int, links bigint")
-    counts = parts.groupBy("a", "b").agg(F.sum("links").alias("links"))
-    best = counts.groupBy("b").agg(F.max("links").alias("most"))
-    return counts.join(best, "b").select("a", "b", "links", (F.col("links") == F.col("most")).alias("best"))
+    return aligned.select("links").mapInArrow(run, "pair int, times bigint").groupBy("pair").agg(F.sum("times").alias("times"))
 
 
-def with_pair_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add to each row of ``aligned`` what :func:`pair_counts` says of its links.
+def with_pair_counts(aligned: DataFrame, counts: DataFrame, vocabularies: Vocabularies) -> DataFrame:
+    """Add to each row of ``aligned`` what the corpus-wide :func:`pair_counts` say of its links.
 
-    ``n_links``; ``n_best``, the links whose pair is the commonest of their ``b``; and ``count_sum``, the sum of their pairs' counts.
-    The counts are as many as the vocabularies allow, so they are sent to every task.
+    ``n_links``; ``n_best``, the links whose pair is the commonest of its second id; and ``count_sum``, the sum of their pairs' counts.
+    There are at most as many counts as ``vocabularies.pairs``, so they are sent to every task.
     """
-    table = counts.toArrow()
-    wide = 1 << 32
-    keys = pc.add(pc.multiply(table["a"].cast(pa.int64()), wide), table["b"].cast(pa.int64())).combine_chunks()
-    known = aligned.sparkSession.sparkContext.broadcast(
-        (keys, table["links"].combine_chunks(), table["best"].cast(pa.int8()).cast(pa.int64()).combine_chunks()))
-    plain = [name for name in aligned.columns if name not in ("a_ids", "b_ids")]
+    table, b = counts.toArrow(), vocabularies.pairs & 0xFFFFFFFF
+    times = np.zeros(len(b), np.int64)
+    times[table["pair"].to_numpy()] = table["times"].to_numpy()
+    most = np.zeros(int(b.max(initial=0)) + 1, np.int64)
+    np.maximum.at(most, b, times)
+    known = aligned.sparkSession.sparkContext.broadcast((times == most[b], times))
+    plain = [name for name in aligned.columns if name != "links"]
     schema = aligned.select(*plain, *[F.lit(0).cast("long").alias(name) for name in ("n_links", "n_best", "count_sum")]).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, links, best = known.value
         for batch in with_few_links(batches):
-            a, b = batch.column("a_ids"), batch.column("b_ids")
-            at = pc.index_in(pc.add(pc.multiply(pc.list_flatten(a).cast(pa.int64()), wide), pc.list_flatten(b).cast(pa.int64())), keys)
-            sizes = pc.list_value_length(a).cast(pa.int64())
+            links = batch.column("links")
+            sizes = pc.list_value_length(links).cast(pa.int64())
             upto = np.concatenate(([0], np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)))
-            sums = [np.diff(np.concatenate(([0], np.cumsum(values.take(at).to_numpy(), dtype=np.int64)))[upto]) for values in (best, links)]
+            at = pc.list_flatten(links).to_numpy()
+            sums = [np.diff(np.concatenate(([0], np.cumsum(values[at], dtype=np.int64)))[upto]) for values in known.value]
             yield pa.RecordBatch.from_arrays([*[batch.column(name) for name in plain], sizes, *map(pa.array, sums)], names=schema.names)
 
     return aligned.mapInArrow(run, schema)
@@ -201,7 +228,7 @@ def with_pair_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 def document_alignment(spark: SparkSession, tables: str, vocabularies: str | None = None) -> DataFrame:
     """How the tokens of a byte-level and a piece vocabulary line up in every document."""
     folder = vocabularies or os.environ["TOKENIZER_DIR"]
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
-    aligned = stored(aligned_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")), "aligned-tokens")
-    return with_pair_counts(aligned, pair_counts(aligned)).select(
+    known = Vocabularies(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    aligned = stored(aligned_tokens(spark.read.parquet(f"{tables}/documents.parquet"), known), "aligned-tokens")
+    return with_pair_counts(aligned, pair_counts(aligned), known).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -205,24 +205,41 @@ def open_groups(rows: DataFrame, percent: int, most_queries: int) -> DataFrame:
             .sortWithinPartitions("cluster", "block", "query", "doc_id").mapInArrow(run, LINKS))
 
 
+def id_filter(ids: DataFrame, bits: int = 26) -> np.ndarray:
+    """Flags (2**bits of them, 8 MB) that are set for the hash of every ``doc_id`` in ``ids``.
+
+    Looking an id up tells at once that it isn't in a table, however large, or that it may be.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(2**bits))
+    words = ids.groupBy(F.shiftright(place, 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(doc_id), 64) as int))")).alias("flags")).toArrow()
+    found = np.zeros(2**(bits - 6), np.int64)
+    found[words["word"].to_numpy()] = words["flags"].to_numpy()
+    return found
+
+
 def clustered_sets(docs: DataFrame, clusters: DataFrame, width: int, block_shingles: int, block_docs: int) -> DataFrame:
-    """The shingle sets of all documents in clusters of two or more, each with its block."""
+    """The shingle sets of all documents in clusters of two or more, each with its block.
+
+    Most documents are in no such cluster. They are left out where they are read, by a filter of fixed size, so that only wanted sets are shuffled.
+    """
+    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("total"))
+    sizes = sizes.where("members > 1").select("cluster", "members", F.ceil(F.greatest(
+        F.col("total") / block_shingles, F.col("members") / block_docs)).cast("int").alias("blocks"))
+    wanted = stored(clusters.join(sizes, "cluster").select("doc_id", "cluster", "members", "blocks"), "clustered-ids")
+    known = docs.sparkSession.sparkContext.broadcast(id_filter(wanted))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column("place").to_numpy()
+            batch = batch.filter(pa.array((known.value[place >> 6] >> (place & 63)) & 1 == 1))
             for first, hashes, edges in shingle_sets(batch.column("text"), width):
-                own = batch.slice(first, len(edges) - 1)
+                own = batch.column("doc_id").slice(first, len(edges) - 1)
                 data = pa.Array.from_buffers(pa.binary(), len(own), [
                     None, pa.py_buffer((edges * 8).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(hashes))])
-                yield pa.RecordBatch.from_arrays([*own.drop_columns("text").columns, data],
-                                                 names=["doc_id", "cluster", "members", "blocks", "shingles"])
+                yield pa.RecordBatch.from_arrays([own, data], names=["doc_id", "shingles"])
 
-    sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("members"), F.sum("n_shingles").alias("total"))
-    sizes = sizes.where("members > 1").select("cluster", "members", F.ceil(F.greatest(
-        F.col("total") / block_shingles, F.col("members") / block_docs)).cast("int").alias("blocks"))
-    wanted = clusters.join(sizes, "cluster").select("doc_id", "cluster", "members", "blocks")
-    sets = docs.join(wanted, "doc_id").select("doc_id", "text", "cluster", "members", "blocks").mapInArrow(
-        run, "doc_id bigint, cluster bigint, members bigint, blocks int, shingles binary")
-    return sets.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    sets = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(2**26)).alias("place")).mapInArrow(run, "doc_id bigint, shingles binary")
+    return sets.join(wanted, "doc_id").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
 
 
 def to_other_blocks(members: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from ledgerlake.llm.bpe import byte_letters
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 BYTES, PIECES = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
+VOCABULARIES = alignment.Vocabularies(BYTES, PIECES)
 
 
 def texts() -> list[str | None]:
@@ -105,9 +106,9 @@ def test_alignment_equals_the_public_libraries(docs):
     most = collections.Counter()
     for (_, b), n in counts.items():
         most[b] = max(most[b], n)
-    aligned = alignment.aligned_tokens(docs, BYTES, PIECES, block_chars=2000).cache()
+    aligned = alignment.aligned_tokens(docs, VOCABULARIES, block_chars=2000).cache()
     got = {r["doc_id"]: (r["n_a"], r["n_b"], r["groups_sha256"], r["n_groups"], r["n_links"], r["n_best"], r["count_sum"])
-           for r in alignment.with_pair_counts(aligned, alignment.pair_counts(aligned)).collect()}
+           for r in alignment.with_pair_counts(aligned, alignment.pair_counts(aligned), VOCABULARIES).collect()}
     assert got == {doc: (*row, len(links), len(links), sum(counts[link] == most[link[1]] for link in links), sum(counts[link] for link in links))
                    for doc, (*row, links) in found.items()}
 
@@ -160,8 +161,8 @@ def test_quality_of_documents_that_were_not_learned(spark):
 def test_empty_tables(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([("a", "the")], "item_id string, text string")
     assert ranking.search(none, items).collect() == [] and ranking.search(docs, items.limit(0)).collect() == []
-    aligned = alignment.aligned_tokens(none, BYTES, PIECES)
-    assert alignment.with_pair_counts(aligned, alignment.pair_counts(aligned)).collect() == []
+    aligned = alignment.aligned_tokens(none, VOCABULARIES)
+    assert alignment.with_pair_counts(aligned, alignment.pair_counts(aligned), VOCABULARIES).collect() == []
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     assert quality.score(none, quality.train(none, labels)).collect() == []
     assert {r["score"] for r in quality.score(docs, quality.train(docs, labels)).collect()} == {0.5}
