@@ -1,8 +1,7 @@
 """Repeated passages of many words, removed from all places but the first.
 
-Windows of consecutive words are the edges of a de Bruijn graph over the whole
-corpus. Consecutive windows that share their smallest short word group are one
-unbranched piece of a path, and travel as one row keyed by that group; equal windows always meet
+Consecutive windows of words that share their smallest short word group are one
+piece, and travel as one row keyed by that group; equal windows, compared by hash, always meet
 in one key. There the first occurrence of each window is found, and neighbouring repeats whose
 source coordinates run in step are compacted into spans.
 """
