@@ -13,11 +13,10 @@ from ledgerlake.functions.dates import calendar_day
 from ledgerlake.functions.money import scale_money
 from ledgerlake.operators import invoices as inv
 from ledgerlake.operators.stock import stock_on_hand
+from ledgerlake.operators.versions import upsert_latest
 from ledgerlake.plans.sales import SalesTables
 from ledgerlake.session import new_work_path
 from ledgerlake.sources.tables import read_table
-from ledgerlake.streaming.invoices import INVOICE_SCHEMA, upsert_invoice_batch
-from ledgerlake.streaming.state import BucketedTable
 
 REPORT_START = "2023-01-01"
 REPORT_END = "2023-02-01"
@@ -29,20 +28,17 @@ def _current(spark: SparkSession, source: str) -> DataFrame:
     return inv.current_invoices(read_table(spark, source, "customer_invoices"))
 
 
-def current_invoices_table(spark: SparkSession, source: str, state_path: str | None = None) -> DataFrame:
-    """The current-state invoice table: every exported version upserted by id
-    (the latest updated_at wins) into the table at ``state_path`` (a new
-    table under the shared folder by default), which is then returned.
+def current_invoices_table(spark: SparkSession, source: str, previous: DataFrame | None = None) -> DataFrame:
+    """The current-state invoice table: exported versions upserted by id, the latest updated_at wins.
 
-    The same upsert serves later exports: call it again with the same
-    ``state_path`` and only the hash buckets holding their ids are rewritten.
+    Pass an earlier result as ``previous`` to bring it up to date with a new export. The table is written
+    to a fresh folder each time, so readers of the earlier one aren't disturbed.
     """
-    table = BucketedTable(spark, f"{state_path or new_work_path(spark, 'current_invoices')}/current",
-                          INVOICE_SCHEMA)
-    committed = table.committed_epochs()
-    upsert_invoice_batch(table, read_table(spark, source, "customer_invoices"),
-                         committed[-1] + 1 if committed else 0)
-    return table.read().drop("bucket")
+    export = read_table(spark, source, "customer_invoices")
+    merged = inv.current_invoices(export) if previous is None else upsert_latest(previous, export, "id", "updated_at")
+    path = new_work_path(spark, "current_invoices")
+    merged.write.parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)
 
 
 def invoice_tax_summary_report(spark: SparkSession, source: str, start: str = REPORT_START,

@@ -1,205 +1,109 @@
-"""Streaming jobs: equal to the batch results, and unchanged by stops, restarts and replays."""
+"""Streams of arriving files: equal to the batch results, and unchanged by stops, restarts and replays."""
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+from pathlib import Path
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake.operators import backup as bk
 from ledgerlake.operators.invoices import current_invoices, invoice_tax_summary_monthly
+from ledgerlake.plans.invoice_jobs import current_invoices_table
 from ledgerlake.plans.sales import SalesTables
-from ledgerlake.streaming.backups import start_streaming_restore
-from ledgerlake.streaming.invoices import (INVOICE_SCHEMA, current_invoice_state, start_invoice_upsert,
-                                           start_live_invoice_report, upsert_invoice_batch)
-from ledgerlake.streaming.state import BucketedTable
-
+from ledgerlake.streaming import arrivals
 
-def _split(table_path: str, out_dir: str, prefix: str, pieces: int, seed: int = 7) -> None:
-    """Write a table as several files, rows shuffled, so a stream sees them arrive in batches."""
-    import random
 
-    rows = pq.read_table(table_path)
+def _split(rows: pa.Table, landing: Path, table: str, pieces: int) -> None:
+    """Write a table as several files, rows shuffled, so that a stream sees them arrive in batches."""
+    landing.mkdir(exist_ok=True)
     order = list(range(rows.num_rows))
-    random.Random(seed).shuffle(order)
+    random.Random(7).shuffle(order)
     shuffled = rows.take(order)
     step = -(-rows.num_rows // pieces)
     for i in range(pieces):
-        pq.write_table(shuffled.slice(i * step, step), f"{out_dir}/{prefix}_{i:03d}.parquet")
+        pq.write_table(shuffled.slice(i * step, step), landing / f"{table}_{i:03d}.parquet")
 
 
 def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_upsert_survives_stop_and_restart(spark, data_dir, tmp_path):
-    source = f"{data_dir}/odd"
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    _split(f"{source}/customer_invoices.parquet", str(landing), "customer_invoices", 6)
-    state = str(tmp_path / "state")
-    # First run: stop after two batches.
-    q = start_invoice_upsert(spark, str(landing), state, glob="customer_invoices_*", max_files_per_trigger=1,
-                             buckets=8, available_now=False)
-    while q.lastProgress is None or q.lastProgress["batchId"] < 1:
-        q.awaitTermination(0.5)
-    q.stop()
-    # Second run from the same checkpoint and state processes the rest.
-    q = start_invoice_upsert(spark, str(landing), state, glob="customer_invoices_*", max_files_per_trigger=1,
-                             buckets=8)
-    q.awaitTermination()
-    got = current_invoice_state(spark, state, buckets=8)
-    want = current_invoices(spark.read.parquet(f"{source}/customer_invoices.parquet"))
-    assert _same(got.select(*INVOICE_SCHEMA.fieldNames()), want)
-
-
-def test_replayed_batch_changes_nothing(spark, data_dir, tmp_path):
-    rows = spark.read.parquet(f"{data_dir}/sf0.01/customer_invoices.parquet")
-    table = BucketedTable(spark, str(tmp_path / "t"), INVOICE_SCHEMA, buckets=4)
-    first, second = rows.randomSplit([0.5, 0.5], seed=3)
-    upsert_invoice_batch(table, first, 0)
-    upsert_invoice_batch(table, second, 1)
-    once = table.read().drop("bucket").collect()
-    upsert_invoice_batch(table, second, 1)  # the same epoch again, as after a failure
-    assert sorted(map(tuple, table.read().drop("bucket").collect())) == sorted(map(tuple, once))
-    assert _same(table.read().drop("bucket"), current_invoices(rows))
-
-
-def test_live_report_equals_batch_report_with_late_rows(spark, data_dir, tmp_path):
-    source = f"{data_dir}/odd"
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    for name in ("customer_invoices", "order_parts", "part_tax_prices"):
-        _split(f"{source}/{name}.parquet", str(landing), name, 3)
+def test_nothing_has_arrived_yet(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    arrivals.append_all(spark, str(tmp_path / "landing"), str(tmp_path / "store"), ("customer_invoices",))
+    assert arrivals.current_invoices(spark, str(tmp_path / "store")).count() == 0
+
+
+def test_stop_restart_and_replay_neither_lose_nor_repeat_rows(spark, data_dir, tmp_path):
+    source = f"{data_dir}/odd/customer_invoices.parquet"
+    landing, store = tmp_path / "landing", str(tmp_path / "store")
+    _split(pq.read_table(source), landing, "customer_invoices", 6)
+    query = arrivals.start_appending(spark, str(landing), store, "customer_invoices", 1, interval="1 second")
+    while query.lastProgress is None or query.lastProgress["batchId"] < 1:
+        query.awaitTermination(0.2)
+    query.stop()
+    arrivals.append_all(spark, str(landing), store, ("customer_invoices",), 1)
+    # Without its commit file, the last batch counts as unfinished, as after a crash right behind its write.
+    commits = tmp_path / "store/_checkpoints/customer_invoices/commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    arrivals.append_all(spark, str(landing), store, ("customer_invoices",), 1)
+    assert last.exists()
+    exported = spark.read.parquet(source)
+    assert _same(arrivals.arrived(spark, store, "customer_invoices"), exported)
+    assert _same(arrivals.current_invoices(spark, store), current_invoices(exported))
+
+
+def test_monthly_summary_equals_batch_report_with_late_rows(spark, data_dir, tmp_path):
+    source, landing, store = f"{data_dir}/odd", tmp_path / "landing", str(tmp_path / "store")
+    for table in arrivals.SALES:
+        _split(pq.read_table(f"{source}/{table}.parquet"), landing, table, 3)
     tables = SalesTables.read(spark, source)
-    q, live = start_live_invoice_report(
-        spark, str(landing), str(tmp_path / "state"), tables.orders, tables.regions,
-        globs={"invoice": "customer_invoices_*", "part": "order_parts_*", "line": "part_tax_prices_*"},
-        max_files_per_trigger=1, buckets=8)
-    q.awaitTermination()
-    assert _same(live.read(), invoice_tax_summary_monthly(*tables.args()))
+    arrivals.append_all(spark, str(landing), store, arrivals.SALES, 1)
+    assert _same(arrivals.monthly_tax_summary(spark, store, tables.orders, tables.regions), invoice_tax_summary_monthly(*tables.args()))
 
 
 @pytest.mark.parametrize("pieces", [1, 5])
 def test_backup_stream_equals_batch_restore(spark, data_dir, tmp_path, pieces):
-    source = f"{data_dir}/odd"
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    _split(f"{source}/backup_lines.parquet", str(landing), "backup_lines", pieces)
-    q, restore = start_streaming_restore(spark, str(landing), str(tmp_path / "state"), glob="backup_lines_*",
-                                         max_files_per_trigger=1, buckets=4)
-    q.awaitTermination()
-    parsed = bk.parse_backup_lines(spark.read.parquet(f"{source}/backup_lines.parquet"))
-    assert _same(restore.restored(), bk.restored_rows(parsed, bk.VARIANT_TABLE))
-    assert _same(restore.rejected(), bk.quarantined_lines(parsed))
-
-
-@pytest.mark.parametrize("compact_every", [0, 1])
-def test_live_report_follows_invoices_that_move_between_orders(spark, tmp_path, compact_every):
-    """Made-up rows: one invoice's versions name three different orders, arriving out of order."""
-    import datetime as dt
-
-    from ledgerlake.streaming.invoices import PART_SCHEMA, TAX_LINE_SCHEMA, LiveInvoiceReport, _tagged
-    from ledgerlake.streaming.state import bucket_of
-
-    buckets = 8
-    ids = spark.range(1, 200).select("id", bucket_of(["id"], buckets).alias("b")).collect()
-    by_bucket = {}
-    for r in ids:
-        by_bucket.setdefault(r["b"], r["id"])
-    order_a, order_b, order_c = list(by_bucket.values())[:3]
-    orders = spark.createDataFrame([(o, "t1", f"SO-{o}") for o in (order_a, order_b, order_c)],
-                                   "id bigint, tenant string, search_serial string")
-    regions = spark.createDataFrame([(1, "CAGST")], "id bigint, tax_type string")
-    t = dt.datetime(2024, 3, 5, 10, 0, 0)
-
-    def inv(order, minutes, status="PAID"):
-        return (77, order, "t1", "INV-77", 10000, 100, t, status, t + dt.timedelta(minutes=minutes))
-
-    def part(pid, order):
-        return (pid, order, None, "ACTIVE", 1, 10000, t)
-
-    batches = [
-        ([inv(order_a, 1)], [part(500 + order_a, order_a)], [(500 + order_b, 1, None, 1, 10050)]),
-        ([inv(order_b, 5)], [part(500 + order_b, order_b)], [(500 + order_a, 1, None, 1, 20000)]),
-        ([inv(order_c, 3)], [part(500 + order_c, order_c)], [(500 + order_c, 1, None, 1, 30000)]),
-    ]
-    live = LiveInvoiceReport(spark, str(tmp_path / "state"), orders, regions, buckets, compact_every)
-    all_inv, all_parts, all_lines = [], [], []
-    for epoch, (i, p, l) in enumerate(batches):
-        all_inv += i
-        all_parts += p
-        all_lines += l
-        batch = (_tagged(spark.createDataFrame(i, INVOICE_SCHEMA), "invoice", INVOICE_SCHEMA)
-                 .unionByName(_tagged(spark.createDataFrame(p, PART_SCHEMA), "part", PART_SCHEMA))
-                 .unionByName(_tagged(spark.createDataFrame(l, TAX_LINE_SCHEMA), "line", TAX_LINE_SCHEMA)))
-        live.process(batch, epoch)
-    want = invoice_tax_summary_monthly(spark.createDataFrame(all_inv, INVOICE_SCHEMA), orders,
-                                       spark.createDataFrame(all_parts, PART_SCHEMA),
-                                       spark.createDataFrame(all_lines, TAX_LINE_SCHEMA), regions)
-    got = live.read()
-    assert want.count() == 1
-    assert _same(got, want)
-    assert got.select("order_id").collect()[0][0] == f"SO-{order_b}"
-
-
-def test_epoch_log_compaction_keeps_every_row_once(spark, tmp_path):
-    from pyspark.sql import functions as F, types as T
-
-    from ledgerlake.streaming.state import EpochLog
-
-    schema = T.StructType([T.StructField("k", T.LongType())])
-    log = EpochLog(spark, str(tmp_path / "log"), schema)
-
-    def batch(epoch):
-        return spark.range(epoch * 10, epoch * 10 + 10).select(
-            F.col("id").alias("k"), (F.col("id") % 4).cast("int").alias("bucket"))
-
-    for epoch in range(3):
-        log.append(epoch, batch(epoch))
-    log.compact(2)
-    log.append(2, batch(2))          # a replayed epoch after its compaction adds nothing
-    for epoch in range(3, 5):
-        log.append(epoch, batch(epoch))
-    log.compact(4)
-    log.append(5, batch(5))
-    got = sorted(r["k"] for r in log.read(5).collect())
-    assert got == list(range(60))
-    assert sorted(r["k"] for r in log.read(3).collect()) == list(range(40))
-    assert sorted(r["k"] for r in log.read(5, buckets=[1]).collect()) == [k for k in range(60) if k % 4 == 1]
-
-
-def test_backup_stream_with_frequent_compaction_equals_batch(spark, data_dir, tmp_path):
-    from ledgerlake.streaming.backups import StreamingRestore
-
-    source = f"{data_dir}/odd"
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    _split(f"{source}/backup_lines.parquet", str(landing), "backup_lines", 4)
-    restore = StreamingRestore(spark, str(tmp_path / "state"), buckets=4, compact_every=2)
-    files = sorted(landing.iterdir())
-    for epoch, f in enumerate(files):
-        restore.process(spark.read.parquet(str(f)), epoch)
-    parsed = bk.parse_backup_lines(spark.read.parquet(f"{source}/backup_lines.parquet"))
-    assert _same(restore.restored(), bk.restored_rows(parsed, bk.VARIANT_TABLE))
-
+    source, landing, store = f"{data_dir}/odd/backup_lines.parquet", tmp_path / "landing", str(tmp_path / "store")
+    _split(pq.read_table(source), landing, "backup_lines", pieces)
+    arrivals.append_all(spark, str(landing), store, ("backup_lines",), 1)
+    streamed, parsed = arrivals.restored_backups(spark, store), bk.parse_backup_lines(spark.read.parquet(source))
+    assert _same(bk.restored_rows(streamed, bk.VARIANT_TABLE), bk.restored_rows(parsed, bk.VARIANT_TABLE))
+    assert _same(bk.quarantined_lines(streamed), bk.quarantined_lines(parsed))
 
-def test_live_report_joins_orders_that_share_a_serial(spark, tmp_path):
-    """Made-up rows: two orders with one serial, billed under one invoice serial and time."""
-    import datetime as dt
-
-    from ledgerlake.streaming.invoices import PART_SCHEMA, TAX_LINE_SCHEMA, LiveInvoiceReport, _tagged
 
+def test_summary_follows_an_invoice_between_orders(spark, tmp_path):
+    """Made-up rows: versions of one invoice name three orders and arrive out of order; lines come before their parts."""
+    landing, store = tmp_path / "landing", str(tmp_path / "store")
+    landing.mkdir()
     t = dt.datetime(2024, 3, 5, 10)
-    orders = spark.createDataFrame([(1, "t1", "SO"), (2, "t1", "SO")], "id bigint, tenant string, search_serial string")
+    orders = spark.createDataFrame([(k, "t1", f"SO-{k}") for k in (1, 2, 3)], "id bigint, tenant string, search_serial string")
     regions = spark.createDataFrame([(1, "CAGST")], "id bigint, tax_type string")
-    frames = {
-        "invoice": ([(k, k, "t1", "INV", 10000 * k, 100, t, "PAID", t) for k in (1, 2)], INVOICE_SCHEMA),
-        "part": ([(k, k, None, "ACTIVE", 1, 10000, t) for k in (1, 2)], PART_SCHEMA),
-        "line": ([(k, 1, None, 1, 10000 * k) for k in (1, 2)], TAX_LINE_SCHEMA)}
-    tables = {kind: spark.createDataFrame(*rows) for kind, rows in frames.items()}
-    invoices, parts, lines = (_tagged(tables[kind], kind, frames[kind][1]) for kind in frames)
-    live = LiveInvoiceReport(spark, str(tmp_path / "state"), orders, regions, 8)
-    live.process(invoices.unionByName(parts).unionByName(lines), 0)
-    rows = live.read().collect()
-    assert [(float(r["subtotal"]), float(r["total_gst"])) for r in rows] == [(2.0, 3.0)]
-    assert _same(live.read(), invoice_tax_summary_monthly(tables["invoice"], orders, tables["part"], tables["line"], regions))
+    arriving = [("SO-1", 1, 1, 2), ("SO-2", 2, 5, 1), ("SO-2", 3, 3, 3)]  # expected order; the version's order and minute; the line's part
+    for number, (expected, order, minute, part) in enumerate(arriving):
+        rows = {"customer_invoices": (77, order, "t1", "INV-77", 10000, 100, t, "PAID", t + dt.timedelta(minutes=minute)),
+                "order_parts": (order, order, None, "ACTIVE", 1, 10000, t),
+                "part_tax_prices": (part, 1, None, 1, 10000 * part)}
+        for table, row in rows.items():
+            pq.write_table(spark.createDataFrame([row], arrivals.SCHEMAS[table]).toArrow(), landing / f"{table}_{number}.parquet")
+        arrivals.append_all(spark, str(landing), store, arrivals.SALES)
+        found = arrivals.monthly_tax_summary(spark, store, orders, regions).collect()
+        # After the first batch, the order's only line hasn't come yet.
+        assert [(r["order_id"], float(r["total_gst"])) for r in found] == ([] if number == 0 else [(expected, 2.0)])
+
+
+def test_a_new_export_brings_the_current_table_up_to_date(spark, data_dir, tmp_path):
+    exported = pq.read_table(f"{data_dir}/odd/customer_invoices.parquet")
+    half = exported.num_rows // 2
+    table = None
+    for number, part in enumerate((exported.slice(half), exported.slice(0, half), exported.slice(0, half))):
+        (tmp_path / str(number)).mkdir()
+        pq.write_table(part, tmp_path / str(number) / "customer_invoices.parquet")
+        table = current_invoices_table(spark, str(tmp_path / str(number)), table)
+    assert _same(table, current_invoices(spark.read.parquet(f"{data_dir}/odd/customer_invoices.parquet")))
