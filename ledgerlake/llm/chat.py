@@ -3,8 +3,8 @@
 The template is a black box: a function from turns to text. Each turn's span is
 located by rendering the turns up to it and comparing with the output before.
 Where the earlier output changes, the template rewrites history, and the row says so.
-Long conversations are rendered in parts of consecutive turns, so neither
-memory nor work per turn grows with their length.
+A template that is known to write each turn without looking at others may get long conversations in parts of
+consecutive turns, so that neither memory nor work per turn grows with their length.
 """
 
 from __future__ import annotations
@@ -78,8 +78,11 @@ def ordered_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def format_conversations(conversations: DataFrame, render: Callable[[list[Turn], int], str] = marked_turns,
-                         learned_role: str = "assistant", part_turns: int = 16) -> DataFrame:
-    """Render conversations (conv_id, turn, role, text) in parts of up to ``part_turns`` turns.
+                         learned_role: str = "assistant", part_turns: int | None = None) -> DataFrame:
+    """Render conversations (conv_id, turn, role, text), each as a whole.
+
+    With ``part_turns``, they are rendered in parts of up to so many turns. Use it only for templates that write each turn by itself:
+    any other gives another text so, and a change to turns of an earlier part isn't noticed.
 
     Turns are ordered by ``turn``, NULL first; ties by role and text. NULL role or text is empty. Rows without
     a conv_id form one conversation. Offsets count code points within a part; the loss spans cover the texts of ``learned_role``.
@@ -93,7 +96,7 @@ def format_conversations(conversations: DataFrame, render: Callable[[list[Turn],
 
         def close() -> None:
             if turns:
-                done.append((current, number, *render_part(render, turns, number * part_turns, learned_role)))
+                done.append((current, number, *render_part(render, turns, number * (part_turns or 0), learned_role)))
 
         for conv_id, _, role, text in ordered_groups(batches):
             if conv_id != current or len(turns) == part_turns:
@@ -157,5 +160,5 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
-    """Format conversations, store the result and report what it reads back as."""
-    return read_conversations(stored(format_conversations(conversations), "formatted"))
+    """Format conversations, store the result and report what it reads back as. The default template writes each turn by itself."""
+    return read_conversations(stored(format_conversations(conversations, part_turns=16), "formatted"))

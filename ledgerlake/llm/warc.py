@@ -182,9 +182,20 @@ def parse_record(data: bytes) -> tuple:
             fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"], number("WARC-Refers-To"))
 
 
+def check_files(spark: SparkSession, path: str) -> None:
+    """Raise unless the archive holds exactly the files of its manifest, with the same bytes. Only names, sizes and digests are shuffled."""
+    manifest = spark.read.schema(MANIFEST).parquet(f"{path}/manifest")  # raises if the archive was never completed
+    found = spark.read.format("binaryFile").load(f"{path}/data").select(
+        F.element_at(F.split("path", "/"), -1).alias("file"), F.col("length").alias("found_bytes"), F.sha2("content", 256).alias("found_sha256"))
+    wrong = manifest.join(found, "file", "full").where("not (bytes <=> found_bytes and sha256 <=> found_sha256)")
+    names = [row["file"] for row in wrong.select("file").limit(10).collect()]
+    if names:
+        raise ValueError(f"files missing from the archive, changed, or not in its manifest: {', '.join(sorted(names))}")
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Read every record of a complete archive, checking digests. A revisit's payload is empty."""
-    spark.read.schema(MANIFEST).parquet(f"{path}/manifest")  # raises if the archive was never completed
+    """Read every record of a complete archive, checking files and records by their digests. A revisit's payload is empty."""
+    check_files(spark, path)
     names = [part.split()[0] for part in PAGE.split(", ")]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -242,3 +242,29 @@ def test_toxicity_holds_on_texts_it_never_saw(spark):
     scored = toxicity.score(table, toxicity.train(table, table.select("doc_id", "toxic")))
     both = table.join(scored, "doc_id").where(toxicity.held_out("doc_id")).where("toxic is not null").collect()
     assert len(both) > 60 and sum((r["score"] >= 0.5) == (r["toxic"] == 1) for r in both) / len(both) > 0.95
+
+
+def test_an_archive_with_files_missing_or_changed_is_refused(spark, tmp_path):
+    pages = spark.range(250).select(F.col("id").alias("page_id"), F.lit("http://a.test/").alias("url"), F.repeat(F.col("id").cast("string"), 30).alias("html"))
+    for name in ("missing", "shorter"):
+        warc.write_archive(pages, f"{tmp_path}/{name}", shard_bytes=4_000, file_bytes=2_000)
+        assert warc.read_archive(spark, f"{tmp_path}/{name}").count() == 250
+        file = sorted((tmp_path / name / "data").glob("*.warc.gz"))[1]
+        content = file.read_bytes()
+        file.unlink()
+        (file.parent / f".{file.name}.crc").unlink(missing_ok=True)
+        if name == "shorter":  # cut behind a whole record, so that the rest still reads well
+            file.write_bytes(content[:content.rindex(b"\x1f\x8b\x08")])
+        with pytest.raises(ValueError, match=file.name):
+            warc.read_archive(spark, f"{tmp_path}/{name}")
+
+
+def test_a_template_that_rewrites_history_late_is_found(spark):
+    """Made-up turns: the template changes the first turn when the 17th arrives."""
+    rows = spark.createDataFrame([(1, k, "user", f"turn {k}") for k in range(20)], "conv_id bigint, turn int, role string, text string")
+
+    def forgetful(turns, before):
+        return "".join(f"[{text}]" for _, text in turns) if len(turns) < 17 else "[...]" + "".join(f"[{text}]" for _, text in turns[1:])
+
+    found = chat.format_conversations(rows, forgetful).collect()
+    assert len(found) == 1 and found[0]["rewrites_history"] and len(found[0]["turn_ends"]) == 20
