@@ -8,7 +8,7 @@
    queries that may qualify are multiplied with the matrix, which gives all exact overlaps.
 3. In a group of several blocks, a few documents are first sent to every block; most of a large
    group of near copies is then linked. For the documents outside its largest part, each block's union of slices is stored. A
-   document that shares no slice with it has too little in common with all of the block, so only blocks that may qualify get its set.
+   document that shares too few slices with it has too little in common with all of the block, so only blocks that may qualify get its set.
 """
 
 from __future__ import annotations
@@ -46,9 +46,11 @@ def set_digests(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, SETS)
 
 
-def slices_of(hashes: np.ndarray, edges: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def slices_of(hashes: np.ndarray, edges: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Slices of some shingle sets, joined and cut at ``edges``, with the index of each slice's set.
 
+    The third array tells for each set on how many of these slices it agrees at least with any similar set that is sliced for the same class.
+
     Sets of similar size share a size class or have neighbouring ones, so each set is sliced for its own class and the next smaller.
     """
     step = math.log(100 / percent)
@@ -74,9 +76,10 @@ def slices_of(hashes: np.ndarray, edges: np.ndarray, percent: int) -> Iterator[t
         # Similar sets agree on more slices than are spare. Empty ones say little and
         # count only where a set has so many that it may agree on no others.
         filled = np.bincount(place, minlength=len(content)) > 0
-        sparse = slices - sums(filled.astype(np.int64), np.append(base, len(content))) > spare
-        kept = filled | np.repeat(sparse, slices)
-        yield mix(content + mix(number * STEP + classes)).view(np.int64)[kept], np.repeat(np.arange(len(sizes)), slices)[kept]
+        empty = slices - sums(filled.astype(np.int64), np.append(base, len(content)))
+        kept = filled | np.repeat(empty > spare, slices)
+        least = np.maximum(spare + 1 - empty, 1)
+        yield mix(content + mix(number * STEP + classes)).view(np.int64)[kept], np.repeat(np.arange(len(sizes)), slices)[kept], least
 
 
 def set_slices(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -85,25 +88,29 @@ def set_slices(docs: DataFrame, width: int, percent: int) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for first, hashes, edges in shingle_sets(batch.column("text"), width):
-                for slices, row in slices_of(hashes, edges, percent):
+                for slices, row, _ in slices_of(hashes, edges, percent):
                     yield _batch(SLICES, slices, ids[first + row])
 
     return docs.select("doc_id", "text").mapInArrow(run, SLICES)
 
 
 def block_slices(members: DataFrame, percent: int) -> DataFrame:
-    """The slices of clustered sets, with the document, cluster and block of each."""
+    """The slices of clustered sets, with the document, cluster and block of each.
+
+    ``own_class`` tells a document's two kinds of slices apart, and ``least`` is the number of one kind that it shares with any similar set.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
                 sets = [np.frombuffer(data.as_buffer(), np.uint64) for data in part.column("shingles")]
                 edges = np.concatenate(([0], np.cumsum([len(s) for s in sets], dtype=np.int64)))
-                for slices, row in slices_of(np.concatenate(sets), edges, percent):
+                for kind, (slices, row, least) in enumerate(slices_of(np.concatenate(sets), edges, percent)):
                     own = part.drop_columns("shingles").take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([*own.columns, pa.array(slices)], names=["doc_id", "cluster", "block", "slice"])
+                    yield pa.RecordBatch.from_arrays([*own.columns, pa.array(slices), pa.array(np.full(len(row), kind == 0)), pa.array(least[row])],
+                                                     names=["doc_id", "cluster", "block", "slice", "own_class", "least"])
 
-    return members.select("doc_id", "cluster", "block", "shingles").mapInArrow(run, "doc_id bigint, cluster bigint, block int, slice bigint")
+    return members.select("doc_id", "cluster", "block", "shingles").mapInArrow(run, "doc_id bigint, cluster bigint, block int, slice bigint, own_class boolean, least bigint")
 
 
 def _first_of_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,7 +270,8 @@ def links_within(members: DataFrame, percent: int, guides: int, block_docs: int)
     asked = several.join(outside, "doc_id", "left_semi")
     unions = block_slices(several, percent).select("cluster", "slice", F.col("block").alias("other")).distinct()
     open_to = stored(block_slices(asked, percent).join(unions, ["cluster", "slice"]).where("other <> block")
-                     .select("doc_id", "cluster", "other").distinct(), "qualifying-blocks")
+                     .groupBy("doc_id", "cluster", "other", "own_class").agg(F.count(F.lit(1)).alias("shared"), F.max("least").alias("least"))
+                     .where("shared >= least").select("doc_id", "cluster", "other").distinct(), "qualifying-blocks")
     sent = asked.drop("block", "cluster").join(open_to, "doc_id").withColumnRenamed("other", "block").withColumn("query", F.lit(True))
     opened = several.join(open_to.select("cluster", F.col("other").alias("block")).distinct(), ["cluster", "block"], "left_semi")
     late = open_groups(opened.withColumn("query", F.lit(False)).unionByName(sent), percent, block_docs)

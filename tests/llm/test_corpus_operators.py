@@ -268,3 +268,19 @@ def test_a_template_that_rewrites_history_late_is_found(spark):
 
     found = chat.format_conversations(rows, forgetful).collect()
     assert len(found) == 1 and found[0]["rewrites_history"] and len(found[0]["turn_ends"]) == 20
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_as_many_slices_as_promised(percent):
+    pick = np.random.default_rng(5)
+    for size in [*range(4, 60), 300, 2000]:
+        for _ in range(20):
+            pool = pick.integers(0, 2**63, 2 * size).astype(np.uint64)
+            gone = pick.integers(0, size * (100 - percent) // 100 + 1)  # leave some out, then put in as many as similarity allows
+            new = pick.integers(0, max((100 * (size - gone) - percent * size) // percent, 0) + 1)
+            sets = [np.sort(pool[:size]), np.sort(np.append(pool[gone:size], pool[size:size + new]))]
+            kinds = list(similar.slices_of(np.concatenate(sets), np.array([0, size, size + len(sets[1])]), percent))
+            if any(not (row == k).any() for _, row, _ in kinds for k in (0, 1)):
+                continue  # so small that only equal sets are similar
+            other = np.concatenate([slices[row == 1] for slices, row, _ in kinds])
+            assert any(np.isin(slices[row == 0], other).sum() >= least[0] for slices, row, least in kinds)
