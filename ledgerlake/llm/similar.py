@@ -1,8 +1,9 @@
 """Groups of near-equal documents by the exact Jaccard similarity of their shingle sets.
 
 1. Each set is cut into slices by a hash, a few more than the number of shingles in which two
-   sets of that size may differ. So two similar sets agree on a whole slice. Documents that agree on
-   one go into the same group; no link leads out of a group.
+   sets of that size may differ. So two similar sets agree on several whole slices. Each set can then do without
+   those of its slices that most documents hold, such as parts of a common licence text: of the slices that two
+   similar sets share, the rarest is kept by both. Documents that agree on a kept one go into the same group; no link leads out of a group.
 2. A group is opened in blocks of bounded size. For a block, the shingles of its members form a
    token matrix. The block's token union bounds how much a query can share with any member, and only
    queries that may qualify are multiplied with the matrix, which gives all exact overlaps.
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerlake.llm.arrays import STEP, mix
 from ledgerlake.llm.components import connected_components
@@ -26,7 +27,7 @@ from ledgerlake.llm.shingles import shingle_sets, sums
 from ledgerlake.llm.storage import stored, without_ids
 
 SETS = "doc_id bigint, n_shingles bigint, digest_a bigint, digest_b bigint"
-SLICES = "slice bigint, doc_id bigint"
+SLICES = "slice bigint, doc_id bigint, own_class boolean, least int"
 LINKS = "a bigint, b bigint"
 
 
@@ -63,7 +64,7 @@ def slices_of(hashes: np.ndarray, edges: np.ndarray, percent: int) -> Iterator[t
     for size_class in (own, own - 1):
         slices = np.zeros(len(sizes), np.int64)
         slices[rows] = differing(np.exp((size_class[rows] + 1) * step)) + 1
-        spare = np.where(slices > 0, 2 + slices // 20, 0)
+        spare = np.where(slices > 0, 2 + slices // 4, 0)
         slices += spare
         base = np.cumsum(slices) - slices
         of = np.repeat(slices, sizes)
@@ -83,17 +84,45 @@ def slices_of(hashes: np.ndarray, edges: np.ndarray, percent: int) -> Iterator[t
 
 
 def set_slices(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row for each slice of each document's set."""
+    """One row for each slice of each document's set; see :func:`block_slices` for ``own_class`` and ``least``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for first, hashes, edges in shingle_sets(batch.column("text"), width):
-                for slices, row, _ in slices_of(hashes, edges, percent):
-                    yield _batch(SLICES, slices, ids[first + row])
+                for kind, (slices, row, least) in enumerate(slices_of(hashes, edges, percent)):
+                    yield _batch(SLICES, slices, ids[first + row], np.full(len(row), kind == 0), least[row].astype(np.int32))
 
     return docs.select("doc_id", "text").mapInArrow(run, SLICES)
 
 
+def _held_by_several(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows whose slice another row has too; rows are sorted by slice."""
+    last, passed = None, False  # the row before this batch, and whether it was passed on
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks().to_batches()[0]
+        slices = rows.column(0).to_numpy()
+        same = slices[1:] == slices[:-1]
+        several = np.append(False, same) | np.append(same, False)
+        last, ends_shared = rows.slice(len(rows) - 1), bool(several[-1])
+        several[0] &= not passed
+        passed = ends_shared
+        if several.any():
+            yield rows.filter(pa.array(several))
+
+
+def telling_slices(slices: DataFrame) -> DataFrame:
+    """Slices without those that say least: a set that shares ``least`` slices with any similar one can miss ``least - 1``.
+
+    It misses the ones that most documents hold. All sets rank slices alike, so the rarest slice that two similar sets share stays in both.
+    """
+    shared = stored(slices.repartition("slice").sortWithinPartitions("slice").mapInArrow(_held_by_several, SLICES), "shared-slices")
+    holders = shared.groupBy("slice").agg(F.count(F.lit(1)).alias("holders"))
+    order = Window.partitionBy("doc_id", "own_class", "least").orderBy(F.desc("holders"), "slice")
+    return shared.join(holders, "slice").withColumn("rank", F.row_number().over(order)).where("rank >= least").select("slice", "doc_id")
+
+
 def block_slices(members: DataFrame, percent: int) -> DataFrame:
     """The slices of clustered sets, with the document, cluster and block of each.
 
@@ -130,8 +159,8 @@ def _first_of_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield _batch(LINKS, np.ascontiguousarray(pairs[:, 0]), np.ascontiguousarray(pairs[:, 1]))
 
 
-def linked_pairs(sets: list[np.ndarray], queries: np.ndarray, percent: int, columns: int = 4096,
-                 queries_at_once: int = 1024) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def linked_pairs(sets: list[np.ndarray], queries: np.ndarray, percent: int, columns: int = 1024,
+                 queries_at_once: int = 512) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, member) of similar sets in a block. ``queries`` flags the rows that are compared with all rows."""
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     tokens, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -290,7 +319,7 @@ def similar_groups(docs: DataFrame, width: int = 3, percent: int = 90, block_shi
     sets = stored(set_digests(docs, width).distinct(), "shingle-sets")
     digest = ["digest_a", "digest_b", "n_shingles"]
     equal = sets.where("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
-    near = (set_slices(docs, width, percent).repartition("slice").sortWithinPartitions("slice", "doc_id")
+    near = (telling_slices(set_slices(docs, width, percent)).repartition("slice").sortWithinPartitions("slice", "doc_id")
             .mapInArrow(_first_of_slice, LINKS))
     clusters = connected_components(near).select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"))
     # Of documents with equal sets, the one with the smallest id stands for all.

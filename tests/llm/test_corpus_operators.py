@@ -284,3 +284,23 @@ def test_similar_sets_share_as_many_slices_as_promised(percent):
                 continue  # so small that only equal sets are similar
             other = np.concatenate([slices[row == 1] for slices, row, _ in kinds])
             assert any(np.isin(slices[row == 0], other).sum() >= least[0] for slices, row, least in kinds)
+
+
+def with_common_passage(count: int) -> list[tuple[int, str]]:
+    """Made-up documents that share a passage of 40 words; the second is the first with one word changed."""
+    pick = random.Random(8)
+    some = lambda n: " ".join(str(pick.randrange(10**6)) for _ in range(n))
+    passage = some(40)
+    texts = [f"{some(70)} {passage} {some(70)}" for _ in range(count - 1)]
+    return list(enumerate([texts[0] + " a", texts[0] + " b", *texts[1:]]))
+
+
+def test_a_common_passage_does_not_put_documents_in_one_group(spark):
+    docs = spark.createDataFrame(with_common_passage(200), "doc_id bigint, text string")
+    kept = similar.telling_slices(similar.set_slices(docs, 5, 80))
+    held = collections.defaultdict(set)
+    for row in kept.collect():
+        held[row["slice"]].add(row["doc_id"])
+    assert any({0, 1} <= ids for ids in held.values())
+    assert len(set().union(*(ids for ids in held.values() if len(ids) > 1))) < 20
+    assert [tuple(r)[::2] for r in similar.similar_groups(docs, 5, 80).where("component_id <> doc_id").collect()] == [(1, 0)]
