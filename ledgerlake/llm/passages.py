@@ -2,7 +2,7 @@
 
 Consecutive windows of words that share their smallest short word group are one
 piece, and travel as one row keyed by that group; equal windows, compared by hash, always meet
-in one key. There the first occurrence of each window is found, and neighbouring repeats whose
+in one key. Where a phrase is so frequent that its windows would be too many for one key, the windows themselves are the keys. There the first occurrence of each window is found, and neighbouring repeats whose
 source coordinates run in step are compacted into spans.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerlake.llm.arrays import BLANKS, text_blocks, window_hashes, window_minimum, word_hashes, word_spans
+from ledgerlake.llm.arrays import BLANKS, STEP, mix, text_blocks, window_hashes, window_minimum, word_hashes, word_spans
 
 HASH_BYTES = 6
 PIECES = "group_key bigint, doc_id bigint, start int, windows binary, n_windows int, source_id bigint, source_start int"
@@ -51,26 +51,58 @@ def span_columns(doc: np.ndarray, place: np.ndarray, source: np.ndarray, source_
     return [doc[first], place[first], np.diff(np.append(first, len(doc))), source[first], source_place[first]]
 
 
-def path_pieces(docs: DataFrame, width: int, group: int, block_bytes: int) -> DataFrame:
-    """Cut every document's windows into pieces of paths; repeats within a block are resolved at once."""
+def windows_of(data: np.ndarray, offsets: np.ndarray, width: int, group: int) -> tuple[np.ndarray, ...]:
+    """For each window that lies in one text: its first word, text and key; then all word hashes, and the words before each text."""
+    starts, ends, before = word_spans(data, offsets, BLANKS)
+    words = word_hashes(data, starts, ends)
+    keys = window_minimum(window_hashes(words, group), width - group + 1).view(np.int64)
+    row = np.searchsorted(before, np.arange(len(keys)), side="right") - 1
+    at = np.flatnonzero(np.arange(len(keys)) + width <= before[row + 1])
+    return at, row[at], keys[at], words, before
+
+
+def frequent_groups(docs: DataFrame, width: int, group: int, block_bytes: int, share: float) -> np.ndarray:
+    """Keys that have more than ``share`` of all different windows, and some that are as frequent only in places.
+
+    Such a key has that share in at least one block of texts too, so every block names the few keys that have it there.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch.column("text"), block_bytes):
+                at, _, keys, words, _ = windows_of(data, offsets, width, group)
+                least, low = max(share * len(keys), 100), keys & 0xFFFF
+                busy = np.flatnonzero(np.bincount(low, minlength=1 << 16)[low] > least)
+                if not len(busy):
+                    continue
+                keys = keys[busy]
+                _, different = np.unique(keys.view(np.uint64) * STEP ^ window_hashes(words, width)[at[busy]], return_index=True)
+                keys, counts = np.unique(keys[different], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[counts > least])], names=["group_key"])
+
+    return docs.where("doc_id is not null").select("text").mapInArrow(run, "group_key bigint").distinct().toArrow()["group_key"].to_numpy()
+
+
+def path_pieces(docs: DataFrame, width: int, group: int, block_bytes: int, frequent: np.ndarray) -> DataFrame:
+    """Cut every document's windows into pieces of paths; repeats within a block are resolved at once.
+
+    Windows whose key is one of the ``frequent`` ones get a key of their own.
+    """
     names = [part.split()[0] for part in PIECES.split(", ")]
+    known = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for first, data, offsets in text_blocks(batch.column("text"), block_bytes):
-                starts, ends, before = word_spans(data, offsets, BLANKS)
-                if len(starts) < width:
-                    continue
-                words = word_hashes(data, starts, ends)
-                keys = window_minimum(window_hashes(words, group), width - group + 1).view(np.int64)
-                hashes = window_hashes(words, width) & np.uint64((1 << 8 * HASH_BYTES) - 1)
-                row = np.searchsorted(before, np.arange(len(hashes)), side="right") - 1
-                at = np.flatnonzero(np.arange(len(hashes)) + width <= before[row + 1])
-                at = at[np.argsort(ids[first:][row[at]], kind="stable")]
+                at, row, keys, words, before = windows_of(data, offsets, width, group)
                 if not len(at):
                     continue
-                row, keys, hashes = row[at], keys[at], hashes[at]
+                order = np.argsort(ids[first:][row], kind="stable")
+                at, row, keys = at[order], row[order], keys[order]
+                whole = window_hashes(words, width)[at]
+                own = np.isin(keys, known.value)
+                keys[own] = mix(whole[own] + STEP).view(np.int64)
+                hashes = whole & np.uint64((1 << 8 * HASH_BYTES) - 1)
                 doc, place = ids[first:][row], at - before[row]
                 same = first_places(keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ hashes)
                 repeat = (doc != doc[same]) | (place != place[same])
@@ -128,14 +160,15 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = [x[last] for x in (keys, hashes, doc, place)]
 
 
-def repeated_spans(docs: DataFrame, width: int = 20, group: int = 5, block_bytes: int = 8_000_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, width: int = 20, group: int = 5, block_bytes: int = 8_000_000, share: float = 0.0005) -> DataFrame:
     """Runs of ``width``-word windows of ``docs`` (doc_id, text) that also start earlier.
 
     Earlier means in a document of a smaller id, or before in the same one. Each row tells the first window's word
     number, how many windows follow each other, and where the same words stood first. Rows without an id are left out.
-    Windows are equal if 64 bits of their smallest word group and 48 bits of all their words agree.
+    Windows are equal if 64 bits of their smallest word group and 48 bits of all their words agree. No key gets more than about ``share`` of all
+    windows, unless they are equal.
     """
-    pieces = path_pieces(docs, width, group, block_bytes)
+    pieces = path_pieces(docs, width, group, block_bytes, frequent_groups(docs, width, group, block_bytes, share))
     return (pieces.repartition("group_key").sortWithinPartitions("group_key", "doc_id", "start")
             .mapInArrow(_resolve, SPANS))
 

@@ -304,3 +304,13 @@ def test_a_common_passage_does_not_put_documents_in_one_group(spark):
     assert any({0, 1} <= ids for ids in held.values())
     assert len(set().union(*(ids for ids in held.values() if len(ids) > 1))) < 20
     assert [tuple(r)[::2] for r in similar.similar_groups(docs, 5, 80).where("component_id <> doc_id").collect()] == [(1, 0)]
+
+
+def test_windows_of_a_frequent_phrase_are_split_among_keys(spark):
+    docs = spark.createDataFrame(with_common_passage(400), "doc_id bigint, text string").coalesce(1)
+    frequent = passages.frequent_groups(docs, 20, 5, 8_000_000, 0.0005)
+    pieces = passages.path_pieces(docs, 20, 5, 8_000_000, frequent).where("windows is not null")
+    sizes = pieces.groupBy("group_key").agg(F.sum(F.length("windows") / passages.HASH_BYTES)).collect()
+    assert len(frequent) and max(size for _, size in sizes) <= 100
+    removed = {r["doc_id"]: r["n_removed"] for r in passages.remove_passages(docs).collect()}
+    assert removed == {0: 0, 1: 180, **{k: 40 for k in range(2, 400)}}
