@@ -167,11 +167,9 @@ def rewritten(kind: str, match: Column) -> list[tuple[int, str, Column, str]]:
             (0, "", F.concat(part(1, 1), F.lit("."), F.substring(number, 2, 15)), "")]
 
 
-def examples(found: DataFrame, most_spans: int) -> DataFrame:
-    """Rewritten forms of up to about ``most_spans`` confirmed spans, picked by hash, each with its label."""
-    total = found.agg(F.sum(F.size("confirmed"))).first()[0] or 0
+def examples(found: DataFrame) -> DataFrame:
+    """Rewritten forms of all confirmed spans, each with its label."""
     rows = found.select("doc_id", F.explode("confirmed").alias("c")).select("doc_id", "c.*")
-    rows = rows.where(F.pmod(F.xxhash64("doc_id", "start"), F.lit(max(1, -(-total // most_spans)))) == 0)
     forms = F.lit(None)
     for kind in PATTERNS:
         made = F.array(*[F.struct(F.lit(float(label)).alias("label"), F.concat("before", F.lit(lead)).alias("before"), text.alias("match"),
@@ -194,21 +192,28 @@ def described(rows: DataFrame) -> DataFrame:
                        *[column.cast("double").alias(name) for name, column in features.items()])
 
 
-def judged(found: DataFrame, most_spans: int, precision: float, trees: int) -> DataFrame | None:
+def counted_examples(found: DataFrame) -> DataFrame:
+    """The examples by their features, with the number of ``rows`` that look the same, and whether they are ``held`` from training."""
+    held = F.pmod(F.xxhash64("start", "doc_id"), F.lit(5)) == 0
+    return described(examples(found)).groupBy("kind", "label", held.alias("held"), *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("rows"))
+
+
+def judged(found: DataFrame, precision: float, trees: int) -> DataFrame | None:
     """Loose candidates that boosted trees accept; None if there is nothing to learn from.
 
+    The trees see each distinct set of features once, weighted by its number of examples.
     The threshold of a kind is the lowest at which at least ``precision`` of its held-out examples above it are
     right. Kinds without a confirmed span to learn from get no further spans.
     """
-    held = F.pmod(F.xxhash64("start", "doc_id"), F.lit(5)) == 0
-    known = stored(described(examples(found, most_spans)).withColumn("held", held), "examples")
+    known = stored(counted_examples(found), "examples")
     if known.where("not held").select("label").distinct().count() < 2:
         return None
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = GBTClassifier(maxIter=trees, maxDepth=5, seed=7, labelCol="label").fit(assembler.transform(known.where("not held").coalesce(2)))
+    learned = known.where("not held").coalesce(found.sparkSession.sparkContext.defaultParallelism)
+    model = GBTClassifier(maxIter=trees, maxDepth=5, seed=7, labelCol="label", weightCol="rows").fit(assembler.transform(learned))
     scored = lambda rows: model.transform(assembler.transform(rows)).withColumn("chance", vector_to_array("probability")[1])
     steps = scored(known.where("held")).groupBy("kind", F.floor(F.col("chance") * 100).alias("step")).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("label").alias("right")).orderBy(F.desc("step")).collect()  # 101 rows a kind at most
+        F.sum("rows").alias("rows"), F.sum(F.col("label") * F.col("rows")).alias("right")).orderBy(F.desc("step")).collect()  # 101 rows a kind at most
     accepted = F.lit(False)
     for kind in LOOSE:
         threshold, total, right = None, 0, 0
@@ -222,14 +227,14 @@ def judged(found: DataFrame, most_spans: int, precision: float, trees: int) -> D
     return scored(described(loose)).where(accepted).select("doc_id", "start", F.col("rank").cast("int").alias("rank"), "stop", "kind")
 
 
-def find_personal_data(docs: DataFrame, most_spans: int = 5_000, precision: float = 0.98, trees: int = 8) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = 0.98, trees: int = 8) -> DataFrame:
     """``doc_id``, ``base`` and ``spans`` (base and accepted candidates) of each row of ``docs`` (doc_id, text).
 
     Spans are (start, rank, stop, kind), ordered by start and kind, in code points. NULL and empty texts have none. Rows
     that share an id share the added spans. Of accepted candidates that overlap, the first kind stays.
     """
     found = stored(candidates(docs), "personal-data")
-    more = judged(found, most_spans, precision, trees)
+    more = judged(found, precision, trees)
     if more is None:
         return found.select("doc_id", "base", F.col("base").alias("spans"))
     more = more.groupBy(F.col("doc_id").alias("id")).agg(F.collect_set(F.struct("start", "rank", "stop", "kind").cast(SPAN)).alias("more"))

@@ -314,3 +314,11 @@ def test_windows_of_a_frequent_phrase_are_split_among_keys(spark):
     assert len(frequent) and max(size for _, size in sizes) <= 100
     removed = {r["doc_id"]: r["n_removed"] for r in passages.remove_passages(docs).collect()}
     assert removed == {0: 0, 1: 180, **{k: 40 for k in range(2, 400)}}
+
+
+def test_the_judge_of_loose_forms_learns_from_every_confirmed_span(spark):
+    # Made-up addresses.
+    docs = spark.range(7000).selectExpr("id as doc_id", "concat('write to lee', id, '@mail.example.com now') as text")
+    found = personal.candidates(docs)
+    assert personal.examples(found).select("doc_id").distinct().count() == 7000
+    assert personal.counted_examples(found).agg(F.sum("rows")).first()[0] == personal.examples(found).count()
