@@ -160,5 +160,8 @@ def branch_report_workbooks_job(spark: SparkSession, source: str, sql: str | Non
     orders = read_table(spark, source, ORDERS)
     tenants = sorted(r[0] for r in orders.select("tenant").distinct().collect())
     databases = {t: tenant_database(spark, source, t, VARIANT_SALES_TABLES) for t in tenants}
-    return write_branch_reports(spark, sql or load_template(VARIANT_SALES), databases, path or new_work_path(spark, "branch_workbooks"),
-                                values or KITCHEN_SALES, condition, order_by=["variant_id"])
+    sql, values = sql or load_template(VARIANT_SALES), values or KITCHEN_SALES
+    if not databases:  # no branch, no workbook; the report still has its columns
+        report = run_report(spark, sql, values, condition, sales_database(spark, source, VARIANT_SALES_TABLES))
+        return report.select(F.lit("").alias("tenant"), "*").where(F.lit(False))
+    return write_branch_reports(spark, sql, databases, path or new_work_path(spark, "branch_workbooks"), values, condition, order_by=["variant_id"])

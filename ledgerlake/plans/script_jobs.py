@@ -19,6 +19,15 @@ from ledgerlake.session import filesystem, new_work_path
 Change = tuple[str, Callable[[dict[str, DataFrame]], DataFrame]]
 DATABASE_PREFIX = "restored_"
 USERS = "tbl_user"
+USER_COLUMNS = "id bigint, login string, email string, display_name string, role string, is_active boolean, created_at timestamp_ntz"
+#: What the tax report reads, for folders whose scripts don't create all of it.
+REPORT_TABLES = {
+    "tbl_customer_invoice": "id bigint, order_id bigint, search_serial string, amount bigint, qb_amount bigint, created_date timestamp_ntz, status string",
+    "tbl_order": "id bigint, search_serial string",
+    "tbl_part": "id bigint, order_id bigint, status string",
+    "tbl_tax_region": "id bigint, tax_type string",
+    "tbl_part_tax_price": "part_id bigint, tax_region_id bigint, price bigint",
+}
 
 
 def switch_off_users_without_email(tables: dict[str, DataFrame]) -> DataFrame:
@@ -55,7 +64,7 @@ def restore_script_files(spark: SparkSession, path: str, changes: Sequence[Chang
     loaded = {name: restored.table(name).drop("file_name").join(status, "database") for name in sorted({s.table for s in restored.shapes})}
     tables = {name: df.where("patched").drop("patched") for name, df in loaded.items()}
     changed = set()
-    for name, change in changes:
+    for name, change in changes if restored.shapes else ():  # without any table there is nothing to change
         tables[name] = change(tables)
         changed.add(name)
     for name, df in loaded.items():
@@ -109,7 +118,8 @@ def _publish(spark: SparkSession, restored: RestoredScripts, tables: dict[str, D
 
 def restored_users(spark: SparkSession, path: str) -> DataFrame:
     """Users of all restored databases, after switching off those without an e-mail address and removing inactive ones."""
-    users = restore_script_files(spark, path, USER_CLEANUP)[USERS]
+    tables = restore_script_files(spark, path, USER_CLEANUP)
+    users = tables[USERS] if USERS in tables else spark.createDataFrame([], f"database string, {USER_COLUMNS}, patched boolean")
     return users.select("database", "id", "login", "email", "display_name", "role", "is_active", "created_at", "patched")
 
 
@@ -173,7 +183,9 @@ def table_histories(spark: SparkSession, path: str) -> dict[str, DataFrame]:
 
 def user_history(spark: SparkSession, path: str) -> DataFrame:
     """Who had which role and access at what time, in every database."""
-    return table_histories(spark, path)[USERS]
+    histories = table_histories(spark, path)
+    times = "valid_from timestamp_ntz, valid_to timestamp_ntz"
+    return histories[USERS] if USERS in histories else spark.createDataFrame([], f"database string, {USER_COLUMNS}, {times}")
 
 
 # --------------------------------------------------------------------------- reports on restored databases
@@ -187,7 +199,8 @@ def restored_tax_report(spark: SparkSession, path: str, start: str = "2025-02-01
     tables = restore_script_files(spark, path)
     output = output or new_work_path(spark, "database_reports")
     sql = resources.files("ledgerlake.plans").joinpath("restored_tax_summary.sql").read_text(encoding="utf-8")
-    views = {name: df.where("patched") for name, df in tables.items() if not name.startswith("_")}
+    views = {name: spark.createDataFrame([], f"database string, {columns}") for name, columns in REPORT_TABLES.items()}
+    views |= {name: df.where("patched") for name, df in tables.items() if not name.startswith("_")}
     report = spark.sql(sql, args={"start": start, "end": end}, **views)
     kept = new_work_path(spark, "restored_tax_report")
     report.write.parquet(kept)
