@@ -9,10 +9,9 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from ledgerlake.functions.literals import spark_sql_string, sql_identifier
-from ledgerlake.operators.layout import clustered_for_write
 from ledgerlake.operators.scripts import RestoredScripts, Shape, restore_scripts
 from ledgerlake.operators.workbook import write_routed_workbooks
-from ledgerlake.plans.catalog import namespace_name, partition_folder, warehouse_location
+from ledgerlake.plans.catalog import namespace_name, partition_folder, warehouse_location, write_folders
 from ledgerlake.session import filesystem, new_work_path
 
 #: A follow-up change: the table it rewrites, and a function that makes its new rows from all restored tables.
@@ -75,44 +74,46 @@ def restore_script_files(spark: SparkSession, path: str, changes: Sequence[Chang
 
 
 def _publish(spark: SparkSession, restored: RestoredScripts, tables: dict[str, DataFrame], base: str, prefix: str) -> dict[str, DataFrame]:
-    """Write each table once for every distinct declaration, and register it in the namespaces of the databases that declare it so."""
+    """Write each table for every distinct declaration, and register it in the namespaces of the databases that declare it so.
+
+    Rows are written twice: whole, for jobs over all databases, and to a folder for each database, which holds that database's own table.
+    Reading thousands of small folders again would take longer than the jobs themselves.
+    """
     declared = restored.declared.join(restored.files.select("file_name", "database"), "file_name")
-    owners: dict[str, list[str]] = {}
+    shapes = {shape.name: shape for shape in restored.shapes}
+    owned: dict[str, list[Shape]] = {row["database"]: [] for row in restored.files.select("database").collect()}
     for row in declared.select("shape", "database").collect():  # the catalog gets an entry for each of these anyway
-        owners.setdefault(row["shape"], []).append(row["database"])
-    written: dict[str, DataFrame] = {}
+        owned[row["database"]].append(shapes[row["shape"]])
+    known = {row[0].strip("`") for row in spark.sql("SHOW NAMESPACES").collect()}
 
-    def write(shape: Shape) -> None:
+    def write(shape: Shape) -> DataFrame:
         rows = tables[shape.table]
         if sum(s.table == shape.table for s in restored.shapes) > 1:
             rows = rows.join(declared.where(F.col("shape") == shape.name).select("database"), "database", "left_semi")
         typed = rows.select("database", "patched", *[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in shape.schema.fields])
-        with clustered_for_write(typed, "database") as clustered:
-            clustered.write.partitionBy("database", "patched").parquet(f"{base}/{shape.name}")
+        typed.write.parquet(f"{base}/{shape.name}")
+        whole = spark.read.schema(typed.schema).parquet(f"{base}/{shape.name}")
+        write_folders(whole.drop("patched"), "database", f"{base}/databases/{shape.name}")
+        return whole
 
-    def create_database(database: str) -> None:
+    def register(database: str) -> None:
         namespace = namespace_name(prefix, database)
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {sql_identifier(namespace)} LOCATION {spark_sql_string(warehouse_location(spark, namespace))}")
+        for shape in owned[database]:
+            table = f"{sql_identifier(namespace)}.{sql_identifier(shape.table)}"
+            folder = f"{base}/databases/{shape.name}/{partition_folder('database', database)}"
+            fs, local = filesystem(folder)
+            fs.create_dir(local, recursive=True)  # a table without rows has no folder yet
+            columns = ", ".join(f"{sql_identifier(f.name)} {f.dataType.simpleString()}" for f in shape.schema.fields)
+            if namespace in known:
+                spark.sql(f"DROP TABLE IF EXISTS {table}")
+            spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {spark_sql_string(folder)}")
 
-    def create_table(shape: Shape, database: str) -> None:
-        table = f"{sql_identifier(namespace_name(prefix, database))}.{sql_identifier(shape.table)}"
-        folder = f"{base}/{shape.name}/{partition_folder('database', database)}/patched={str(database in clean).lower()}"
-        fs, local = filesystem(folder)
-        fs.create_dir(local, recursive=True)  # a table without rows has no folder yet
-        columns = ", ".join(f"{sql_identifier(f.name)} {f.dataType.simpleString()}" for f in shape.schema.fields)
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {spark_sql_string(folder)}")
-
-    failed = {r[0] for r in restored.rejected.join(restored.files, "file_name").select("database").distinct().collect()}
-    clean = {r[0] for r in restored.files.select("database").collect()} - failed
+    written: dict[str, DataFrame] = {}
     with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(write, restored.shapes))
-        list(pool.map(create_database, sorted(clean | failed)))
-        list(pool.map(lambda pair: create_table(*pair), [(s, d) for s in restored.shapes for d in owners[s.name]]))
-    for shape in restored.shapes:
-        schema = T.StructType([*shape.schema.fields, T.StructField("database", T.StringType()), T.StructField("patched", T.BooleanType())])
-        rows = spark.read.schema(schema).option("basePath", f"{base}/{shape.name}").parquet(f"{base}/{shape.name}")
-        written[shape.table] = written[shape.table].unionByName(rows, allowMissingColumns=True) if shape.table in written else rows
+        for shape, rows in zip(restored.shapes, pool.map(write, restored.shapes)):
+            written[shape.table] = written[shape.table].unionByName(rows, allowMissingColumns=True) if shape.table in written else rows
+        list(pool.map(register, sorted(owned)))
     return written
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.scripts import cut_statements, restore_scripts, without_comments
 from ledgerlake.operators.workbook import read_workbook
 from ledgerlake.plans import script_jobs
+from ledgerlake.plans.catalog import write_folders
 from tests.script_model import replay, statements
 
 USERS = """-- it's the nightly script; all tables
@@ -100,6 +101,26 @@ def test_follow_up_changes_only_touch_clean_databases(spark, folder):
     assert [r["login"] for r in spark.table("clean_test_north.tbl_user").collect()] == ["ann"]
 
 
+def test_jobs_over_many_databases_read_few_files(spark, tmp_path):
+    names = [f"shop{k:02d}" for k in range(60)]
+    for k, name in enumerate(names):
+        (tmp_path / f"{name}_20250101_000000.sql").write_text(USERS + f"INSERT INTO tbl_user VALUES {user(1 + k % 9, name)};\n")
+    for _ in range(2):  # the second run replaces the tables of the first
+        users = script_jobs.restore_script_files(spark, str(tmp_path), prefix="many_test_")["tbl_user"]
+        assert sorted((r["database"], r["login"]) for r in users.collect()) == [(n, n) for n in names]
+        assert len(users.inputFiles()) < len(names)
+        assert [r["login"] for n in names[::20] for r in spark.table(f"many_test_{n}.tbl_user").collect()] == names[::20]
+
+
+def test_folders_hold_the_rows_of_their_value(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("concat('a/b=', id % 7) AS name", "id", "timestamp_ntz'2024-01-01 00:00:00.000001' AS at",
+                                        "CAST(id AS DECIMAL(12,2)) AS price", "IF(id % 2 = 0, unhex('00ff'), NULL) AS flags").repartition(3)
+    write_folders(rows, "name", f"file:{tmp_path}/out")
+    found = spark.read.schema(rows.schema).parquet(f"{tmp_path}/out").select(rows.columns)
+    assert collections.Counter(map(plain, found.collect())) == collections.Counter(map(plain, rows.collect()))
+    assert len(list((tmp_path / "out").iterdir())) == 7
+
+
 def test_changes_between_successive_scripts(spark, folder):
     got = {(r["file_name"], r["table_name"]): tuple(r)[4:] for r in script_jobs.changes_between_scripts(spark, folder).collect()}
     expected, order = {}, sorted(SCRIPTS)
