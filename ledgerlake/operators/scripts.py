@@ -103,7 +103,8 @@ def without_comments(text: str) -> str:
 
 def _piece_outcomes(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     for name, start, number, text in _pieces(batches, most):
-        outcomes = [cut_statements(text, opener) for opener in OPENERS]
+        first = start + number == 0  # a file begins in plain text, so nothing else can be open before it
+        outcomes = [cut_statements(text)] * len(OPENERS) if first else [cut_statements(text, opener) for opener in OPENERS]
         yield pa.RecordBatch.from_pydict({
             "file_name": [name], "part": [start], "piece": [number],
             "after": [[OPENERS.index(open_after) for _, open_after in outcomes]], "ended": [[len(parts) - 1 for parts, _ in outcomes]]})
