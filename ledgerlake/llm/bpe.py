@@ -248,27 +248,12 @@ def decode(encoded: DataFrame, vocabulary: str, ids: str = "ids", text: str = "d
     """``encoded`` with one more column: its tokens joined by single spaces.
 
     This is the text that the public library gives for a vocabulary without a
-    decoder, special tokens included. NULL ids give the empty text.
+    decoder, special tokens included. NULL ids give the empty text. Spark looks the tokens up itself: a second
+    Python step after :func:`encode` would keep another Python worker for each running task.
     """
-    tokens = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary).tokens)
-    encoded = encoded.drop(text)
-    schema = encoded.withColumn(text, F.lit("")).schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array(tokens.value, pa.string())
-        for batch in batches:
-            for first in range(0, len(batch), 250):
-                part = batch.slice(first, 250)
-                column = part.column(ids)
-                column = pc.if_else(pc.is_valid(column), column, pa.scalar([], column.type))
-                words = pa.LargeListArray.from_arrays(
-                    pa.concat_arrays([pa.array([0], pa.int64()),
-                                      pc.cumulative_sum(pc.list_value_length(column).cast(pa.int64()))]),
-                    names.take(column.flatten()).cast(pa.large_string()))
-                made = pc.binary_join(words, pa.scalar(" ", pa.large_string())).cast(pa.string())
-                yield pa.RecordBatch.from_arrays([*part.columns, made], names=[*part.schema.names, text])
-
-    return encoded.mapInArrow(run, schema)
+    tokens = F.from_json(F.lit(json.dumps(read_vocabulary(vocabulary).tokens)), "array<string>")
+    words = F.transform(f"`{ids}`", lambda number: tokens[number])
+    return encoded.drop(text).withColumn(text, F.coalesce(F.array_join(words, " "), F.lit("")))
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:

@@ -50,6 +50,11 @@ def test_encoding_equals_the_public_library(spark, docs):
         assert got[3 * k]["ids"] == ids and got[3 * k]["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_encoding_and_decoding_share_one_python_worker_per_task(docs, capsys):
+    bpe.decode(bpe.encode(docs, VOCABULARY), VOCABULARY).explain("simple")
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_repeated_passages_are_removed_after_their_first_place(docs):
     got, seen = by_id(passages.remove_passages(docs)), set()
     for k, text in enumerate(texts()):
